@@ -41,7 +41,9 @@ def with_watermark_before(
         F.max("_br").over(earlier_buckets).alias("_cr"),
     )
 
-    earlier_rows = Window.partitionBy("_b").orderBy(order).rowsBetween(
+    # A range frame: rows with an equal position arrived together and do not
+    # see each other.
+    earlier_rows = Window.partitionBy("_b").orderBy(order).rangeBetween(
         Window.unboundedPreceding, -1
     )
     marked = r.withColumn("_ml", F.max("_lt").over(earlier_rows)).withColumn(
