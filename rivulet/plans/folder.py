@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import strip_one_cr, words
 from rivulet.operators.keyed import running_total
 from rivulet.operators.sketches import approx_distinct, frequent_items
-from rivulet.plans.common import modified_bucket, utc_day
+from rivulet.plans.common import modified_bucket
 from rivulet.sinks.files import read_lines, write_lines, write_table
 from rivulet.sources.folder import (
     all_version_lines,
@@ -110,24 +110,17 @@ def rescan_changed_files(
     return write_table(totals, f"{state}/totals/run={run_id}")
 
 
-def word_count_changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count_changed_files(spark: SparkSession, tables_dir: str, state: str | None = None, run_id: int = 0) -> DataFrame:
     """Word totals where every changed file is read again in full, so old
     lines of appended files count once per version.
 
-    The listing is processed in runs, one per UTC day of modification time,
-    each reading only the versions its ledger has not seen.
+    One incremental run over the listing: versions missing from the ledger
+    of the previous run under ``state`` are read and added to its totals.
+    Scheduling this job repeatedly with increasing ``run_id`` keeps the
+    totals current while each run reads only new and changed files.
     """
-    state = run_folder(spark, "word_count_changed_files")
-    listing = _listing(spark, tables_dir)
-    day = utc_day(F.col("modified_at"))
-    days = [r[0] for r in listing.select(day.alias("d")).distinct().orderBy("d").collect()]
-    totals = None
-    for i, d in enumerate(days):
-        upto = listing.where(day <= F.lit(d))
-        totals = rescan_changed_files(spark, upto, state, i)
-    if totals is None:
-        totals = spark.createDataFrame([], "word string, cnt bigint")
-    return totals
+    state = state or run_folder(spark, "word_count_changed_files")
+    return rescan_changed_files(spark, _listing(spark, tables_dir), state, run_id)
 
 
 def text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
