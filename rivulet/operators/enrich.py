@@ -45,7 +45,8 @@ def as_of(
     """
     ev_cols = [c for c in events.columns]
     upd = F.struct(F.col(order).alias("o"), *[F.col(f).alias(f) for f in fields])
-    null_upd = F.lit(None).cast(updates.select(upd.alias("u")).schema["u"].dataType)
+    upd_type = updates.select(upd.alias("u")).schema["u"].dataType
+    null_upd = F.lit(None).cast(upd_type)
     null_ev = F.lit(None).cast(events.select(F.struct(*ev_cols).alias("e")).schema["e"].dataType)
 
     tagged = events.select(
@@ -58,9 +59,22 @@ def as_of(
         )
     ).withColumn("_b", bucket(F.col("_o")))
 
-    per_bucket = tagged.groupBy("_k", "_b").agg(F.max("_u").alias("_last"))
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("_k", "_b", F.max("_last").over(earlier).alias("_carry"))
+    # Per-bucket table: the newest update of every (key, bucket) that has
+    # updates (a struct max over updates only), plus a row for every bucket
+    # with events (a hash distinct). The update carried into a bucket is the
+    # newest update of any strictly earlier bucket of the key.
+    upd_buckets = tagged.where(F.col("_tag") == 0).groupBy("_k", "_b").agg(F.max("_u").alias("_last"))
+    ev_buckets = tagged.where(F.col("_tag") == 1).select("_k", "_b").distinct().select(
+        "_k", "_b", F.lit(None).cast(upd_type).alias("_last")
+    )
+    earlier = Window.partitionBy("_k").orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
+    carried = (
+        upd_buckets.withColumn("_ev", F.lit(False))
+        .unionByName(ev_buckets.withColumn("_ev", F.lit(True)))
+        .select("_k", "_b", "_ev", F.max("_last").over(earlier).alias("_carry"))
+        .where(F.col("_ev"))
+        .drop("_ev")
+    )
 
     so_far = Window.partitionBy("_k", "_b").orderBy("_o", "_tag").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

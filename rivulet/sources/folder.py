@@ -24,6 +24,13 @@ from rivulet.functions.text import strip_one_cr
 
 VERSION = ["path", "modified_at"]
 LINE_KEY = ["path", "modified_at", "line_no"]
+COLUMNS = [*LINE_KEY, "line"]
+
+
+def _once(lines: DataFrame) -> DataFrame:
+    # Rows equal in (path, modified_at, line_no) are whole-row copies, so a
+    # hash distinct over the four columns removes them without sorting lines.
+    return lines.select(*COLUMNS).distinct()
 
 
 def _pick_version(lines: DataFrame, pick: Column) -> DataFrame:
@@ -32,7 +39,7 @@ def _pick_version(lines: DataFrame, pick: Column) -> DataFrame:
     # version key, which the de-duplication below reuses without a new
     # exchange.
     chosen = lines.groupBy("path").agg(pick.alias("modified_at"))
-    return lines.join(chosen, VERSION, "left_semi").dropDuplicates(LINE_KEY)
+    return _once(lines.join(chosen, VERSION, "left_semi"))
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
@@ -47,7 +54,7 @@ def first_version_lines(lines: DataFrame) -> DataFrame:
 
 def all_version_lines(lines: DataFrame) -> DataFrame:
     """Every distinct file version read once in full."""
-    return lines.dropDuplicates(LINE_KEY)
+    return _once(lines)
 
 
 def version_ledger(lines: DataFrame) -> DataFrame:

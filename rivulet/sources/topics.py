@@ -47,14 +47,12 @@ def unique_positions(records: DataFrame, with_copies: bool = False) -> DataFrame
 
     Records produced again at a new offset stay: they are other positions.
     """
+    # Rows at one position are whole-row copies, so grouping by every column
+    # is a hash aggregate that never sorts record values.
+    cols = [*POSITION, "timestamp", "key", "value"]
     if not with_copies:
-        return records.dropDuplicates(POSITION)
-    return records.groupBy(*POSITION).agg(
-        F.any_value("timestamp").alias("timestamp"),
-        F.any_value("key").alias("key"),
-        F.any_value("value").alias("value"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+        return records.select(*cols).distinct()
+    return records.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def of_topic(records: DataFrame, topic: str) -> DataFrame:
