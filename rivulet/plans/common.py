@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 # Arrival positions (`seq`) are microseconds since the epoch times 128 plus a
 # small source number. Running aggregates and as-of lookups cut a key's rows
 # into arrival buckets of 2**30 seq units, about 8.4 seconds of arrivals.
-ARRIVAL_BUCKET = 2**30
+ARRIVAL_BUCKET_BITS = 30
 
 # Late-row detection cuts the global arrival order into buckets of 2**27 seq
 # units (about one second); the per-bucket table then has one row per second
 # of arrivals whatever the data volume.
-LATENESS_BUCKET = 2**27
+LATENESS_BUCKET_BITS = 27
 
 # Word occurrences are bucketed by file modification time, one minute each.
 MODIFIED_BUCKET_MICROS = 60_000_000
 
 
-def arrival_bucket(seq: Column, width: int = ARRIVAL_BUCKET) -> Column:
-    """Bucket number of an arrival position."""
-    return F.floor(seq / F.lit(width))
+def arrival_bucket(seq: Column, bits: int = ARRIVAL_BUCKET_BITS) -> Column:
+    """Bucket number of an arrival position: an exact 64-bit floor division
+    by ``2**bits`` (an arithmetic shift), never decreasing with ``seq``."""
+    return F.shiftright(seq, bits)
 
 
 def modified_bucket(ts: Column, width_micros: int = MODIFIED_BUCKET_MICROS) -> Column:

@@ -23,7 +23,7 @@ from rivulet.operators.combine import (
 from rivulet.operators.event_time import event_ms, tumble_start
 from rivulet.operators.keyed import latest, running_total
 from rivulet.operators.lateness import late_rows as find_late_rows
-from rivulet.plans.common import LATENESS_BUCKET, arrival_bucket
+from rivulet.plans.common import LATENESS_BUCKET_BITS, arrival_bucket
 from rivulet.sinks.files import write_lines, write_table
 from rivulet.sources.tables import read_table
 from rivulet.workspace import run_folder
@@ -153,7 +153,7 @@ def _late(spark: SparkSession, tables_dir: str, size: int) -> DataFrame:
     # Rows without a time move no mark and are never late, so leaving them
     # out of the arrival order changes nothing.
     return find_late_rows(
-        rows, size, bucket=arrival_bucket(F.col("seq"), LATENESS_BUCKET), order="seq", t="t"
+        rows, size, bucket=arrival_bucket(F.col("seq"), LATENESS_BUCKET_BITS), order="seq", t="t"
     )
 
 
