@@ -31,6 +31,13 @@ def stream_running_actions(spark: SparkSession, tables_dir: str, state: str | No
     )
 
 
+def stream_running_tick_sum(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Per right tick, its key's running sum of readings, kept in state."""
+    return jobs.running_tick_sum(
+        table_stream(spark, tables_dir, "right_ticks"), _state(spark, "stream_running_tick_sum", state)
+    )
+
+
 def stream_latest_profile(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Profile snapshot maintained from a stream of profile lines."""
     return jobs.latest_profile(

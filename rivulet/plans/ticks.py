@@ -164,6 +164,14 @@ def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cogroup_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks a zero-delay watermark would drop as late for 5-second panes:
+    the rows a streaming co-group report may leave out."""
+    return _late(spark, tables_dir, COGROUP_WINDOW).select(
+        "side", "seq", "k", "t", "window_start", "watermark"
+    )
+
+
 def window_join_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10-second window join without the rows a zero-delay watermark
     drops as late."""

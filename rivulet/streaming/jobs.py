@@ -67,6 +67,17 @@ def running_actions(action_lines: DataFrame, state: str) -> DataFrame:
     ).drop("batch")
 
 
+def running_tick_sum(right: DataFrame, state: str) -> DataFrame:
+    """Per tick, its key's running sum of readings (null keys as one group,
+    null readings adding nothing); emitted once, kept in state."""
+    schema = "seq long, k string, v int, running_v long"
+    ran = running_count(
+        right.select("seq", "k", "v"), "k", ["seq"], ["seq", "k", "v"], schema, out="running_v", value="v"
+    )
+    run(_writer(ran, state, "rows"))
+    return read_batches(_spark(right), f"{state}/rows", schema).drop("batch")
+
+
 def latest_profile(profile_lines: DataFrame, state: str) -> DataFrame:
     """Continuously maintained snapshot: the newest valid line per user."""
     snap = latest_rows(_profiles(profile_lines), ["user_id"], "seq", ["age", "city"])

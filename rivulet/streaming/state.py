@@ -18,24 +18,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
-def _concat(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(list(pdfs), ignore_index=True)
-
-
 def running_count(
-    stream: DataFrame, key: str, order_by: Sequence[str], out_cols: Sequence[str], out_schema: str, out: str = "cnt"
+    stream: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    out_cols: Sequence[str],
+    out_schema: str,
+    out: str = "cnt",
+    value: str | None = None,
 ) -> DataFrame:
-    """Each row with ``out``, the number of rows of its key so far (this one
-    included), in ``order_by`` order within a batch and batch order across
-    batches."""
+    """Each row with ``out``: per key, the number of rows so far (or, with
+    ``value``, the sum of its non-null values so far), this row included, in
+    ``order_by`` order within a batch and batch order across batches."""
     order = list(order_by)
     cols = list(out_cols)
 
     def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _concat(pdfs).sort_values(order, kind="mergesort")
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="mergesort")
         base = state.get[0] if state.exists else 0
-        pdf[out] = np.arange(1, len(pdf) + 1, dtype="int64") + base
-        state.update((int(base + len(pdf)),))
+        if value is None:
+            steps = np.ones(len(pdf), dtype="int64")
+        else:
+            pdf[value] = pdf[value].astype("Int64")
+            steps = pdf[value].fillna(0).to_numpy(dtype="int64")
+        totals = np.cumsum(steps) + base
+        pdf[out] = totals
+        state.update((int(totals[-1]),))
         yield pdf[cols + [out]]
 
     return stream.groupBy(key).applyInPandasWithState(
@@ -48,7 +56,7 @@ def first_versions(listing: DataFrame) -> DataFrame:
     (a path seen before is ignored, like a file stream that takes each new
     file once), each line once. State per path: the version time read."""
     def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _concat(pdfs)
+        pdf = pd.concat(list(pdfs), ignore_index=True)
         if state.exists:
             return
         first = pdf["modified_at"].min()
@@ -70,7 +78,7 @@ def new_versions(listing: DataFrame) -> DataFrame:
     last one read is read in full (a changed file is re-read), each line of a
     version once. State per path: the newest version time read."""
     def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _concat(pdfs)
+        pdf = pd.concat(list(pdfs), ignore_index=True)
         micros = pdf["modified_at"].map(lambda ts: pd.Timestamp(ts).value // 1000)
         seen = state.get[0] if state.exists else None
         fresh = pdf if seen is None else pdf[micros > seen]
@@ -101,7 +109,7 @@ def as_of_latest(
     state_schema = "seq long, " + ", ".join(f"{f} string" for f in fields)
 
     def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _concat(pdfs).sort_values(["seq", "_tag"], kind="mergesort").reset_index(drop=True)
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["seq", "_tag"], kind="mergesort").reset_index(drop=True)
         is_upd = (pdf["_tag"] == 0).to_numpy()
         # Position of the latest update at or before each row (-1: none in
         # this batch, so the stored update applies).
