@@ -15,11 +15,12 @@ from rivulet.functions.text import strip_one_cr, words
 from rivulet.operators.keyed import running_total
 from rivulet.operators.sketches import approx_distinct, frequent_items
 from rivulet.plans.common import modified_bucket
-from rivulet.sinks.files import read_lines, write_lines, write_table
+from rivulet.sinks.files import write_lines, write_table
 from rivulet.sources.folder import (
     all_version_lines,
     VERSION,
     current_lines,
+    read_text_folder,
     version_ledger,
 )
 from rivulet.sources.tables import read_table
@@ -131,7 +132,7 @@ def text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "day", F.regexp_extract("path", "^(?:.*/)?([^/]+)/[^/]+$", 1)
     )
     write_lines(cur, "line", f"{out}/lines", partition_by=["day"])
-    return read_lines(spark, f"{out}/lines").select(strip_one_cr("value").alias("line"))
+    return read_text_folder(spark, f"{out}/lines").select("line")
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:

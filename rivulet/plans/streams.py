@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.plans.actions import profiles, snapshot
 from rivulet.sources.tables import read_table
+from rivulet.sources.topics import read_topic
 from rivulet.streaming import jobs
 from rivulet.streaming.runner import table_stream
 from rivulet.workspace import run_folder
@@ -118,8 +119,18 @@ def stream_labelled_merge(spark: SparkSession, tables_dir: str, state: str | Non
     )
 
 
-def stream_topic_word_count(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
-    """Running word totals over topic ``lines`` replayed as a stream."""
-    return jobs.topic_word_count(
-        table_stream(spark, tables_dir, "topic_records"), _state(spark, "stream_topic_word_count", state)
-    )
+def stream_topic_word_count(
+    spark: SparkSession,
+    tables_dir: str,
+    state: str | None = None,
+    bootstrap_servers: str | None = None,
+    group_id: str = "rivulet-word-count",
+) -> DataFrame:
+    """Running word totals over topic ``lines`` from its earliest offset:
+    subscribed on ``bootstrap_servers`` when given, otherwise replayed from
+    the captured ``topic_records`` table."""
+    if bootstrap_servers:
+        records = read_topic(spark, bootstrap_servers, "lines", group_id)
+    else:
+        records = table_stream(spark, tables_dir, "topic_records")
+    return jobs.topic_word_count(records, _state(spark, "stream_topic_word_count", state))

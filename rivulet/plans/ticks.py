@@ -174,12 +174,22 @@ def cogroup_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_join_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10-second window join without the rows a zero-delay watermark
-    drops as late."""
-    late = _late(spark, tables_dir, JOIN_WINDOW).select("side", "seq")
-    left = _left(spark, tables_dir).join(
-        late.where(F.col("side") == "left").drop("side"), "seq", "left_anti"
-    )
-    right = _right(spark, tables_dir).join(
-        late.where(F.col("side") == "right").drop("side"), "seq", "left_anti"
+    drops as late.
+
+    Late rows are flagged once over both inputs and the flagged rows are
+    stored, so the lateness prefix is computed once for both join sides.
+    """
+    rows = tagged_panes(
+        _left(spark, tables_dir), _right(spark, tables_dir), JOIN_WINDOW, cols=("seq", "k", "t", "v")
+    ).drop("window_start")
+    late = find_late_rows(
+        rows.select("side", "seq", "k", "t"),
+        JOIN_WINDOW,
+        bucket=arrival_bucket(F.col("seq"), LATENESS_BUCKET_BITS),
+    ).select("side", "seq")
+    on_time = write_table(
+        rows.join(late, ["side", "seq"], "left_anti"), f"{run_folder(spark, 'window_join_on_time')}/on_time"
     )
+    left = on_time.where(F.col("side") == "left").drop("side", "v")
+    right = on_time.where(F.col("side") == "right").drop("side")
     return _pairs(left, right).select("left_seq", "right_seq", "k", "window_start")

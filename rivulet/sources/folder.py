@@ -101,10 +101,3 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
 
-
-def write_text_lines(lines: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
-    """Write a one-column (plus partition columns) frame as text files."""
-    writer = lines.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.text(folder)
