@@ -1,11 +1,18 @@
 """Per-key state for streams where a row's output depends on all earlier rows
-of its key: running totals, the first version of a file, and as-of lookups.
-
-Each operator is a ``groupBy(key).applyInPandasWithState`` in append mode: a
-row is emitted once, never revised, and the per-key state (one small tuple)
-lives in the checkpointed state store, so it survives restarts. Within a
-micro-batch a key's rows are put in order before they are folded into the
-state; across micro-batches arrival order is batch order.
+of its key: running totals, the first or newest version of a file, and as-of
+lookups.
+
+Each operator is a ``groupBy(bucket).applyInPandasWithState`` in append mode,
+where the bucket is a hash of the key: one Python call folds all keys of a
+bucket at once with vectorized pandas, and the bucket's state holds the keys
+and their values as arrays. A row is emitted once and never revised; the state
+lives in the checkpointed state store and survives restarts. Within a
+micro-batch rows are put in order before they are folded; across micro-batches
+arrival order is batch order.
+
+``buckets`` bounds the number of Python calls per micro-batch. Each touched
+bucket rewrites its arrays, so with many keys choose ``buckets`` near the
+number of keys divided by a few thousand.
 """
 
 from __future__ import annotations
@@ -14,9 +21,21 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+DEFAULT_BUCKETS = 1024
+
+
+def key_bucket(key: Column, buckets: int) -> Column:
+    """Hash bucket of a key (null keys share one bucket)."""
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
+def _batch(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(list(pdfs), ignore_index=True)
+
 
 def running_count(
     stream: DataFrame,
@@ -26,116 +45,176 @@ def running_count(
     out_schema: str,
     out: str = "cnt",
     value: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Each row with ``out``: per key, the number of rows so far (or, with
     ``value``, the sum of its non-null values so far), this row included, in
-    ``order_by`` order within a batch and batch order across batches."""
+    ``order_by`` order within a batch and batch order across batches. Null
+    keys form one group. Keys are strings."""
     order = list(order_by)
     cols = list(out_cols)
 
-    def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="mergesort")
-        base = state.get[0] if state.exists else 0
+    def fold(b: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _batch(pdfs).sort_values(order, kind="mergesort").reset_index(drop=True)
+        if state.exists:
+            keys, totals, null_total = state.get
+            prior = dict(zip(keys, totals))
+        else:
+            prior, null_total = {}, 0
         if value is None:
             steps = np.ones(len(pdf), dtype="int64")
         else:
             pdf[value] = pdf[value].astype("Int64")
             steps = pdf[value].fillna(0).to_numpy(dtype="int64")
-        totals = np.cumsum(steps) + base
-        pdf[out] = totals
-        state.update((int(totals[-1]),))
+        codes, uniques = pd.factorize(pdf[key], use_na_sentinel=True)
+        # Slot 0 of the base array is the null key, slot c + 1 key code c.
+        base = np.array([null_total] + [prior.get(u, 0) for u in uniques], dtype="int64")
+        running = pd.Series(steps).groupby(codes).cumsum().to_numpy() + base[codes + 1]
+        pdf[out] = running
+        last = pd.Series(np.arange(len(pdf))).groupby(codes).last()
+        for code, row in last.items():
+            if code < 0:
+                null_total = int(running[row])
+            else:
+                prior[uniques[code]] = int(running[row])
+        state.update((list(prior.keys()), list(prior.values()), int(null_total)))
         yield pdf[cols + [out]]
 
-    return stream.groupBy(key).applyInPandasWithState(
-        fold, out_schema, "total long", "append", GroupStateTimeout.NoTimeout
+    return (
+        stream.withColumn("_bucket", key_bucket(F.col(key), buckets))
+        .groupBy("_bucket")
+        .applyInPandasWithState(
+            fold,
+            out_schema,
+            "keys array<string>, totals array<long>, null_total long",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
     )
 
 
-def first_versions(listing: DataFrame) -> DataFrame:
+_LINES = "path string, modified_at timestamp, line_no int, line string"
+
+
+def _micros(ts: pd.Series) -> np.ndarray:
+    return ts.map(lambda t: pd.Timestamp(t).value // 1000).to_numpy(dtype="int64")
+
+
+def first_versions(listing: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Lines of a file listing stream, keeping only each path's first version
     (a path seen before is ignored, like a file stream that takes each new
-    file once), each line once. State per path: the version time read."""
-    def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists:
+    file once), each line once. State: the paths already read."""
+    def fold(b: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _batch(pdfs)
+        seen = set(state.get[0]) if state.exists else set()
+        fresh = pdf[~pdf["path"].isin(seen)]
+        if fresh.empty:
             return
-        first = pdf["modified_at"].min()
-        rows = pdf[pdf["modified_at"] == first].drop_duplicates("line_no")
-        state.update((int(pd.Timestamp(first).value // 1000),))
+        micros = _micros(fresh["modified_at"])
+        first = pd.Series(micros, index=fresh.index).groupby(fresh["path"]).transform("min")
+        rows = fresh[micros == first.to_numpy()].drop_duplicates(["path", "line_no"])
+        seen.update(rows["path"].unique().tolist())
+        state.update((sorted(seen),))
         yield rows[["path", "modified_at", "line_no", "line"]]
 
-    return listing.groupBy("path").applyInPandasWithState(
-        fold,
-        "path string, modified_at timestamp, line_no int, line string",
-        "first_micros long",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    return (
+        listing.withColumn("_bucket", key_bucket(F.col("path"), buckets))
+        .groupBy("_bucket")
+        .applyInPandasWithState(fold, _LINES, "paths array<string>", "append", GroupStateTimeout.NoTimeout)
     )
 
 
-def new_versions(listing: DataFrame) -> DataFrame:
-    """Lines of a file listing stream where every version newer than the
-    last one read is read in full (a changed file is re-read), each line of a
-    version once. State per path: the newest version time read."""
-    def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        micros = pdf["modified_at"].map(lambda ts: pd.Timestamp(ts).value // 1000)
-        seen = state.get[0] if state.exists else None
-        fresh = pdf if seen is None else pdf[micros > seen]
+def new_versions(listing: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Lines of a file listing stream where every version newer than the last
+    one read of its path is read in full (a changed file is re-read), each
+    line of a version once. State: per path, the newest version time read."""
+    def fold(b: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _batch(pdfs)
+        if state.exists:
+            prior = dict(zip(state.get[0], state.get[1]))
+        else:
+            prior = {}
+        micros = _micros(pdf["modified_at"])
+        last_read = pdf["path"].map(lambda p: prior.get(p, np.iinfo("int64").min)).to_numpy(dtype="int64")
+        newer = micros > last_read
+        fresh = pdf[newer].drop_duplicates(["path", "modified_at", "line_no"])
         if fresh.empty:
             return
-        fresh = fresh.drop_duplicates(["modified_at", "line_no"])
-        state.update((int(micros[fresh.index].max()),))
+        newest = pd.Series(micros[newer], index=pdf.index[newer]).groupby(pdf["path"][newer]).max()
+        prior.update({p: int(m) for p, m in newest.items()})
+        state.update((list(prior.keys()), list(prior.values())))
         yield fresh[["path", "modified_at", "line_no", "line"]]
 
-    return listing.groupBy("path").applyInPandasWithState(
-        fold,
-        "path string, modified_at timestamp, line_no int, line string",
-        "last_micros long",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    return (
+        listing.withColumn("_bucket", key_bucket(F.col("path"), buckets))
+        .groupBy("_bucket")
+        .applyInPandasWithState(
+            fold, _LINES, "paths array<string>, micros array<long>", "append", GroupStateTimeout.NoTimeout
+        )
     )
 
 
 def as_of_latest(
-    tagged: DataFrame, key: str, fields: Sequence[str], out_schema: str, event_cols: Sequence[str]
+    tagged: DataFrame,
+    key: str,
+    fields: Sequence[str],
+    out_schema: str,
+    event_cols: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """As-of lookup over a tagged stream of updates (``_tag`` 0) and events
     (``_tag`` 1) ordered by ``seq`` (an update first on a tie). Every event is
     emitted once with ``profile_seq`` and ``fields`` of the latest update of
-    its key so far, or nulls. State per key: that latest update."""
+    its key so far, or nulls; null keys match nothing. State: per key, its
+    latest update."""
     fields = list(fields)
     ev = list(event_cols)
-    state_schema = "seq long, " + ", ".join(f"{f} string" for f in fields)
-
-    def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["seq", "_tag"], kind="mergesort").reset_index(drop=True)
-        is_upd = (pdf["_tag"] == 0).to_numpy()
-        # Position of the latest update at or before each row (-1: none in
-        # this batch, so the stored update applies).
-        last_upd = np.maximum.accumulate(np.where(is_upd, np.arange(len(pdf)), -1))
-        at = last_upd[~is_upd]
-        found = at >= 0
-        take = np.maximum(at, 0)
-        prior = state.get if state.exists else (None,) * (len(fields) + 1)
-
-        out = pdf.loc[~is_upd, ev].reset_index(drop=True)
+    state_schema = "keys array<string>, seqs array<long>, " + ", ".join(f"{f} array<string>" for f in fields)
+
+    def fold(b: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _batch(pdfs).sort_values(["seq", "_tag"], kind="mergesort").reset_index(drop=True)
+        prior: dict = {}
+        if state.exists:
+            got = state.get
+            for i, k in enumerate(got[0]):
+                prior[k] = (got[1][i], *[got[2 + j][i] for j in range(len(fields))])
+        codes, uniques = pd.factorize(pdf[key], use_na_sentinel=True)
+        n = len(pdf)
+        is_upd = (pdf["_tag"].to_numpy() == 0) & (codes >= 0)
+        # Position of the latest update of the same key at or before each row.
+        last_upd = pd.Series(np.where(is_upd, np.arange(n), -1)).groupby(codes).cummax().to_numpy()
+        is_ev = pdf["_tag"].to_numpy() == 1
+        found = is_ev & (codes >= 0) & (last_upd >= 0)
+        take = np.maximum(last_upd, 0)
+        # Stored update per key code; slot 0 (null key or no stored update) is empty.
+        stored = [None] + [prior.get(u) for u in uniques]
+        has_stored = np.array([s is not None for s in stored])[codes + 1]
+
         seqs = pdf["seq"].to_numpy(dtype="int64")
-        out["profile_seq"] = pd.array(
-            np.where(found, seqs[take], prior[0] if prior[0] is not None else 0), dtype="Int64"
-        )
-        if prior[0] is None:
-            out.loc[~found, "profile_seq"] = pd.NA
-        for i, f in enumerate(fields):
+        stored_seq = np.array([s[0] if s is not None else 0 for s in stored], dtype="int64")[codes + 1]
+        pseq = pd.array(np.where(found, seqs[take], stored_seq), dtype="Int64")
+        pseq[~(found | has_stored)] = pd.NA
+        out = pd.DataFrame({c: pdf[c].to_numpy()[is_ev] for c in ev})
+        out["profile_seq"] = pseq[is_ev]
+        for j, f in enumerate(fields):
             vals = pdf[f].to_numpy(dtype=object)
-            out[f] = np.where(found, vals[take], prior[i + 1])
+            st = np.array([s[1 + j] if s is not None else None for s in stored], dtype=object)[codes + 1]
+            out[f] = np.where(found, vals[take], st)[is_ev]
 
         if is_upd.any():
-            last = int(np.flatnonzero(is_upd)[-1])
-            state.update((int(seqs[last]), *[pdf[f].iloc[last] for f in fields]))
+            upd_rows = pd.Series(np.flatnonzero(is_upd))
+            last_rows = upd_rows.groupby(codes[is_upd]).last()
+            for code, row in last_rows.items():
+                prior[uniques[code]] = (int(seqs[row]), *[pdf[f].iloc[row] for f in fields])
+        keys = list(prior.keys())
+        state.update(
+            (keys, [prior[k][0] for k in keys], *[[prior[k][1 + j] for k in keys] for j in range(len(fields))])
+        )
         if len(out):
             yield out[ev + ["profile_seq", *fields]]
 
-    return tagged.groupBy(key).applyInPandasWithState(
-        fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    return (
+        tagged.withColumn("_bucket", key_bucket(F.col(key), buckets))
+        .groupBy("_bucket")
+        .applyInPandasWithState(fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
     )
