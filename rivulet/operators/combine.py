@@ -35,7 +35,7 @@ def labelled(df: DataFrame, label: str, value: str = "value", keep: Sequence[str
     )
 
 
-def windowed(df: DataFrame, t: str, size: int, key: str = "k") -> DataFrame:
+def windowed(df: DataFrame, t: str, size: int) -> DataFrame:
     """Rows with a non-null time, with ``window_start`` added."""
     return df.where(F.col(t).isNotNull()).withColumn("window_start", tumble_start(t, size))
 

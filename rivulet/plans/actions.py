@@ -17,7 +17,6 @@ from rivulet.functions.text import null_as_text
 from rivulet.operators.enrich import as_of, lookup
 from rivulet.operators.keyed import latest, running_total
 from rivulet.operators.parse import parse_lines, short_lines
-from rivulet.operators.sketches import approx_distinct
 from rivulet.plans.common import arrival_bucket, utc_day
 from rivulet.sinks.files import write_lines, write_table
 from rivulet.sources.tables import read_table

@@ -283,22 +283,26 @@ def word_count_rolling(listing: DataFrame, state: str) -> DataFrame:
     return read_batches(spark, f"{state}/rows", schema).drop("batch")
 
 
-def _totals(lines: DataFrame, state: str, spark: SparkSession) -> DataFrame:
+POLL = "2 seconds"
+
+
+def _totals(lines: DataFrame, state: str, spark: SparkSession, poll: str | None) -> DataFrame:
     counts = _occurrences(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    run(_writer(counts, state, "changes", "update"))
+    run(_writer(counts, state, "changes", "update"), poll)
     return final_state(read_batches(spark, f"{state}/changes", "word string, cnt bigint"), ["word"])
 
 
-def word_count_new_files(listing: DataFrame, state: str) -> DataFrame:
-    """Word totals over a folder where each new file is read once, at its
-    first version; updated totals are emitted per micro-batch."""
-    return _totals(first_versions(listing), state, _spark(listing))
+def word_count_new_files(listing: DataFrame, state: str, poll: str | None = POLL) -> DataFrame:
+    """Word totals over a folder polled every ``poll`` where each new file is
+    read once, at its first version; updated totals are emitted per
+    micro-batch."""
+    return _totals(first_versions(listing), state, _spark(listing), poll)
 
 
-def word_count_rescan(listing: DataFrame, state: str) -> DataFrame:
-    """Word totals over a folder where every changed file is read again in
-    full; updated totals are emitted per micro-batch."""
-    return _totals(new_versions(listing), state, _spark(listing))
+def word_count_rescan(listing: DataFrame, state: str, poll: str | None = POLL) -> DataFrame:
+    """Word totals over a folder polled every ``poll`` where every changed
+    file is read again in full; updated totals are emitted per micro-batch."""
+    return _totals(new_versions(listing), state, _spark(listing), poll)
 
 
 def labelled_merge(int_feed: DataFrame, long_feed: DataFrame, state: str) -> DataFrame:

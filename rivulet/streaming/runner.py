@@ -5,14 +5,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``name.parquet`` (or below a folder of
-    that name) in ``folder``: every new matching file is new input."""
+    """Stream the Parquet files named ``name.parquet`` directly in ``folder``:
+    every new matching file is new input. (For a table stored as a folder of
+    part files, use :func:`folder_stream` on that folder.)"""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
@@ -29,17 +31,28 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
     return reader.parquet(folder)
 
 
-def run(writer, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start a configured ``DataStreamWriter``. With ``available_now`` the
-    query processes what is there and stops (returning when done);
-    otherwise it polls every ``processing_time`` and keeps running."""
-    if available_now:
+def run(writer, poll: str | None = None) -> StreamingQuery:
+    """Run a configured ``DataStreamWriter`` over everything available and
+    return when it is done.
+
+    Without ``poll`` the query uses the ``availableNow`` trigger. With
+    ``poll`` (for example ``"2 seconds"``) it checks its sources on that
+    processing-time interval and stops once it has caught up. A query that
+    should keep running is started with ``writer.trigger(...).start()``
+    directly.
+    """
+    if poll is None:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
-        return q
-    return writer.trigger(processingTime=processing_time or "2 seconds").start()
+    else:
+        q = writer.trigger(processingTime=poll).start()
+        try:
+            q.processAllAvailable()
+        finally:
+            q.stop()
+    if q.exception() is not None:
+        raise q.exception()
+    return q
 
 
 def append_to(folder: str) -> Callable[[DataFrame, int], None]:
@@ -57,7 +70,8 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     added), or an empty frame when none was written."""
     try:
         return spark.read.parquet(folder)
-    except Exception:
+    except AnalysisException:
+        # Nothing written yet (no micro-batch produced rows).
         return spark.createDataFrame([], f"{schema}, batch int")
 
 

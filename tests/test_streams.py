@@ -92,8 +92,8 @@ def test_new_files_versus_rescan(spark, scratch):
     expected_rescan = [{"x": 2, "y": 1}, {"x": 5, "y": 2, "z": 1}, {"x": 6, "y": 2, "z": 1}]
     for i, rows in enumerate(steps):
         put(src, i, LISTING, rows)
-        new = jobs.word_count_new_files(stream(spark, src, LISTING), f"{scratch}/s2")
-        again = jobs.word_count_rescan(stream(spark, src, LISTING), f"{scratch}/s3")
+        new = jobs.word_count_new_files(stream(spark, src, LISTING), f"{scratch}/new_files")
+        again = jobs.word_count_rescan(stream(spark, src, LISTING), f"{scratch}/rescan")
         assert {r.word: r.cnt for r in new.collect()} == expected_new[i]
         assert {r.word: r.cnt for r in again.collect()} == expected_rescan[i]
 

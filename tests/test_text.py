@@ -15,10 +15,10 @@ def split_all(spark, fn, values):
 
 
 def test_words_edge_cases(spark):
-    lines = ["", " ", " a", "a  b", "a b  ", "a\tb", "flink", "x\r", "x\r\r", "  ", None, "é é"]
+    lines = ["", " ", " a", "a  b", "a b  ", "a\tb", "river", "x\r", "x\r\r", "  ", None, "é é"]
     got = split_all(spark, lambda c: words(strip_one_cr(c)), lines)
     assert got == [
-        [""], [], ["", "a"], ["a", "", "b"], ["a", "b"], ["a\tb"], ["flink"], ["x"], ["x\r"], [], None,
+        [""], [], ["", "a"], ["a", "", "b"], ["a", "b"], ["a\tb"], ["river"], ["x"], ["x\r"], [], None,
         ["é", "é"],
     ]
 
@@ -45,13 +45,13 @@ def test_delimited_fields(spark):
 
 
 def test_word_count_fixture(spark):
-    lines = spark.createDataFrame([(1, "flink"), (2, "hadoop"), (3, "flink")], "seq long, line string")
+    lines = spark.createDataFrame([(1, "river"), (2, "stone"), (3, "river")], "seq long, line string")
     occ = lines.select("seq", F.explode(words("line")).alias("word"))
     totals = {r.word: r.cnt for r in occ.groupBy("word").agg(F.count("*").alias("cnt")).collect()}
-    assert totals == {"flink": 2, "hadoop": 1}
+    assert totals == {"river": 2, "stone": 1}
     rolling = running_total(occ, ["word"], ["seq"], bucket=F.col("seq"))
     assert sorted((r.seq, r.word, r.cnt) for r in rolling.collect()) == [
-        (1, "flink", 1), (2, "hadoop", 1), (3, "flink", 2),
+        (1, "river", 1), (2, "stone", 1), (3, "river", 2),
     ]
 
 
