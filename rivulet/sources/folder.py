@@ -101,3 +101,18 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
 
+
+def text_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the text files of ``folder`` as lines, each new file read once
+    when it first appears (a file changed after it was read is not read
+    again). Lines end only at ``\n`` and lose one trailing ``\r``; rows
+    carry the file path and modification time."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        strip_one_cr("value").alias("line"),
+    )
+

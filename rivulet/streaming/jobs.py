@@ -299,6 +299,17 @@ def word_count_new_files(listing: DataFrame, state: str, poll: str | None = POLL
     return _totals(first_versions(listing), state, _spark(listing), poll)
 
 
+def word_count_text_folder(lines: DataFrame, state: str, poll: str | None = POLL) -> DataFrame:
+    """Word totals over a stream of text lines (for example
+    :func:`rivulet.sources.folder.text_folder_stream`), polled every
+    ``poll``; updated totals are emitted per micro-batch."""
+    counts = lines.select(F.explode(words("line")).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
+    run(_writer(counts, state, "changes", "update"), poll)
+    return final_state(read_batches(_spark(lines), f"{state}/changes", "word string, cnt bigint"), ["word"])
+
+
 def word_count_rescan(listing: DataFrame, state: str, poll: str | None = POLL) -> DataFrame:
     """Word totals over a folder polled every ``poll`` where every changed
     file is read again in full; updated totals are emitted per micro-batch."""

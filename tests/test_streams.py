@@ -157,3 +157,18 @@ def test_labelled_merge_resume(spark, scratch):
         ("stream1", 6, "stream1: 1"), ("stream1", 7, "stream1: 1"),
         ("stream2", 4, "stream2: 9223372036854775807"), ("stream2", 5, "stream2: -9223372036854775808"),
     ]
+
+
+def test_text_folder_stream_reads_new_files_once(spark, scratch):
+    from rivulet.sources.folder import text_folder_stream
+
+    folder, state = f"{scratch}/inbox", f"{scratch}/state"
+    os.makedirs(folder)
+    with open(f"{folder}/a.txt", "w", newline="") as fh:
+        fh.write("x y x\r\n")
+    got = jobs.word_count_text_folder(text_folder_stream(spark, folder), state)
+    assert {r.word: r.cnt for r in got.collect()} == {"x": 2, "y": 1}
+    with open(f"{folder}/b.txt", "w", newline="") as fh:
+        fh.write("x\n\nz  \n")
+    got = jobs.word_count_text_folder(text_folder_stream(spark, folder), state)
+    assert {r.word: r.cnt for r in got.collect()} == {"x": 3, "y": 1, "z": 1, "": 1}
