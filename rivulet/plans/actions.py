@@ -10,6 +10,8 @@ job puts a whole user in one task.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,13 +201,23 @@ def upsert_snapshot(stored: DataFrame, day_profiles: DataFrame) -> DataFrame:
 
 def profile_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain a stored snapshot by upserting each UTC day's profile lines in
-    day order; every run stores a new version of the table."""
+    day order; every run stores a new version of the table.
+
+    A run selects its day with a range on ``received_at``, which reaches the
+    Parquet scan as a pushed filter, so each run reads only its own day.
+    """
     state = run_folder(spark, "profile_snapshot_upsert")
-    valid = _profiles(spark, tables_dir).withColumn("day", utc_day(F.col("received_at")))
-    days = [r[0] for r in valid.select("day").distinct().orderBy("day").collect()]
+    raw = read_table(spark, tables_dir, "profile_lines")
+    # The list of days with data is one short row per day.
+    days = [r[0] for r in raw.select(utc_day(F.col("received_at")).alias("d")).distinct().orderBy("d").collect()]
     stored = spark.createDataFrame([], "user_id string, seq bigint, age string, city string")
     for i, d in enumerate(days):
-        merged = upsert_snapshot(stored, valid.where(F.col("day") == F.lit(d)))
+        start = datetime.datetime(d.year, d.month, d.day, tzinfo=datetime.timezone.utc)
+        day_lines = raw.where(
+            (F.col("received_at") >= F.lit(start))
+            & (F.col("received_at") < F.lit(start + datetime.timedelta(days=1)))
+        )
+        merged = upsert_snapshot(stored, profiles(day_lines))
         stored = write_table(merged, f"{state}/snapshot/run={i}")
     return stored
 

@@ -16,7 +16,7 @@ from rivulet.functions.text import strip_one_cr, words
 from rivulet.sinks.files import write_lines, write_table
 from rivulet.sinks.topics import to_records, write_topic
 from rivulet.sources.tables import read_table
-from rivulet.sources.topics import decoded, of_topic, partition_offsets, unique_positions
+from rivulet.sources.topics import decoded, of_topic, partition_offsets, read_topic, unique_positions
 from rivulet.workspace import run_folder
 
 
@@ -24,10 +24,20 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "topic_records")
 
 
-def topic_printout(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_printout(
+    spark: SparkSession,
+    tables_dir: str,
+    bootstrap_servers: str | None = None,
+    group_id: str = "rivulet-printout",
+) -> DataFrame:
     """Values of topic ``test`` from the earliest offset as text, each record
-    once, also written as text lines."""
-    recs = of_topic(_records(spark, tables_dir), "test")
+    once, also written as text lines. Reads the topic on
+    ``bootstrap_servers`` when given, otherwise the captured records."""
+    if bootstrap_servers:
+        source = read_topic(spark, bootstrap_servers, "test", group_id, streaming=False)
+    else:
+        source = _records(spark, tables_dir)
+    recs = of_topic(source, "test")
     out = run_folder(spark, "topic_printout")
     result = write_table(
         recs.select("partition", "offset", decode_utf8("value").alias("value_text")), f"{out}/records"
