@@ -141,6 +141,18 @@ def cogroup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def cogroup_report_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The co-group report without the rows a zero-delay watermark drops as
+    late for 5-second panes: the rows a streaming co-group report must
+    contain."""
+    panes = _panes(spark, tables_dir)
+    late = _late(spark, tables_dir, COGROUP_WINDOW).select("side", "seq")
+    line = cogroup_line(F.col("side"), F.col("k"), F.col("t"), F.col("v"))
+    return panes.join(late, ["side", "seq"], "left_anti").select(
+        "side", "seq", "k", "window_start", line.alias("line")
+    )
+
+
 def cogroup_pane_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pane: left rows, right rows, and the pairs a join would give."""
     return pane_sizes(_panes(spark, tables_dir))
