@@ -15,8 +15,10 @@ ARRIVAL_BUCKET_BITS = 30
 # of arrivals whatever the data volume.
 LATENESS_BUCKET_BITS = 27
 
-# Word occurrences are bucketed by file modification time, one minute each.
-MODIFIED_BUCKET_MICROS = 60_000_000
+# Word occurrences are bucketed by file modification time, one second each:
+# even a word holding a third of all occurrences then has about a second's
+# worth of its rows in one window task.
+MODIFIED_BUCKET_MICROS = 1_000_000
 
 
 def arrival_bucket(seq: Column, bits: int = ARRIVAL_BUCKET_BITS) -> Column:
