@@ -4,9 +4,11 @@ result; pass ``state`` to resume a previous run instead of starting fresh."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.plans.actions import profiles, snapshot
+from rivulet.sinks.files import write_table
 from rivulet.sources.tables import read_table
 from rivulet.sources.topics import read_topic
 from rivulet.streaming import jobs
@@ -18,6 +20,15 @@ def _state(spark: SparkSession, name: str, state: str | None) -> str:
     return state or run_folder(spark, name)
 
 
+def _exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a stored table is already at ``folder`` (a resumed run)."""
+    try:
+        spark.read.parquet(folder)
+        return True
+    except AnalysisException:
+        return False
+
+
 def stream_actions_per_user(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Action counts per user, continuously updated."""
     return jobs.actions_per_user(
@@ -48,11 +59,13 @@ def stream_latest_profile(spark: SparkSession, tables_dir: str, state: str | Non
 
 def stream_profile_lookup(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Streaming actions enriched from the snapshot loaded once from all
-    profile lines."""
+    profile lines. The snapshot is stored before the stream starts, so each
+    micro-batch joins the stored table instead of recomputing it."""
+    state = _state(spark, "stream_profile_lookup", state)
     snap = snapshot(profiles(read_table(spark, tables_dir, "profile_lines")))
-    return jobs.profile_lookup(
-        table_stream(spark, tables_dir, "action_lines"), snap, _state(spark, "stream_profile_lookup", state)
-    )
+    folder = f"{state}/snapshot"
+    stored = spark.read.parquet(folder) if _exists(spark, folder) else write_table(snap, folder)
+    return jobs.profile_lookup(table_stream(spark, tables_dir, "action_lines"), stored, state)
 
 
 def stream_as_of_enrich(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
