@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import strip_one_cr, words
 from rivulet.plans.folder import count_words
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, spread
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -24,5 +24,5 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word totals over every line of every stored document."""
-    lines = document_lines(read_table(spark, tables_dir, "documents"))
+    lines = document_lines(spread(read_table(spark, tables_dir, "documents")))
     return count_words(lines.select(F.explode(words(strip_one_cr("line"))).alias("word")))
