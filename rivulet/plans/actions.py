@@ -218,7 +218,7 @@ def profile_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
             & (F.col("received_at") < F.lit(start + datetime.timedelta(days=1)))
         )
         merged = upsert_snapshot(stored, profiles(day_lines))
-        stored = write_table(merged, f"{state}/snapshot/run={i}")
+        stored = write_table(merged, f"{state}/snapshot/run={i}", replace=True)
     return stored
 
 

@@ -107,8 +107,8 @@ def rescan_changed_files(
         .groupBy("word")
         .agg(F.sum("cnt").alias("cnt"))
     )
-    write_table(prior_ledger.unionByName(fresh), f"{state}/ledger/run={run_id}")
-    return write_table(totals, f"{state}/totals/run={run_id}")
+    write_table(prior_ledger.unionByName(fresh), f"{state}/ledger/run={run_id}", replace=True)
+    return write_table(totals, f"{state}/totals/run={run_id}", replace=True)
 
 
 def word_count_changed_files(spark: SparkSession, tables_dir: str, state: str | None = None, run_id: int = 0) -> DataFrame:

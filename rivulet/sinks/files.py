@@ -8,14 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, folder: str) -> DataFrame:
+def write_table(df: DataFrame, folder: str, replace: bool = False) -> DataFrame:
     """Write ``df`` as Parquet and return the stored table.
 
     Reading back what was written cuts the lineage: a later action re-reads
     the files instead of recomputing the plan, and a lost executor costs a
-    re-read, not a recomputation.
+    re-read, not a recomputation. With ``replace`` a folder left by an
+    earlier attempt of the same run is overwritten, so re-running a failed
+    run is safe.
     """
-    df.write.mode("errorifexists").parquet(folder)
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 

@@ -45,3 +45,13 @@ def test_text_round_trip_keeps_lines(spark, scratch):
     back = read_lines(spark, f"{scratch}/out").select(strip_one_cr("value").alias("line"))
     want = sorted(l[:-1] if l.endswith("\r") else l for l in lines)
     assert sorted(r.line for r in back.collect()) == want
+
+
+def test_rerunning_a_run_is_idempotent(spark, scratch):
+    rows = [("a", at(0), 1, "x y"), ("b", at(9), 1, "y")]
+    listing = spark.createDataFrame(rows, SCHEMA)
+    state = f"{scratch}/state"
+    rescan_changed_files(spark, listing.where(F.col("path") == "a"), state, 0)
+    first = {r.word: r.cnt for r in rescan_changed_files(spark, listing, state, 1).collect()}
+    again = {r.word: r.cnt for r in rescan_changed_files(spark, listing, state, 1).collect()}
+    assert first == again == {"x": 1, "y": 2}
