@@ -77,6 +77,16 @@ def stream_as_of_enrich(spark: SparkSession, tables_dir: str, state: str | None
     )
 
 
+def stream_enrichment_misses(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Per user: actions, actions before any profile, first profile seq,
+    maintained over both line tables read as streams."""
+    return jobs.enrichment_misses(
+        table_stream(spark, tables_dir, "action_lines"),
+        table_stream(spark, tables_dir, "profile_lines"),
+        _state(spark, "stream_enrichment_misses", state),
+    )
+
+
 def stream_window_join(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Stream-stream 10-second window join with zero-delay watermarks."""
     return jobs.window_join(

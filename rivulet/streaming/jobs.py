@@ -119,6 +119,40 @@ def as_of_enrich(action_lines: DataFrame, profile_lines: DataFrame, state: str)
     return read_batches(_spark(action_lines), f"{state}/rows", schema).drop("batch")
 
 
+def enrichment_misses(action_lines: DataFrame, profile_lines: DataFrame, state: str) -> DataFrame:
+    """Per user, maintained over both streams: valid actions, actions that
+    arrived before any profile of the user, and the first profile's seq."""
+    acts = _actions(action_lines).select(
+        "seq", "user_id", "event_id", F.lit(1).alias("_tag"),
+        F.lit(None).cast("string").alias("age"), F.lit(None).cast("string").alias("city"),
+    )
+    profs = _profiles(profile_lines).select(
+        "seq", "user_id", F.lit(None).cast("string").alias("event_id"), F.lit(0).alias("_tag"), "age", "city"
+    )
+    schema = "seq long, user_id string, event_id string, profile_seq long, age string, city string"
+    enriched = as_of_latest(
+        acts.unionByName(profs), "user_id", ["age", "city"], schema, ["seq", "user_id", "event_id"]
+    )
+    per_action = enriched.select(
+        "user_id", F.lit(1).alias("_a"), F.col("profile_seq").isNull().cast("int").alias("_m"),
+        F.lit(None).cast("long").alias("_p"),
+    )
+    per_profile = _profiles(profile_lines).select(
+        "user_id", F.lit(0).alias("_a"), F.lit(0).alias("_m"), F.col("seq").alias("_p")
+    )
+    counts = per_action.unionByName(per_profile).groupBy("user_id").agg(
+        F.sum("_a").cast("long").alias("n_actions"),
+        F.sum("_m").cast("long").alias("n_missed"),
+        F.min("_p").alias("first_profile_seq"),
+    )
+    run(_writer(counts, state, "changes", "update"))
+    changes = read_batches(
+        _spark(action_lines), f"{state}/changes",
+        "user_id string, n_actions bigint, n_missed bigint, first_profile_seq bigint",
+    )
+    return final_state(changes, ["user_id"]).where(F.col("n_actions") > 0)
+
+
 def _timed(df: DataFrame, cols: list[str]) -> DataFrame:
     return (
         df.where(F.col("t").isNotNull())

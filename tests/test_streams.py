@@ -172,3 +172,20 @@ def test_text_folder_stream_reads_new_files_once(spark, scratch):
         fh.write("x\n\nz  \n")
     got = jobs.word_count_text_folder(text_folder_stream(spark, folder), state)
     assert {r.word: r.cnt for r in got.collect()} == {"x": 3, "y": 1, "z": 1, "": 1}
+
+
+def test_enrichment_misses_resume(spark, scratch):
+    a, p, state = f"{scratch}/a", f"{scratch}/p", f"{scratch}/state"
+    put(a, 1, ACTION_SCHEMA, STEP1_ACTIONS)
+    put(p, 1, ACTION_SCHEMA, STEP1_PROFILES)
+    jobs.enrichment_misses(stream(spark, a, ACTION_SCHEMA), stream(spark, p, ACTION_SCHEMA), state)
+    put(a, 2, ACTION_SCHEMA, STEP2_ACTIONS)
+    put(p, 2, ACTION_SCHEMA, STEP2_PROFILES)
+    got = jobs.enrichment_misses(stream(spark, a, ACTION_SCHEMA), stream(spark, p, ACTION_SCHEMA), state)
+    acts = actions(spark.read.parquet(a)).select("user_id", "seq")
+    first = profiles(spark.read.parquet(p)).groupBy("user_id").agg(F.min("seq").alias("first_profile_seq"))
+    missed = F.col("first_profile_seq").isNull() | (F.col("first_profile_seq") > F.col("seq"))
+    want = acts.join(first, "user_id", "left").groupBy("user_id").agg(
+        F.count("*").alias("n_actions"), F.count_if(missed).alias("n_missed"), F.min("first_profile_seq").alias("first_profile_seq")
+    )
+    assert sorted(got.collect()) == sorted(want.collect())
