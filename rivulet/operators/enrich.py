@@ -4,10 +4,10 @@ as-of lookup where the dimension changes over time.
 The as-of lookup gives every event the latest update of its key that arrived
 at or before it (an update wins a tie), or nulls, and never revises a row.
 A hot key may hold a third of all events, so the order within a key is cut
-into buckets: each bucket's latest update comes from a grouped aggregate, the
-update carried into a bucket from a per-key window over that small per-bucket
-table, and the updates inside a bucket from a window partitioned by key and
-bucket. No task ever holds a whole key.
+into fine buckets: each bucket's latest update comes from a grouped
+aggregate, the update carried into a bucket from the two-level prefix of
+:mod:`rivulet.operators.prefix`, and the updates inside a bucket from a window
+partitioned by key and fine bucket. No task ever holds a whole key.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.operators.prefix import carry_in, null_safe_on
+
 
 def lookup(events: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
     """Left lookup: every event once, with the snapshot's columns (null when
@@ -35,15 +37,16 @@ def as_of(
     key: str,
     order: str,
     fields: Sequence[str],
-    bucket: Callable[[Column], Column],
+    levels: Callable[[Column], tuple[Column, Column]],
     matched_order: str,
 ) -> DataFrame:
     """Every event once, with ``matched_order`` (the ``order`` value of the
     matched update) and ``fields`` from the latest update of the same key with
-    ``order`` at most the event's. ``bucket`` maps the ``order`` column to a
-    bucket number that never decreases with it. Null keys match nothing.
+    ``order`` at most the event's. ``levels`` maps the ``order`` column to its
+    fine and mid bucket numbers (see :mod:`rivulet.operators.prefix`). Null
+    keys match nothing.
     """
-    ev_cols = [c for c in events.columns]
+    ev_cols = list(events.columns)
     upd = F.struct(F.col(order).alias("o"), *[F.col(f).alias(f) for f in fields])
     upd_type = updates.select(upd.alias("u")).schema["u"].dataType
     null_upd = F.lit(None).cast(upd_type)
@@ -57,38 +60,29 @@ def as_of(
             F.col(key).alias("_k"), F.col(order).alias("_o"), F.lit(0).alias("_tag"),
             upd.alias("_u"), null_ev.alias("_e"),
         )
-    ).withColumn("_b", bucket(F.col("_o")))
-
-    # Per-bucket table: the newest update of every (key, bucket) that has
-    # updates (a struct max over updates only), plus a row for every bucket
-    # with events (a hash distinct). The update carried into a bucket is the
-    # newest update of any strictly earlier bucket of the key.
-    upd_buckets = tagged.where(F.col("_tag") == 0).groupBy("_k", "_b").agg(F.max("_u").alias("_last"))
-    ev_buckets = tagged.where(F.col("_tag") == 1).select("_k", "_b").distinct().select(
-        "_k", "_b", F.lit(None).cast(upd_type).alias("_last")
     )
-    earlier = Window.partitionBy("_k").orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
-    carried = (
-        upd_buckets.withColumn("_ev", F.lit(False))
-        .unionByName(ev_buckets.withColumn("_ev", F.lit(True)))
-        .select("_k", "_b", "_ev", F.max("_last").over(earlier).alias("_carry"))
-        .where(F.col("_ev"))
-        .drop("_ev")
+    fine, mid = levels(F.col("_o"))
+    tagged = tagged.withColumn("_fine", fine).withColumn("_mid", mid)
+
+    # One summary row per (key, fine bucket) holding events or updates: the
+    # newest update in the bucket (a struct max over updates only) or null.
+    upd_buckets = tagged.where(F.col("_tag") == 0).groupBy("_k", "_fine", "_mid").agg(F.max("_u").alias("last"))
+    ev_buckets = tagged.where(F.col("_tag") == 1).select("_k", "_fine", "_mid").distinct()
+    summary = (
+        upd_buckets.unionByName(ev_buckets.withColumn("last", F.lit(None).cast(upd_type)))
+        .groupBy("_k", "_fine", "_mid")
+        .agg(F.max("last").alias("last"))
     )
+    carried = carry_in(summary, ["_k"], ["last"], "max")
 
-    so_far = Window.partitionBy("_k", "_b").orderBy("_o", "_tag").rowsBetween(
+    so_far = Window.partitionBy("_k", "_fine").orderBy("_o", "_tag").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     seen = tagged.withColumn("_cur", F.max("_u").over(so_far)).where(F.col("_tag") == 1)
-    joined = seen.join(
-        carried,
-        seen["_k"].eqNullSafe(carried["_k"]) & (seen["_b"] == carried["_b"]),
-        "inner",
-    )
-    match = F.when(seen["_k"].isNotNull(), F.coalesce(seen["_cur"], carried["_carry"]))
+    joined = seen.join(carried, null_safe_on(seen, carried, ["_k", "_fine"]), "inner")
+    match = F.when(seen["_k"].isNotNull(), F.coalesce(seen["_cur"], carried["carry_last"]))
     return joined.select(
         *[seen["_e"][c].alias(c) for c in ev_cols],
         match["o"].alias(matched_order),
         *[match[f].alias(f) for f in fields],
     )
-

@@ -6,9 +6,9 @@ map-side before the shuffle and a hot key costs one partial row per task.
 Running aggregates (a value emitted after every row) need an order inside a
 key. A single window partitioned by key would put a hot key - one that may
 hold a third of all rows - in one task. :func:`running_total` instead splits
-every key into ordered buckets, aggregates each bucket, takes prefix sums over
-the small per-bucket table, and adds each bucket's offset to a window that is
-partitioned by key and bucket.
+every key into ordered fine buckets, sums each bucket, carries the sums of
+earlier buckets forward in two levels (:mod:`rivulet.operators.prefix`), and
+adds each bucket's carry to a window partitioned by key and fine bucket.
 """
 
 from __future__ import annotations
@@ -18,13 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+from rivulet.operators.prefix import carry_in, null_safe_on
 
 
 def totals(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
@@ -46,34 +40,28 @@ def running_total(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
-    bucket: Column,
+    fine: Column,
+    mid: Column,
     value: Column | None = None,
     out: str = "cnt",
 ) -> DataFrame:
     """Add ``out``: per key, the sum of ``value`` (row count when None) over
     rows at or before this one in ``order_by`` order.
 
-    ``bucket`` must never decrease along ``order_by`` (for example a coarse
-    floor of the first order column). Null keys form one group; null values
+    ``fine`` and ``mid`` are bucket numbers that never decrease along
+    ``order_by``, ``mid`` being constant across each fine bucket (see
+    :mod:`rivulet.operators.prefix`). Null keys form one group; null values
     add nothing. The result has every input row once.
     """
     v = F.lit(1).cast("long") if value is None else F.coalesce(value.cast("long"), F.lit(0))
-    rows = df.withColumn("_bucket", bucket).withColumn("_v", v)
-
-    per_bucket = rows.groupBy(*keys, "_bucket").agg(F.sum("_v").alias("_bucket_sum"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = per_bucket.select(
-        *keys,
-        "_bucket",
-        F.coalesce(F.sum("_bucket_sum").over(before), F.lit(0)).alias("_offset"),
-    )
+    rows = df.withColumn("_fine", fine).withColumn("_mid", mid).withColumn("_v", v)
+    summary = rows.groupBy(*keys, "_fine", "_mid").agg(F.sum("_v").alias("s"))
+    carry = carry_in(summary, keys, ["s"], "sum")
 
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order_by).rowsBetween(
+    within = Window.partitionBy(*keys, "_fine").orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     ran = rows.withColumn("_in_bucket", F.sum("_v").over(within))
-    joined = ran.join(offsets, _null_safe_on(ran, offsets, [*keys, "_bucket"]), "inner")
+    joined = ran.join(carry, null_safe_on(ran, carry, [*keys, "_fine"]), "inner")
     cols = [ran[c] for c in df.columns]
-    return joined.select(*cols, (ran["_in_bucket"] + offsets["_offset"]).alias(out))
+    return joined.select(*cols, (ran["_in_bucket"] + carry["carry_s"]).alias(out))

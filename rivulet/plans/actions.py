@@ -19,7 +19,7 @@ from rivulet.functions.text import null_as_text
 from rivulet.operators.enrich import as_of, lookup
 from rivulet.operators.keyed import latest, running_total
 from rivulet.operators.parse import parse_lines, short_lines
-from rivulet.plans.common import arrival_bucket, utc_day
+from rivulet.plans.common import arrival_levels, utc_day
 from rivulet.sinks.files import write_lines, write_table
 from rivulet.sources.tables import read_table
 from rivulet.workspace import run_folder
@@ -93,7 +93,7 @@ def enrich_as_of(valid_actions: DataFrame, valid_profiles: DataFrame) -> DataFra
         key="user_id",
         order="seq",
         fields=["age", "city"],
-        bucket=arrival_bucket,
+        levels=arrival_levels,
         matched_order="profile_seq",
     )
 
@@ -171,7 +171,7 @@ def actions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_actions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After each action, its user's number of actions so far by arrival."""
     acts = _actions(spark, tables_dir).select("seq", "user_id", "event_id")
-    return running_total(acts, ["user_id"], ["seq"], bucket=arrival_bucket(F.col("seq")))
+    return running_total(acts, ["user_id"], ["seq"], *arrival_levels(F.col("seq")))
 
 
 def profile_versions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:

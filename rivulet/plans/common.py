@@ -6,30 +6,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Arrival positions (`seq`) are microseconds since the epoch times 128 plus a
-# small source number. Running aggregates and as-of lookups cut a key's rows
-# into arrival buckets of 2**30 seq units, about 8.4 seconds of arrivals.
-ARRIVAL_BUCKET_BITS = 30
-
-# Late-row detection cuts the global arrival order into buckets of 2**27 seq
-# units (about one second); the per-bucket table then has one row per second
-# of arrivals whatever the data volume.
-LATENESS_BUCKET_BITS = 27
-
-# Word occurrences are bucketed by file modification time, one second each:
-# even a word holding a third of all occurrences then has about a second's
-# worth of its rows in one window task.
-MODIFIED_BUCKET_MICROS = 1_000_000
-
-
-def arrival_bucket(seq: Column, bits: int = ARRIVAL_BUCKET_BITS) -> Column:
-    """Bucket number of an arrival position: an exact 64-bit floor division
-    by ``2**bits`` (an arithmetic shift), never decreasing with ``seq``."""
-    return F.shiftright(seq, bits)
-
-
-def modified_bucket(ts: Column, width_micros: int = MODIFIED_BUCKET_MICROS) -> Column:
-    """Bucket number of a timestamp."""
-    return F.floor(F.unix_micros(ts) / F.lit(width_micros))
+# small source number, unique within each table. Running aggregates, as-of
+# lookups and late-row detection cut the arrival order into fine buckets of
+# 2**20 positions (about 8 ms, so at most about a million rows per table
+# whatever the skew or burst) grouped into mid buckets of 2**30 positions
+# (about 8.4 s, at most 1024 fine buckets each).
+ARRIVAL_FINE_BITS = 20
+ARRIVAL_MID_BITS = 30
+
+# Word occurrences are bucketed by file modification time: a fine bucket is
+# one modification instant (in practice one file version), a mid bucket about
+# 67 seconds of modification times.
+MODIFIED_MID_BITS = 26
+
+
+def arrival_levels(seq: Column) -> tuple[Column, Column]:
+    """Fine and mid bucket numbers of an arrival position: exact 64-bit floor
+    divisions by powers of two (arithmetic shifts), never decreasing with
+    ``seq``."""
+    return F.shiftright(seq, ARRIVAL_FINE_BITS), F.shiftright(seq, ARRIVAL_MID_BITS)
+
+
+def modified_levels(ts: Column) -> tuple[Column, Column]:
+    """Fine and mid bucket numbers of a modification time."""
+    micros = F.unix_micros(ts)
+    return micros, F.shiftright(micros, MODIFIED_MID_BITS)
 
 
 def utc_day(ts: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import strip_one_cr, words
 from rivulet.operators.keyed import running_total
 from rivulet.operators.sketches import approx_distinct, frequent_items
-from rivulet.plans.common import modified_bucket
+from rivulet.plans.common import modified_levels
 from rivulet.sinks.files import write_lines, write_table
 from rivulet.sources.folder import (
     all_version_lines,
@@ -71,7 +71,7 @@ def word_count_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
         occ,
         ["word"],
         ["modified_at", "path", "line_no", "pos"],
-        bucket=modified_bucket(F.col("modified_at")),
+        *modified_levels(F.col("modified_at")),
     )
     return ran.select("path", "line_no", F.col("pos").cast("int").alias("pos"), "word", "cnt")
 

@@ -23,7 +23,7 @@ from rivulet.operators.combine import (
 from rivulet.operators.event_time import event_ms, tumble_start
 from rivulet.operators.keyed import latest, running_total
 from rivulet.operators.lateness import late_rows as find_late_rows
-from rivulet.plans.common import LATENESS_BUCKET_BITS, arrival_bucket
+from rivulet.plans.common import arrival_levels
 from rivulet.sinks.files import write_lines, write_table
 from rivulet.sources.tables import read_table
 from rivulet.workspace import run_folder
@@ -52,9 +52,7 @@ def tick_totals_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_tick_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After each right tick, its key's running sum of readings by arrival."""
     ticks = _right(spark, tables_dir).select("seq", "k", "v")
-    return running_total(
-        ticks, ["k"], ["seq"], bucket=arrival_bucket(F.col("seq")), value=F.col("v"), out="running_v"
-    )
+    return running_total(ticks, ["k"], ["seq"], *arrival_levels(F.col("seq")), value=F.col("v"), out="running_v")
 
 
 def latest_tick_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,9 +162,7 @@ def _late(spark: SparkSession, tables_dir: str, size: int) -> DataFrame:
     ).drop("window_start")
     # Rows without a time move no mark and are never late, so leaving them
     # out of the arrival order changes nothing.
-    return find_late_rows(
-        rows, size, bucket=arrival_bucket(F.col("seq"), LATENESS_BUCKET_BITS), order="seq", t="t"
-    )
+    return find_late_rows(rows, size, *arrival_levels(F.col("seq")), order="seq", t="t")
 
 
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +193,7 @@ def window_join_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     late = find_late_rows(
         rows.select("side", "seq", "k", "t"),
         JOIN_WINDOW,
-        bucket=arrival_bucket(F.col("seq"), LATENESS_BUCKET_BITS),
+        *arrival_levels(F.col("seq")),
     ).select("side", "seq")
     on_time = write_table(
         rows.join(late, ["side", "seq"], "left_anti"), f"{run_folder(spark, 'window_join_on_time')}/on_time"

@@ -65,7 +65,7 @@ def test_as_of_with_hot_key_matches_brute_force(spark):
             events.append((seq, user, f"ev{seq}"))
     ev = spark.createDataFrame(events, "seq long, user_id string, event_id string")
     up = spark.createDataFrame(updates, "seq long, user_id string, age string, city string")
-    got = as_of(ev, up, "user_id", "seq", ["age", "city"], lambda c: F.floor(c / 97), "profile_seq")
+    got = as_of(ev, up, "user_id", "seq", ["age", "city"], lambda c: (F.shiftright(c, 4), F.shiftright(c, 8)), "profile_seq")
     want = []
     for seq, user, eid in events:
         cand = [u for u in updates if u[1] == user and u[0] <= seq]

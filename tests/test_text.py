@@ -49,7 +49,7 @@ def test_word_count_fixture(spark):
     occ = lines.select("seq", F.explode(words("line")).alias("word"))
     totals = {r.word: r.cnt for r in occ.groupBy("word").agg(F.count("*").alias("cnt")).collect()}
     assert totals == {"river": 2, "stone": 1}
-    rolling = running_total(occ, ["word"], ["seq"], bucket=F.col("seq"))
+    rolling = running_total(occ, ["word"], ["seq"], F.col("seq"), F.shiftright("seq", 1))
     assert sorted((r.seq, r.word, r.cnt) for r in rolling.collect()) == [
         (1, "river", 1), (2, "stone", 1), (3, "river", 2),
     ]
@@ -65,7 +65,7 @@ def test_running_total_matches_single_window(spark):
         v = rnd.choice([1, 2, 5, None])
         rows.append((seq * 10 + rnd.randint(0, 9), k, v))
     df = spark.createDataFrame(rows, "seq long, k string, v int")
-    got = running_total(df, ["k"], ["seq"], bucket=F.floor(F.col("seq") / 700), value=F.col("v"), out="run")
+    got = running_total(df, ["k"], ["seq"], F.shiftright("seq", 5), F.shiftright("seq", 9), value=F.col("v"), out="run")
     w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("run", F.coalesce(F.sum("v").over(w), F.lit(0)).cast("long"))
     assert sorted(got.collect()) == sorted(want.collect())

@@ -108,7 +108,7 @@ def test_late_rows_match_brute_force(spark):
             seen.add((r[0], r[1]))
             uniq.append(r)
     df = spark.createDataFrame(uniq, "side string, seq long, k string, t int")
-    got = late_rows(df, 10, bucket=F.floor(F.col("seq") / 37))
+    got = late_rows(df, 10, F.shiftright("seq", 3), F.shiftright("seq", 6))
     got = sorted(tuple(r) for r in got.select("side", "seq", "k", "t", "window_start", "watermark").collect())
     want = brute_late(uniq, 10)
     assert got == want
