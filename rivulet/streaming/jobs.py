@@ -224,10 +224,10 @@ def _run_and_close(query, spark, state, sides, columns, close: bool) -> None:
 def cogroup_report(
     left: DataFrame, right: DataFrame, state: str, size: int = 5, close: bool = True
 ) -> DataFrame:
-    """Co-group per key and tumbling window with zero-delay watermarks: each
-    pane is emitted once its window closes, as one text line per row. With
-    ``close`` the input is declared complete after the run and the open
-    windows are emitted too."""
+    """Co-group report per key and tumbling window with zero-delay
+    watermarks: each pane's rows are emitted as text lines once its window
+    closes. With ``close`` the input is declared complete after the run and
+    the open windows are emitted too."""
     spark = _spark(left)
     cols = {"left": ["seq", "k", "t"], "right": ["seq", "k", "t", "v"]}
     sides = {"left": left, "right": right}
@@ -241,15 +241,16 @@ def cogroup_report(
             return _timed(df, ["seq", "k", "t", "v", "_end"]).withColumn("side", F.lit(name))
 
         rows = side("left").unionByName(side("right"))
-        panes = rows.groupBy("k", F.window("ts", span).alias("w")).agg(
-            F.collect_list(F.struct("side", "seq", "t", "v", "_end")).alias("rows")
+        # Grouping by the row itself (side and seq) as well as the pane keeps
+        # one small state entry per row, spread by hash, instead of a list
+        # per pane; every row of a pane is still emitted when its window
+        # closes, and late rows are still dropped.
+        closed = rows.groupBy("k", F.window("ts", span).alias("w"), "side", "seq").agg(
+            F.first("t").alias("t"), F.first("v").alias("v"), F.max("_end").alias("_end")
         )
-        flat = panes.select(
-            "k", F.unix_seconds(F.col("w.start")).alias("window_start"), F.explode("rows").alias("r")
-        ).where(~F.col("r._end"))
-        out = flat.select(
-            F.col("r.side").alias("side"), F.col("r.seq").alias("seq"), "k", "window_start",
-            cogroup_line(F.col("r.side"), F.col("k"), F.col("r.t"), F.col("r.v")).alias("line"),
+        out = closed.where(~F.col("_end")).select(
+            "side", "seq", "k", F.unix_seconds(F.col("w.start")).alias("window_start"),
+            cogroup_line(F.col("side"), F.col("k"), F.col("t"), F.col("v")).alias("line"),
         )
         return _writer(out, state, "rows")
 
