@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.prefix import carry_in, null_safe_on
+from rivulet.operators.prefix import carry_in
 
 
 def lookup(events: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
@@ -52,7 +52,16 @@ def as_of(
     null_upd = F.lit(None).cast(upd_type)
     null_ev = F.lit(None).cast(events.select(F.struct(*ev_cols).alias("e")).schema["e"].dataType)
 
-    tagged = events.select(
+    # Events with a null key match nothing and skip the lookup entirely, so
+    # the lookup joins on plain, non-null keys.
+    keyed = events.where(F.col(key).isNotNull())
+    unkeyed = events.where(F.col(key).isNull()).select(
+        *ev_cols,
+        F.lit(None).cast(events.schema[order].dataType).alias(matched_order),
+        *[F.lit(None).cast(updates.schema[f].dataType).alias(f) for f in fields],
+    )
+
+    tagged = keyed.select(
         F.col(key).alias("_k"), F.col(order).alias("_o"), F.lit(1).alias("_tag"),
         null_upd.alias("_u"), F.struct(*ev_cols).alias("_e"),
     ).unionByName(
@@ -79,10 +88,10 @@ def as_of(
         Window.unboundedPreceding, Window.currentRow
     )
     seen = tagged.withColumn("_cur", F.max("_u").over(so_far)).where(F.col("_tag") == 1)
-    joined = seen.join(carried, null_safe_on(seen, carried, ["_k", "_fine"]), "inner")
-    match = F.when(seen["_k"].isNotNull(), F.coalesce(seen["_cur"], carried["carry_last"]))
-    return joined.select(
-        *[seen["_e"][c].alias(c) for c in ev_cols],
+    match = F.coalesce(F.col("_cur"), F.col("carry_last"))
+    found = seen.join(carried, ["_k", "_fine"], "inner").select(
+        *[F.col("_e")[c].alias(c) for c in ev_cols],
         match["o"].alias(matched_order),
         *[match[f].alias(f) for f in fields],
     )
+    return found.unionByName(unkeyed)

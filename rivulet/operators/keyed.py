@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.prefix import carry_in, null_safe_on
+from rivulet.operators.prefix import carry_in, with_key_columns
 
 
 def totals(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
@@ -54,14 +54,13 @@ def running_total(
     add nothing. The result has every input row once.
     """
     v = F.lit(1).cast("long") if value is None else F.coalesce(value.cast("long"), F.lit(0))
-    rows = df.withColumn("_fine", fine).withColumn("_mid", mid).withColumn("_v", v)
-    summary = rows.groupBy(*keys, "_fine", "_mid").agg(F.sum("_v").alias("s"))
-    carry = carry_in(summary, keys, ["s"], "sum")
+    rows, kcols = with_key_columns(df.withColumn("_fine", fine).withColumn("_mid", mid).withColumn("_v", v), keys)
+    summary = rows.groupBy(*kcols, "_fine", "_mid").agg(F.sum("_v").alias("s"))
+    carry = carry_in(summary, kcols, ["s"], "sum")
 
-    within = Window.partitionBy(*keys, "_fine").orderBy(*order_by).rowsBetween(
+    within = Window.partitionBy(*kcols, "_fine").orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     ran = rows.withColumn("_in_bucket", F.sum("_v").over(within))
-    joined = ran.join(carry, null_safe_on(ran, carry, [*keys, "_fine"]), "inner")
-    cols = [ran[c] for c in df.columns]
-    return joined.select(*cols, (ran["_in_bucket"] + carry["carry_s"]).alias(out))
+    joined = ran.join(carry, [*kcols, "_fine"], "inner")
+    return joined.select(*df.columns, (F.col("_in_bucket") + F.col("carry_s")).alias(out))

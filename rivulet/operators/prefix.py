@@ -35,19 +35,27 @@ def combine(how: str, a: Column, b: Column) -> Column:
     return F.greatest(a, b)
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+def with_key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add non-null stand-ins for possibly null grouping keys: for each key a
+    null flag and the key as text (empty when null). Windows and joins on the
+    stand-ins treat null keys as one group while joining with plain equality,
+    so a join's keys are exactly the window's partitioning keys and Spark does
+    not shuffle the large side again."""
+    cols = []
+    for i, k in enumerate(keys):
+        df = df.withColumn(f"_kz{i}", F.col(k).isNull()).withColumn(
+            f"_ks{i}", F.coalesce(F.col(k).cast("string"), F.lit(""))
+        )
+        cols += [f"_kz{i}", f"_ks{i}"]
+    return df, cols
 
 
 def carry_in(summary: DataFrame, keys: Sequence[str], values: Sequence[str], how: str) -> DataFrame:
     """``keys, _fine, carry_<value>...``: for each fine bucket of ``summary``
     (columns ``keys, _fine, _mid`` and ``values``, one row per
     ``(keys, _fine)``), the ``how`` ('sum' or 'max') of each value over the
-    key's strictly earlier fine buckets (null when there are none)."""
+    key's strictly earlier fine buckets (null when there are none). Keys must
+    not be null (see :func:`with_key_columns`)."""
     keys, values = list(keys), list(values)
     in_mid = Window.partitionBy(*keys, "_mid").orderBy("_fine").rowsBetween(Window.unboundedPreceding, -1)
     within = summary.select(
@@ -61,9 +69,9 @@ def carry_in(summary: DataFrame, keys: Sequence[str], values: Sequence[str], how
         *keys, "_mid", *[_agg(how, F.col(f"_m_{v}")).over(before_mid).alias(f"_b_{v}") for v in values]
     )
 
-    joined = within.join(mids, null_safe_on(within, mids, [*keys, "_mid"]), "inner")
+    joined = within.join(mids, [*keys, "_mid"], "inner")
     return joined.select(
-        *[within[k] for k in keys],
-        within["_fine"],
-        *[combine(how, mids[f"_b_{v}"], within[f"_in_{v}"]).alias(f"carry_{v}") for v in values],
+        *keys,
+        "_fine",
+        *[combine(how, F.col(f"_b_{v}"), F.col(f"_in_{v}")).alias(f"carry_{v}") for v in values],
     )
