@@ -64,3 +64,15 @@ def late_rows(
     return marked.where(
         F.col(t).isNotNull() & (F.col("watermark") >= start + size)
     ).withColumn("window_start", start)
+
+
+def on_time_rows(
+    rows: DataFrame, size: int, fine: Column, mid: Column, order: str = "seq", t: str = "t"
+) -> DataFrame:
+    """Rows a zero-delay watermark keeps for ``size``-second windows (rows
+    without a time are left out, as they have no window): ``*rows``."""
+    marked = with_watermark_before(rows, fine, mid, order, t)
+    start = tumble_start(t, size)
+    late = F.coalesce(F.col("watermark") >= start + size, F.lit(False))
+    return marked.where(F.col(t).isNotNull() & ~late).select(*rows.columns)
+

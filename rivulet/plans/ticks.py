@@ -23,6 +23,7 @@ from rivulet.operators.combine import (
 from rivulet.operators.event_time import event_ms, tumble_start
 from rivulet.operators.keyed import latest, running_total
 from rivulet.operators.lateness import late_rows as find_late_rows
+from rivulet.operators.lateness import on_time_rows
 from rivulet.plans.common import arrival_levels
 from rivulet.sinks.files import write_lines, write_table
 from rivulet.sources.tables import read_table
@@ -143,11 +144,13 @@ def cogroup_report_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The co-group report without the rows a zero-delay watermark drops as
     late for 5-second panes: the rows a streaming co-group report must
     contain."""
-    panes = _panes(spark, tables_dir)
-    late = _late(spark, tables_dir, COGROUP_WINDOW).select("side", "seq")
+    rows = tagged_panes(
+        _left(spark, tables_dir), _right(spark, tables_dir), COGROUP_WINDOW, cols=("seq", "k", "t", "v")
+    ).drop("window_start")
+    kept = on_time_rows(rows, COGROUP_WINDOW, *arrival_levels(F.col("seq")))
     line = cogroup_line(F.col("side"), F.col("k"), F.col("t"), F.col("v"))
-    return panes.join(late, ["side", "seq"], "left_anti").select(
-        "side", "seq", "k", "window_start", line.alias("line")
+    return kept.select(
+        "side", "seq", "k", tumble_start("t", COGROUP_WINDOW).alias("window_start"), line.alias("line")
     )
 
 
@@ -184,20 +187,14 @@ def window_join_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10-second window join without the rows a zero-delay watermark
     drops as late.
 
-    Late rows are flagged once over both inputs and the flagged rows are
-    stored, so the lateness prefix is computed once for both join sides.
+    Each row's watermark is computed once over both inputs, the rows that
+    stay are stored, and the stored table gives both join sides.
     """
     rows = tagged_panes(
         _left(spark, tables_dir), _right(spark, tables_dir), JOIN_WINDOW, cols=("seq", "k", "t", "v")
     ).drop("window_start")
-    late = find_late_rows(
-        rows.select("side", "seq", "k", "t"),
-        JOIN_WINDOW,
-        *arrival_levels(F.col("seq")),
-    ).select("side", "seq")
-    on_time = write_table(
-        rows.join(late, ["side", "seq"], "left_anti"), f"{run_folder(spark, 'window_join_on_time')}/on_time"
-    )
+    kept = on_time_rows(rows, JOIN_WINDOW, *arrival_levels(F.col("seq")))
+    on_time = write_table(kept, f"{run_folder(spark, 'window_join_on_time')}/on_time")
     left = on_time.where(F.col("side") == "left").drop("side", "v")
     right = on_time.where(F.col("side") == "right").drop("side")
     return _pairs(left, right).select("left_seq", "right_seq", "k", "window_start")
