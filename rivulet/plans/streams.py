@@ -50,6 +50,22 @@ def stream_running_tick_sum(spark: SparkSession, tables_dir: str, state: str | N
     )
 
 
+def stream_tick_totals_per_key(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Rows and summed readings per device key over right ticks read as a
+    stream."""
+    return jobs.tick_totals(
+        table_stream(spark, tables_dir, "right_ticks"), _state(spark, "stream_tick_totals_per_key", state)
+    )
+
+
+def stream_latest_tick_per_key(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Latest right tick per device key, maintained over the ticks read as a
+    stream."""
+    return jobs.latest_tick(
+        table_stream(spark, tables_dir, "right_ticks"), _state(spark, "stream_latest_tick_per_key", state)
+    )
+
+
 def stream_latest_profile(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Profile snapshot maintained from a stream of profile lines."""
     return jobs.latest_profile(

@@ -78,6 +78,26 @@ def running_tick_sum(right: DataFrame, state: str) -> DataFrame:
     return read_batches(_spark(right), f"{state}/rows", schema).drop("batch")
 
 
+def tick_totals(right: DataFrame, state: str) -> DataFrame:
+    """Rows and summed readings per key (null keys as one group),
+    continuously updated."""
+    totals = right.groupBy("k").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("total_v")
+    )
+    run(_writer(totals, state, "changes", "update"))
+    changes = read_batches(_spark(right), f"{state}/changes", "k string, n_rows bigint, total_v bigint")
+    return final_state(changes, ["k"]).select("k", "n_rows", "total_v")
+
+
+def latest_tick(right: DataFrame, state: str) -> DataFrame:
+    """The last tick by arrival per non-null key, whole, continuously
+    maintained."""
+    newest = latest_rows(right.where(F.col("k").isNotNull()), ["k"], "seq", ["t", "v"])
+    run(_writer(newest, state, "changes", "update"))
+    changes = read_batches(_spark(right), f"{state}/changes", "k string, seq bigint, t int, v int")
+    return final_state(changes, ["k"]).select("k", "seq", "t", "v")
+
+
 def latest_profile(profile_lines: DataFrame, state: str) -> DataFrame:
     """Continuously maintained snapshot: the newest valid line per user."""
     snap = latest_rows(_profiles(profile_lines), ["user_id"], "seq", ["age", "city"])
