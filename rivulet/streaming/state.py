@@ -96,8 +96,12 @@ def running_count(
 _LINES = "path string, modified_at timestamp, line_no int, line string"
 
 
-def _micros(ts: pd.Series) -> np.ndarray:
-    return ts.map(lambda t: pd.Timestamp(t).value // 1000).to_numpy(dtype="int64")
+def _with_micros(listing: DataFrame, buckets: int) -> DataFrame:
+    # Version times as epoch microseconds, computed in Spark: exact and
+    # independent of the session time zone, so stored state stays valid.
+    return listing.withColumn("_micros", F.unix_micros("modified_at")).withColumn(
+        "_bucket", key_bucket(F.col("path"), buckets)
+    )
 
 
 def first_versions(listing: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -110,15 +114,14 @@ def first_versions(listing: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFr
         fresh = pdf[~pdf["path"].isin(seen)]
         if fresh.empty:
             return
-        micros = _micros(fresh["modified_at"])
-        first = pd.Series(micros, index=fresh.index).groupby(fresh["path"]).transform("min")
-        rows = fresh[micros == first.to_numpy()].drop_duplicates(["path", "line_no"])
+        first = fresh.groupby("path")["_micros"].transform("min")
+        rows = fresh[fresh["_micros"] == first].drop_duplicates(["path", "line_no"])
         seen.update(rows["path"].unique().tolist())
         state.update((sorted(seen),))
         yield rows[["path", "modified_at", "line_no", "line"]]
 
     return (
-        listing.withColumn("_bucket", key_bucket(F.col("path"), buckets))
+        _with_micros(listing, buckets)
         .groupBy("_bucket")
         .applyInPandasWithState(fold, _LINES, "paths array<string>", "append", GroupStateTimeout.NoTimeout)
     )
@@ -134,8 +137,8 @@ def new_versions(listing: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFram
             prior = dict(zip(state.get[0], state.get[1]))
         else:
             prior = {}
-        micros = _micros(pdf["modified_at"])
-        last_read = pdf["path"].map(lambda p: prior.get(p, np.iinfo("int64").min)).to_numpy(dtype="int64")
+        micros = pdf["_micros"].to_numpy(dtype="int64")
+        last_read = pdf["path"].map(prior).fillna(np.iinfo("int64").min).to_numpy(dtype="int64")
         newer = micros > last_read
         fresh = pdf[newer].drop_duplicates(["path", "modified_at", "line_no"])
         if fresh.empty:
@@ -146,7 +149,7 @@ def new_versions(listing: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFram
         yield fresh[["path", "modified_at", "line_no", "line"]]
 
     return (
-        listing.withColumn("_bucket", key_bucket(F.col("path"), buckets))
+        _with_micros(listing, buckets)
         .groupBy("_bucket")
         .applyInPandasWithState(
             fold, _LINES, "paths array<string>, micros array<long>", "append", GroupStateTimeout.NoTimeout
