@@ -21,7 +21,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,10 +71,16 @@ def frequent_items(df: DataFrame, item: str, share: float, capacity: int | None
         .agg(F.sum("_est").alias("_est"))
     )
     # At most `capacity` rows: a proven bound, so the broadcast is safe.
-    candidates = merged.orderBy(F.desc("_est"), F.asc(item)).limit(capacity).select(item)
-    exact = items.join(F.broadcast(candidates), item, "left_semi").groupBy(item).agg(
-        F.count(F.lit(1)).alias("cnt")
+    candidates = (
+        merged.orderBy(F.desc("_est"), F.asc(item)).limit(capacity).select(item, F.lit(True).alias("_cand"))
     )
-    # The total is one number; fetching it is a scalar action, not data.
-    total = items.count()
-    return exact.where(F.col("cnt") > F.lit(total * share)).withColumn("total", F.lit(total))
+    # One more pass counts every candidate exactly and, in the same
+    # aggregate, all other rows under a null item, so the total comes along.
+    counts = (
+        items.join(F.broadcast(candidates), item, "left")
+        .groupBy(F.when(F.col("_cand"), F.col(item)).alias(item))
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    # At most capacity + 1 rows, so one window over all of them is bounded.
+    with_total = counts.withColumn("total", F.sum("cnt").over(Window.partitionBy()))
+    return with_total.where(F.col(item).isNotNull() & (F.col("cnt") > F.col("total") * F.lit(share)))
