@@ -17,3 +17,16 @@ def test_spread_only_touches_inputs_with_few_partitions(spark):
     assert spread(small).rdd.getNumPartitions() == cores
     large = spark.range(0, 1000, 1, cores * 2)
     assert spread(large) is large
+
+
+def test_command_line_runs_a_job(spark, data_dir, scratch, capsys):
+    import os
+
+    from rivulet.__main__ import jobs, main
+
+    assert {"word_count_folder", "as_of_enrich", "stream_window_join"} <= set(jobs())
+    assert main(["--list"], spark) == 0
+    assert "word_count_folder:" in capsys.readouterr().out
+    out = f"{scratch}/out"
+    assert main(["actions_per_user", os.path.join(data_dir, "sf0.001"), out], spark) == 0
+    assert spark.read.parquet(out).columns == ["user_id", "cnt"]
