@@ -21,7 +21,7 @@ from rivulet.operators.combine import cogroup_line, labelled, merge
 from rivulet.operators.keyed import latest as latest_rows
 from rivulet.operators.parse import parse_lines
 from rivulet.streaming.runner import append_to, final_state, read_batches, run
-from rivulet.streaming.state import as_of_latest, first_versions, new_versions, running_count
+from rivulet.streaming.state import DEFAULT_BUCKETS, as_of_latest, first_versions, new_versions, running_count
 
 MARKER_T = 2**31 - 1
 
@@ -54,12 +54,12 @@ def actions_per_user(action_lines: DataFrame, state: str) -> DataFrame:
     return final_state(changes, ["user_id"])
 
 
-def running_actions(action_lines: DataFrame, state: str) -> DataFrame:
+def running_actions(action_lines: DataFrame, state: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per valid action, its user's count so far; emitted once, never revised."""
     acts = _actions(action_lines).select("seq", "user_id", "event_id")
     ran = running_count(
         acts, "user_id", ["seq"], ["seq", "user_id", "event_id"],
-        "seq long, user_id string, event_id string, cnt long",
+        "seq long, user_id string, event_id string, cnt long", buckets=buckets,
     )
     run(_writer(ran, state, "rows"))
     return read_batches(
@@ -67,12 +67,13 @@ def running_actions(action_lines: DataFrame, state: str) -> DataFrame:
     ).drop("batch")
 
 
-def running_tick_sum(right: DataFrame, state: str) -> DataFrame:
+def running_tick_sum(right: DataFrame, state: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per tick, its key's running sum of readings (null keys as one group,
     null readings adding nothing); emitted once, kept in state."""
     schema = "seq long, k string, v int, running_v long"
     ran = running_count(
-        right.select("seq", "k", "v"), "k", ["seq"], ["seq", "k", "v"], schema, out="running_v", value="v"
+        right.select("seq", "k", "v"), "k", ["seq"], ["seq", "k", "v"], schema, out="running_v", value="v",
+        buckets=buckets,
     )
     run(_writer(ran, state, "rows"))
     return read_batches(_spark(right), f"{state}/rows", schema).drop("batch")
@@ -121,7 +122,9 @@ def profile_lookup(action_lines: DataFrame, snapshot: DataFrame, state: str) ->
     ).drop("batch")
 
 
-def as_of_enrich(action_lines: DataFrame, profile_lines: DataFrame, state: str) -> DataFrame:
+def as_of_enrich(
+    action_lines: DataFrame, profile_lines: DataFrame, state: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Actions enriched with the latest profile received so far, in arrival
     order, a profile first on a tie; each action emitted once."""
     acts = _actions(action_lines).select(
@@ -133,13 +136,16 @@ def as_of_enrich(action_lines: DataFrame, profile_lines: DataFrame, state: str)
     )
     schema = "seq long, user_id string, event_id string, profile_seq long, age string, city string"
     enriched = as_of_latest(
-        acts.unionByName(profs), "user_id", ["age", "city"], schema, ["seq", "user_id", "event_id"]
+        acts.unionByName(profs), "user_id", ["age", "city"], schema, ["seq", "user_id", "event_id"],
+        buckets=buckets,
     )
     run(_writer(enriched, state, "rows"))
     return read_batches(_spark(action_lines), f"{state}/rows", schema).drop("batch")
 
 
-def enrichment_misses(action_lines: DataFrame, profile_lines: DataFrame, state: str) -> DataFrame:
+def enrichment_misses(
+    action_lines: DataFrame, profile_lines: DataFrame, state: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Per user, maintained over both streams: valid actions, actions that
     arrived before any profile of the user, and the first profile's seq."""
     acts = _actions(action_lines).select(
@@ -151,7 +157,8 @@ def enrichment_misses(action_lines: DataFrame, profile_lines: DataFrame, state:
     )
     schema = "seq long, user_id string, event_id string, profile_seq long, age string, city string"
     enriched = as_of_latest(
-        acts.unionByName(profs), "user_id", ["age", "city"], schema, ["seq", "user_id", "event_id"]
+        acts.unionByName(profs), "user_id", ["age", "city"], schema, ["seq", "user_id", "event_id"],
+        buckets=buckets,
     )
     per_action = enriched.select(
         "user_id", F.lit(1).alias("_a"), F.col("profile_seq").isNull().cast("int").alias("_m"),
@@ -312,7 +319,7 @@ def _occurrences(lines: DataFrame) -> DataFrame:
     )
 
 
-def word_count_rolling(listing: DataFrame, state: str) -> DataFrame:
+def word_count_rolling(listing: DataFrame, state: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Running word counts over new files (each path at its first version),
     one row per word occurrence, emitted once.
 
@@ -323,7 +330,7 @@ def word_count_rolling(listing: DataFrame, state: str) -> DataFrame:
     """
     spark = _spark(listing)
     lines_folder = f"{state}/first_version_lines"
-    firsts = first_versions(listing)
+    firsts = first_versions(listing, buckets)
     run(
         firsts.writeStream.format("parquet")
         .option("path", lines_folder)
@@ -332,7 +339,8 @@ def word_count_rolling(listing: DataFrame, state: str) -> DataFrame:
     occ = _occurrences(spark.readStream.schema(firsts.schema).parquet(lines_folder))
     schema = "path string, line_no int, pos int, word string, cnt long"
     ran = running_count(
-        occ, "word", ["modified_at", "path", "line_no", "pos"], ["path", "line_no", "pos", "word"], schema
+        occ, "word", ["modified_at", "path", "line_no", "pos"], ["path", "line_no", "pos", "word"], schema,
+        buckets=buckets,
     )
     run(_writer(ran, state, "rows"))
     return read_batches(spark, f"{state}/rows", schema).drop("batch")
@@ -347,11 +355,13 @@ def _totals(lines: DataFrame, state: str, spark: SparkSession, poll: str | None)
     return final_state(read_batches(spark, f"{state}/changes", "word string, cnt bigint"), ["word"])
 
 
-def word_count_new_files(listing: DataFrame, state: str, poll: str | None = POLL) -> DataFrame:
+def word_count_new_files(
+    listing: DataFrame, state: str, poll: str | None = POLL, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Word totals over a folder polled every ``poll`` where each new file is
     read once, at its first version; updated totals are emitted per
     micro-batch."""
-    return _totals(first_versions(listing), state, _spark(listing), poll)
+    return _totals(first_versions(listing, buckets), state, _spark(listing), poll)
 
 
 def word_count_text_folder(lines: DataFrame, state: str, poll: str | None = POLL) -> DataFrame:
@@ -365,10 +375,12 @@ def word_count_text_folder(lines: DataFrame, state: str, poll: str | None = POLL
     return final_state(read_batches(_spark(lines), f"{state}/changes", "word string, cnt bigint"), ["word"])
 
 
-def word_count_rescan(listing: DataFrame, state: str, poll: str | None = POLL) -> DataFrame:
+def word_count_rescan(
+    listing: DataFrame, state: str, poll: str | None = POLL, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Word totals over a folder polled every ``poll`` where every changed
     file is read again in full; updated totals are emitted per micro-batch."""
-    return _totals(new_versions(listing), state, _spark(listing), poll)
+    return _totals(new_versions(listing, buckets), state, _spark(listing), poll)
 
 
 def labelled_merge(int_feed: DataFrame, long_feed: DataFrame, state: str) -> DataFrame:

@@ -189,3 +189,21 @@ def test_enrichment_misses_resume(spark, scratch):
         F.count("*").alias("n_actions"), F.count_if(missed).alias("n_missed"), F.min("first_profile_seq").alias("first_profile_seq")
     )
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_few_state_buckets_give_the_same_rows(spark, scratch):
+    a, p = f"{scratch}/a", f"{scratch}/p"
+    put(a, 1, ACTION_SCHEMA, STEP1_ACTIONS)
+    put(p, 1, ACTION_SCHEMA, STEP1_PROFILES)
+    jobs.as_of_enrich(stream(spark, a, ACTION_SCHEMA), stream(spark, p, ACTION_SCHEMA), f"{scratch}/s1", buckets=3)
+    jobs.running_actions(stream(spark, a, ACTION_SCHEMA), f"{scratch}/s2", buckets=3)
+    put(a, 2, ACTION_SCHEMA, STEP2_ACTIONS)
+    put(p, 2, ACTION_SCHEMA, STEP2_PROFILES)
+    few = jobs.as_of_enrich(stream(spark, a, ACTION_SCHEMA), stream(spark, p, ACTION_SCHEMA), f"{scratch}/s1", buckets=3)
+    want = enrich_as_of(actions(spark.read.parquet(a)), profiles(spark.read.parquet(p)))
+    assert sorted(few.collect()) == sorted(want.collect())
+    ran = jobs.running_actions(stream(spark, a, ACTION_SCHEMA), f"{scratch}/s2", buckets=3)
+    last = {}
+    for r in sorted(ran.collect()):
+        assert r.cnt == last.get(r.user_id, 0) + 1
+        last[r.user_id] = r.cnt
