@@ -158,6 +158,14 @@ def stream_labelled_merge(spark: SparkSession, tables_dir: str, state: str | Non
     )
 
 
+def stream_keyed_topic_check(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Invalid records of topic ``test1`` quarantined as the captured records
+    are replayed as a stream."""
+    return jobs.keyed_topic_check(
+        table_stream(spark, tables_dir, "topic_records"), _state(spark, "stream_keyed_topic_check", state)
+    )
+
+
 def stream_topic_word_count(
     spark: SparkSession,
     tables_dir: str,

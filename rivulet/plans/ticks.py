@@ -175,6 +175,18 @@ def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_rows_per_pane(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key and 10-second window, how many left and right rows a
+    zero-delay watermark drops, and by how far the watermark had passed the
+    window's end at the latest such row (a guide for allowed lateness)."""
+    late = _late(spark, tables_dir, JOIN_WINDOW)
+    return late.groupBy("k", "window_start").agg(
+        F.count_if(F.col("side") == "left").alias("n_left_late"),
+        F.count_if(F.col("side") == "right").alias("n_right_late"),
+        F.max(F.col("watermark") - (F.col("window_start") + JOIN_WINDOW)).alias("max_overshoot"),
+    )
+
+
 def cogroup_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks a zero-delay watermark would drop as late for 5-second panes:
     the rows a streaming co-group report may leave out."""

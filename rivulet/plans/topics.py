@@ -16,7 +16,7 @@ from rivulet.functions.text import strip_one_cr, words
 from rivulet.sinks.files import write_lines, write_table
 from rivulet.sinks.topics import to_records, write_topic
 from rivulet.sources.tables import read_table
-from rivulet.sources.topics import decoded, of_topic, partition_offsets, read_topic, unique_positions
+from rivulet.sources.topics import decoded, keyed_check, of_topic, partition_offsets, read_topic, unique_positions
 from rivulet.workspace import run_folder
 
 
@@ -61,19 +61,6 @@ def topic_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partition_offsets(_records(spark, tables_dir))
 
 
-def keyed_check(records: DataFrame) -> DataFrame:
-    """Records violating the keyed-number format (key and value equal bytes,
-    the decimal text of 0 to 99): ``partition, offset, reason``."""
-    key_text = F.col("key").cast("string")
-    reason = (
-        F.when(F.col("key").isNull(), F.lit("null_key"))
-        .when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("key") != F.col("value"), F.lit("mismatch"))
-        .when(~F.coalesce(key_text.rlike("\\A(?:0|[1-9][0-9]?)\\z"), F.lit(False)), F.lit("bad_number"))
-    )
-    return records.select("partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
-
-
 def keyed_topic_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid records of topic ``test1``, stored as a quarantine table."""
     bad = keyed_check(of_topic(_records(spark, tables_dir), "test1"))

@@ -20,6 +20,7 @@ from rivulet.functions.text import strip_one_cr, words
 from rivulet.operators.combine import cogroup_line, labelled, merge
 from rivulet.operators.keyed import latest as latest_rows
 from rivulet.operators.parse import parse_lines
+from rivulet.sources.topics import keyed_check
 from rivulet.streaming.runner import append_to, final_state, read_batches, run
 from rivulet.streaming.state import DEFAULT_BUCKETS, as_of_latest, first_versions, new_versions, running_count
 
@@ -398,6 +399,22 @@ def labelled_merge(int_feed: DataFrame, long_feed: DataFrame, state: str) -> Dat
     return read_batches(_spark(int_feed), f"{state}/rows", "source string, seq long, line string").drop("batch")
 
 
+def keyed_topic_check(records: DataFrame, state: str, topic: str = "test1", dedupe_delay: str = "1 day") -> DataFrame:
+    """Records of the keyed-number topic that break its format, quarantined
+    per micro-batch as they arrive: ``partition, offset, reason``. Copies of
+    a record position count once (state dropped ``dedupe_delay`` after the
+    record's produce time)."""
+    recs = (
+        records.where(F.col("topic") == topic)
+        .withWatermark("timestamp", dedupe_delay)
+        .dropDuplicates(["topic", "partition", "offset", "timestamp"])
+    )
+    run(_writer(keyed_check(recs), state, "quarantine"))
+    return read_batches(
+        _spark(records), f"{state}/quarantine", "partition int, offset bigint, reason string"
+    ).drop("batch")
+
+
 def topic_word_count(records: DataFrame, state: str, topic: str = "lines", dedupe_delay: str = "1 day") -> DataFrame:
     """Running word totals over a topic's text values. Copies of a record
     position (a capture replayed as a stream) count once; the de-duplication

@@ -6,7 +6,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from rivulet.functions.codec import decode_utf8, is_valid_utf8
-from rivulet.plans.topics import keyed_check, topic_word_count
+from rivulet.plans.topics import topic_word_count
+from rivulet.sources.topics import keyed_check
 from rivulet.sources.topics import partition_offsets, unique_positions
 
 
