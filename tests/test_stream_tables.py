@@ -1,4 +1,5 @@
-"""Streaming jobs over the sf0.01 tables lie within their batch bounds."""
+"""Streaming jobs over the sf0.01 tables and the tables with odd rows lie
+within their batch bounds."""
 
 import os
 
@@ -7,9 +8,12 @@ import pytest
 from rivulet.plans import folder, streams, ticks, topics
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no tables at {path}")
+    return path
 
 
 def rows(df):
