@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from rivulet.functions.codec import decode_utf8, is_valid_utf8
 from rivulet.plans.topics import topic_word_count
@@ -82,3 +83,37 @@ def test_topic_word_count_matches_python(spark, data_dir):
             words = line.rstrip(" ").split(" ")
         counts.update(words)
     assert got == dict(counts)
+
+
+def python_positions(tables_dir):
+    seen = {}
+    for r in pq.read_table(os.path.join(tables_dir, "topic_records.parquet")).to_pylist():
+        seen.setdefault((r["topic"], r["partition"], r["offset"]), r)
+    return seen
+
+
+def decode(b):
+    return None if b is None else b.decode("utf-8", "replace")
+
+
+def valid(b):
+    if b is None:
+        return None
+    try:
+        b.decode("utf-8")
+        return True
+    except UnicodeDecodeError:
+        return False
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_decoded_values_and_printout_match_python(spark, data_dir, which):
+    from rivulet.plans.topics import decode_topic_values, topic_printout
+
+    tables_dir = os.path.join(data_dir, which)
+    recs = python_positions(tables_dir)
+    got = {(r.topic, r.partition, r.offset): (r.key_text, r.value_text, r.valid_utf8)
+           for r in decode_topic_values(spark, tables_dir).collect()}
+    assert got == {p: (decode(r["key"]), decode(r["value"]), valid(r["value"])) for p, r in recs.items()}
+    printed = {(r.partition, r.offset): r.value_text for r in topic_printout(spark, tables_dir).collect()}
+    assert printed == {(p[1], p[2]): decode(r["value"]) for p, r in recs.items() if p[0] == "test"}
