@@ -72,3 +72,16 @@ def test_as_of_with_hot_key_matches_brute_force(spark):
         best = max(cand) if cand else (None, None, None, None)
         want.append((seq, user, eid, best[0], best[2], best[3]))
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+
+
+def test_short_lines_are_quarantined_with_their_field_counts(spark):
+    from rivulet.operators.parse import short_lines
+
+    # Lines made up for the test.
+    raw = spark.createDataFrame(
+        [(1, "1"), (2, "1,"), (3, "1,18,"), (4, "1,,x"), (5, ""), (6, ",,,"), (7, "1,e1")], "seq long, line string"
+    )
+    acts = sorted((r.seq, r.n_fields) for r in short_lines(raw, 2, "action").collect())
+    profs = sorted((r.seq, r.n_fields) for r in short_lines(raw, 3, "profile").collect())
+    assert acts == [(1, 1), (2, 1), (5, 1), (6, 0)]
+    assert profs == [(1, 1), (2, 1), (3, 2), (5, 1), (6, 0), (7, 2)]
