@@ -180,4 +180,6 @@ def stream_topic_word_count(
         records = read_topic(spark, bootstrap_servers, "lines", group_id)
     else:
         records = table_stream(spark, tables_dir, "topic_records")
-    return jobs.topic_word_count(records, _state(spark, "stream_topic_word_count", state))
+    return jobs.topic_word_count(
+        records, _state(spark, "stream_topic_word_count", state), captured=not bootstrap_servers
+    )

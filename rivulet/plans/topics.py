@@ -42,7 +42,7 @@ def topic_printout(
     result = write_table(
         recs.select("partition", "offset", decode_utf8("value").alias("value_text")), f"{out}/records"
     )
-    write_lines(result.where(F.col("value_text").isNotNull()), "value_text", f"{out}/lines")
+    write_lines(result, F.coalesce("value_text", F.lit("null")), f"{out}/lines")
     return result
 
 

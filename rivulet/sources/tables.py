@@ -14,13 +14,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table. Column pruning and filter push-down reach the
     scan because everything downstream is expressed with Columns."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over the session's cores before CPU-heavy
-    per-row work that precedes the first shuffle (such as tokenizing long
-    texts). Only an input with fewer partitions than the default parallelism
-    is repartitioned; a large input already has many more partitions and is
-    returned unchanged, so it is never shuffled for this."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

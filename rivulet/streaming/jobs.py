@@ -24,8 +24,6 @@ from rivulet.sources.topics import keyed_check
 from rivulet.streaming.runner import append_to, final_state, read_batches, run
 from rivulet.streaming.state import DEFAULT_BUCKETS, as_of_latest, first_versions, new_versions, running_count
 
-MARKER_T = 2**31 - 1
-
 
 def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
@@ -210,107 +208,78 @@ def window_join(left: DataFrame, right: DataFrame, state: str, size: int = 10) -
     ).drop("batch")
 
 
-def _with_end_marker(df: DataFrame, state: str, side: str, columns: list[str]) -> DataFrame:
-    """``df`` plus the rows of an end-of-input folder for ``side``: a marker
-    row there, far in the future, advances the watermark past every real
-    window so that open windows close when the input is known complete."""
-    spark = _spark(df)
-    folder = f"{state}/end_of_input/{side}"
-    schema = df.select(*columns).schema
-    marker_df = spark.readStream.schema(schema).parquet(folder)
-    return df.select(*columns, F.lit(False).alias("_end")).unionByName(
-        marker_df.withColumn("_end", F.lit(True))
-    )
-
-
-def _prepare_end_folders(spark: SparkSession, state: str, sides: dict[str, DataFrame], columns: dict) -> None:
-    for side, df in sides.items():
-        folder = f"{state}/end_of_input/{side}"
-        spark.createDataFrame([], df.select(*columns[side]).schema).write.mode("ignore").parquet(folder)
-
-
-def _close_input(spark: SparkSession, state: str, sides: dict[str, DataFrame], columns: dict) -> None:
-    for side, df in sides.items():
-        schema = df.select(*columns[side]).schema
-        row = {c: None for c in schema.fieldNames()}
-        row["t"] = MARKER_T
-        if "seq" in row:
-            row["seq"] = -1
-        spark.createDataFrame([tuple(row[c] for c in schema.fieldNames())], schema).write.mode(
-            "append"
-        ).parquet(f"{state}/end_of_input/{side}")
-
-
-def _run_and_close(query, spark, state, sides, columns, close: bool) -> None:
-    _prepare_end_folders(spark, state, sides, columns)
-    run(query())
-    if close:
-        _close_input(spark, state, sides, columns)
-        run(query())
+def _open_windows(spark: SparkSession, state: str, name: str) -> DataFrame | None:
+    """Grouping keys (``key``) and aggregates (``value``) of the windows that
+    query ``name`` still holds open, read from its checkpoint. The stream's own
+    state stays as it is, so a later run goes on filling these windows. ``None``
+    before the first micro-batch."""
+    checkpoint = f"{state}/checkpoint/{name}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/state/0/0")
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None
+    return spark.read.format("statestore").load(checkpoint)
 
 
 def cogroup_report(
-    left: DataFrame, right: DataFrame, state: str, size: int = 5, close: bool = True
+    left: DataFrame, right: DataFrame, state: str, size: int = 5, include_open: bool = True
 ) -> DataFrame:
     """Co-group report per key and tumbling window with zero-delay
     watermarks: each pane's rows are emitted as text lines once its window
-    closes. With ``close`` the input is declared complete after the run and
-    the open windows are emitted too."""
+    closes. With ``include_open`` the result also shows the rows of windows that
+    are still open; they are emitted by the run that closes their window."""
     spark = _spark(left)
-    cols = {"left": ["seq", "k", "t"], "right": ["seq", "k", "t", "v"]}
-    sides = {"left": left, "right": right}
-    span = f"{size} seconds"
-
-    def query():
-        def side(name: str) -> DataFrame:
-            df = _with_end_marker(sides[name], state, name, cols[name])
-            if name == "left":
-                df = df.withColumn("v", F.lit(None).cast("int"))
-            return _timed(df, ["seq", "k", "t", "v", "_end"]).withColumn("side", F.lit(name))
-
-        rows = side("left").unionByName(side("right"))
-        # Grouping by the row itself (side and seq) as well as the pane keeps
-        # one small state entry per row, spread by hash, instead of a list
-        # per pane; every row of a pane is still emitted when its window
-        # closes, and late rows are still dropped.
-        closed = rows.groupBy("k", F.window("ts", span).alias("w"), "side", "seq").agg(
-            F.first("t").alias("t"), F.first("v").alias("v"), F.max("_end").alias("_end")
-        )
-        out = closed.where(~F.col("_end")).select(
-            "side", "seq", "k", F.unix_seconds(F.col("w.start")).alias("window_start"),
-            cogroup_line(F.col("side"), F.col("k"), F.col("t"), F.col("v")).alias("line"),
-        )
-        return _writer(out, state, "rows")
-
-    _run_and_close(query, spark, state, sides, cols, close)
-    return read_batches(
-        spark, f"{state}/rows", "side string, seq long, k string, window_start long, line string"
-    ).drop("batch")
 
+    def side(name: str, ticks: DataFrame) -> DataFrame:
+        if name == "left":
+            ticks = ticks.withColumn("v", F.lit(None).cast("int"))
+        return _timed(ticks, ["seq", "k", "t", "v"]).withColumn("side", F.lit(name))
 
-def tick_window_totals(right: DataFrame, state: str, size: int = 5, close: bool = True) -> DataFrame:
+    def lines(window: str) -> list:
+        return [
+            "side", "seq", "k", F.unix_seconds(F.col(f"{window}.start")).alias("window_start"),
+            cogroup_line(F.col("side"), F.col("k"), F.col("t"), F.col("v")).alias("line"),
+        ]
+
+    # Grouping by the row itself as well as the pane keeps one small state
+    # entry per row, spread by hash, instead of a list per pane; every row of a
+    # pane is still emitted when its window closes, and late rows are dropped.
+    rows = side("left", left).unionByName(side("right", right))
+    closed = rows.groupBy("k", F.window("ts", f"{size} seconds").alias("w"), "side", "seq", "t", "v").count()
+    run(_writer(closed.select(*lines("w")), state, "rows"))
+    schema = "side string, seq long, k string, window_start long, line string"
+    emitted = read_batches(spark, f"{state}/rows", schema).drop("batch")
+    still_open = _open_windows(spark, state, "rows") if include_open else None
+    if still_open is None:
+        return emitted
+    names = ["k", "w", "side", "seq", "t", "v"]
+    keys = still_open.select(*(F.col("key")[n].alias(a) for n, a in zip(still_open.schema["key"].dataType.names, names)))
+    return emitted.unionByName(keys.select(*lines("w")))
+
+
+def tick_window_totals(right: DataFrame, state: str, size: int = 5, include_open: bool = True) -> DataFrame:
     """Readings per key and tumbling window with a zero-delay watermark, each
-    window emitted once when it closes."""
+    window emitted once when it closes. With ``include_open`` the result also
+    shows the totals so far of windows that are still open."""
     spark = _spark(right)
-    cols = {"right": ["seq", "k", "t", "v"]}
-    span = f"{size} seconds"
-
-    def query():
-        rows = _timed(_with_end_marker(right, state, "right", cols["right"]), ["k", "v", "_end"])
-        agg = rows.groupBy("k", F.window("ts", span).alias("w")).agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("total_v"),
-            F.max("_end").alias("_end"),
-        )
-        out = agg.where(~F.col("_end")).select(
-            "k", F.unix_seconds(F.col("w.start")).alias("window_start"), "n_rows", "total_v"
+    rows = _timed(right, ["k", "t", "v"])
+    totals = rows.groupBy("k", F.window("ts", f"{size} seconds").alias("w")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(F.coalesce("v", F.lit(0))).alias("total_v")
+    )
+    out = totals.select("k", F.unix_seconds("w.start").alias("window_start"), "n_rows", "total_v")
+    run(_writer(out, state, "rows"))
+    emitted = read_batches(spark, f"{state}/rows", "k string, window_start long, n_rows long, total_v long").drop("batch")
+    still_open = _open_windows(spark, state, "rows") if include_open else None
+    if still_open is None:
+        return emitted
+    (key, window), (count, total) = (still_open.schema[c].dataType.names for c in ("key", "value"))
+    return emitted.unionByName(
+        still_open.select(
+            F.col("key")[key].alias("k"),
+            F.unix_seconds(F.col("key")[window]["start"]).alias("window_start"),
+            F.col("value")[count].alias("n_rows"),
+            F.col("value")[total].alias("total_v"),
         )
-        return _writer(out, state, "rows")
-
-    _run_and_close(query, spark, state, {"right": right}, cols, close)
-    return read_batches(
-        spark, f"{state}/rows", "k string, window_start long, n_rows long, total_v long"
-    ).drop("batch")
+    )
 
 
 def _occurrences(lines: DataFrame) -> DataFrame:
@@ -376,12 +345,10 @@ def word_count_text_folder(lines: DataFrame, state: str, poll: str | None = POLL
     return final_state(read_batches(_spark(lines), f"{state}/changes", "word string, cnt bigint"), ["word"])
 
 
-def word_count_rescan(
-    listing: DataFrame, state: str, poll: str | None = POLL, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def word_count_rescan(listing: DataFrame, state: str, poll: str | None = POLL) -> DataFrame:
     """Word totals over a folder polled every ``poll`` where every changed
     file is read again in full; updated totals are emitted per micro-batch."""
-    return _totals(new_versions(listing, buckets), state, _spark(listing), poll)
+    return _totals(new_versions(listing), state, _spark(listing), poll)
 
 
 def labelled_merge(int_feed: DataFrame, long_feed: DataFrame, state: str) -> DataFrame:
@@ -399,34 +366,31 @@ def labelled_merge(int_feed: DataFrame, long_feed: DataFrame, state: str) -> Dat
     return read_batches(_spark(int_feed), f"{state}/rows", "source string, seq long, line string").drop("batch")
 
 
-def keyed_topic_check(records: DataFrame, state: str, topic: str = "test1", dedupe_delay: str = "1 day") -> DataFrame:
+def _once(records: DataFrame, topic: str, captured: bool) -> DataFrame:
+    """Records of one topic, each position once. A capture may list a
+    position again at any time, so all positions seen stay in state; a broker
+    delivers each position once and needs none."""
+    records = records.where(F.col("topic") == topic)
+    return records.dropDuplicates(["topic", "partition", "offset"]) if captured else records
+
+
+def keyed_topic_check(records: DataFrame, state: str, topic: str = "test1", captured: bool = True) -> DataFrame:
     """Records of the keyed-number topic that break its format, quarantined
-    per micro-batch as they arrive: ``partition, offset, reason``. Copies of
-    a record position count once (state dropped ``dedupe_delay`` after the
-    record's produce time)."""
-    recs = (
-        records.where(F.col("topic") == topic)
-        .withWatermark("timestamp", dedupe_delay)
-        .dropDuplicates(["topic", "partition", "offset", "timestamp"])
-    )
-    run(_writer(keyed_check(recs), state, "quarantine"))
+    per micro-batch as they arrive: ``partition, offset, reason``. With
+    ``captured`` (a capture replayed as a stream) copies of a record count once."""
+    run(_writer(keyed_check(_once(records, topic, captured)), state, "quarantine"))
     return read_batches(
         _spark(records), f"{state}/quarantine", "partition int, offset bigint, reason string"
     ).drop("batch")
 
 
-def topic_word_count(records: DataFrame, state: str, topic: str = "lines", dedupe_delay: str = "1 day") -> DataFrame:
-    """Running word totals over a topic's text values. Copies of a record
-    position (a capture replayed as a stream) count once; the de-duplication
-    state is dropped ``dedupe_delay`` after the record's produce time."""
-    recs = (
-        records.where(F.col("topic") == topic)
-        .withWatermark("timestamp", dedupe_delay)
-        .dropDuplicates(["topic", "partition", "offset", "timestamp"])
-    )
+def topic_word_count(records: DataFrame, state: str, topic: str = "lines", captured: bool = True) -> DataFrame:
+    """Running word totals over a topic's text values. With ``captured`` (a
+    capture replayed as a stream) copies of a record count once."""
     text = strip_one_cr(F.make_valid_utf8(F.col("value").cast("string")))
     counts = (
-        recs.where(F.col("value").isNotNull())
+        _once(records, topic, captured)
+        .where(F.col("value").isNotNull())
         .select(F.explode(words(text)).alias("word"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("cnt"))

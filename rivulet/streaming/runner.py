@@ -70,7 +70,9 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     added), or an empty frame when none was written."""
     try:
         return spark.read.parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         # Nothing written yet (no micro-batch produced rows).
         return spark.createDataFrame([], f"{schema}, batch int")
 

@@ -105,56 +105,40 @@ def _with_micros(listing: DataFrame, buckets: int) -> DataFrame:
 
 
 def first_versions(listing: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Lines of a file listing stream, keeping only each path's first version
-    (a path seen before is ignored, like a file stream that takes each new
-    file once), each line once. State: the paths already read."""
+    """Lines of a file listing stream, keeping only the version of each path
+    that came first (like a file stream that takes each new file once), each
+    line once, whenever it arrives. State: per path, the version taken and one
+    bit per line number read."""
+
     def fold(b: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _batch(pdfs)
-        seen = set(state.get[0]) if state.exists else set()
-        fresh = pdf[~pdf["path"].isin(seen)]
-        if fresh.empty:
-            return
-        first = fresh.groupby("path")["_micros"].transform("min")
-        rows = fresh[fresh["_micros"] == first].drop_duplicates(["path", "line_no"])
-        seen.update(rows["path"].unique().tolist())
-        state.update((sorted(seen),))
-        yield rows[["path", "modified_at", "line_no", "line"]]
-
+        taken = {p: (m, r) for p, m, r in zip(*state.get)} if state.exists else {}
+        out = []
+        for path, rows in pdf.groupby("path", sort=False):
+            version, read = taken.get(path, (int(rows["_micros"].min()), b""))
+            rows = rows[rows["_micros"] == version].drop_duplicates("line_no")
+            lines = rows["line_no"].to_numpy()
+            bits = np.unpackbits(np.frombuffer(read, "uint8"))
+            bits = np.pad(bits, (0, max(0, int(lines.max(initial=0)) + 1 - len(bits))))
+            out.append(rows[bits[lines] == 0])
+            bits[lines] = 1
+            taken[path] = (version, np.packbits(bits).tobytes())
+        state.update((list(taken), [v for v, _ in taken.values()], [r for _, r in taken.values()]))
+        yield pd.concat(out)[["path", "modified_at", "line_no", "line"]]
+
+    schema = "paths array<string>, versions array<long>, lines_read array<binary>"
     return (
         _with_micros(listing, buckets)
         .groupBy("_bucket")
-        .applyInPandasWithState(fold, _LINES, "paths array<string>", "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(fold, _LINES, schema, "append", GroupStateTimeout.NoTimeout)
     )
 
 
-def new_versions(listing: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Lines of a file listing stream where every version newer than the last
-    one read of its path is read in full (a changed file is re-read), each
-    line of a version once. State: per path, the newest version time read."""
-    def fold(b: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _batch(pdfs)
-        if state.exists:
-            prior = dict(zip(state.get[0], state.get[1]))
-        else:
-            prior = {}
-        micros = pdf["_micros"].to_numpy(dtype="int64")
-        last_read = pdf["path"].map(prior).fillna(np.iinfo("int64").min).to_numpy(dtype="int64")
-        newer = micros > last_read
-        fresh = pdf[newer].drop_duplicates(["path", "modified_at", "line_no"])
-        if fresh.empty:
-            return
-        newest = pd.Series(micros[newer], index=pdf.index[newer]).groupby(pdf["path"][newer]).max()
-        prior.update({p: int(m) for p, m in newest.items()})
-        state.update((list(prior.keys()), list(prior.values())))
-        yield fresh[["path", "modified_at", "line_no", "line"]]
-
-    return (
-        _with_micros(listing, buckets)
-        .groupBy("_bucket")
-        .applyInPandasWithState(
-            fold, _LINES, "paths array<string>, micros array<long>", "append", GroupStateTimeout.NoTimeout
-        )
-    )
+def new_versions(listing: DataFrame) -> DataFrame:
+    """Lines of a file listing stream where every version of a path, newer or
+    older than those before, is read in full (a changed file is re-read), each
+    line of a version once."""
+    return listing.dropDuplicates(["path", "modified_at", "line_no"]).select("path", "modified_at", "line_no", "line")
 
 
 def as_of_latest(
@@ -168,19 +152,21 @@ def as_of_latest(
     """As-of lookup over a tagged stream of updates (``_tag`` 0) and events
     (``_tag`` 1) ordered by ``seq`` (an update first on a tie). Every event is
     emitted once with ``profile_seq`` and ``fields`` of the latest update of
-    its key so far, or nulls; null keys match nothing. State: per key, its
-    latest update."""
+    its key with a ``seq`` up to its own, or nulls; null keys match nothing.
+    State: per key, the update with the largest ``seq``."""
     fields = list(fields)
     ev = list(event_cols)
     state_schema = "keys array<string>, seqs array<long>, " + ", ".join(f"{f} array<string>" for f in fields)
 
     def fold(b: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _batch(pdfs).sort_values(["seq", "_tag"], kind="mergesort").reset_index(drop=True)
-        prior: dict = {}
+        pdf, prior = _batch(pdfs), {}
         if state.exists:
-            got = state.get
-            for i, k in enumerate(got[0]):
-                prior[k] = (got[1][i], *[got[2 + j][i] for j in range(len(fields))])
+            prior = {k: values for k, *values in zip(*state.get)}
+            # Stored updates take their place among the new rows by their seq.
+            known = [k for k in pdf[key].dropna().unique() if k in prior]
+            stored = pd.DataFrame([[k, *prior[k]] for k in known], columns=[key, "seq", *fields]).assign(_tag=0)
+            pdf = pd.concat([stored, pdf], ignore_index=True) if known else pdf
+        pdf = pdf.sort_values(["seq", "_tag"], kind="mergesort").reset_index(drop=True)
         codes, uniques = pd.factorize(pdf[key], use_na_sentinel=True)
         n = len(pdf)
         is_upd = (pdf["_tag"].to_numpy() == 0) & (codes >= 0)
@@ -189,20 +175,14 @@ def as_of_latest(
         is_ev = pdf["_tag"].to_numpy() == 1
         found = is_ev & (codes >= 0) & (last_upd >= 0)
         take = np.maximum(last_upd, 0)
-        # Stored update per key code; slot 0 (null key or no stored update) is empty.
-        stored = [None] + [prior.get(u) for u in uniques]
-        has_stored = np.array([s is not None for s in stored])[codes + 1]
 
         seqs = pdf["seq"].to_numpy(dtype="int64")
-        stored_seq = np.array([s[0] if s is not None else 0 for s in stored], dtype="int64")[codes + 1]
-        pseq = pd.array(np.where(found, seqs[take], stored_seq), dtype="Int64")
-        pseq[~(found | has_stored)] = pd.NA
+        pseq = pd.array(seqs[take], dtype="Int64")
+        pseq[~found] = pd.NA
         out = pd.DataFrame({c: pdf[c].to_numpy()[is_ev] for c in ev})
         out["profile_seq"] = pseq[is_ev]
-        for j, f in enumerate(fields):
-            vals = pdf[f].to_numpy(dtype=object)
-            st = np.array([s[1 + j] if s is not None else None for s in stored], dtype=object)[codes + 1]
-            out[f] = np.where(found, vals[take], st)[is_ev]
+        for f in fields:
+            out[f] = np.where(found, pdf[f].to_numpy(dtype=object)[take], None)[is_ev]
 
         if is_upd.any():
             upd_rows = pd.Series(np.flatnonzero(is_upd))

@@ -30,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError(
             f"{_CONF_KEY} is not set; jobs need a folder shared by all executors "
             "(for example an object-store or HDFS path)"

@@ -40,6 +40,8 @@ def test_stream_tick_window_totals_within_bounds(spark, tables):
     full = {(r.k, r.window_start): (r.n_rows, r.total_v) for r in ticks.tick_window_totals(spark, tables).collect()}
     assert set(got) <= set(full)
     assert all(got[k][0] <= full[k][0] for k in got)
+    late = ticks.cogroup_late_rows(spark, tables).where("side = 'right'").count()
+    assert sum(n for n, _ in got.values()) >= sum(n for n, _ in full.values()) - late
 
 
 def test_stream_word_counts_equal_batch(spark, tables):

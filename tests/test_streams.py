@@ -139,9 +139,9 @@ def test_tick_window_totals_bounds(spark, scratch):
     right = f"{scratch}/r"
     state = f"{scratch}/state"
     put(right, 0, TICK_R, [(1, "a", 1, 2), (2, "a", 3, None), (3, "a", 12, 1)])
-    jobs.tick_window_totals(stream(spark, right, TICK_R), state, close=False)
+    jobs.tick_window_totals(stream(spark, right, TICK_R), state)
     put(right, 1, TICK_R, [(4, "a", 4, 5), (5, "b", 13, 1)])  # a (t=4) is late: 12 >= 5
-    got = jobs.tick_window_totals(stream(spark, right, TICK_R), state, close=True)
+    got = jobs.tick_window_totals(stream(spark, right, TICK_R), state)
     assert sorted(tuple(r) for r in got.collect()) == [("a", 0, 2, 2), ("a", 10, 1, 1), ("b", 10, 1, 1)]
 
 
@@ -207,3 +207,57 @@ def test_few_state_buckets_give_the_same_rows(spark, scratch):
     for r in sorted(ran.collect()):
         assert r.cnt == last.get(r.user_id, 0) + 1
         last[r.user_id] = r.cnt
+
+
+def test_cogroup_report_goes_on_after_a_resume(spark, scratch):
+    left, right, state = f"{scratch}/l", f"{scratch}/r", f"{scratch}/state"
+    last = 2**31 - 2
+    put(left, 0, TICK_L, [(1, "a", 1), (2, "a", 7)])
+    put(right, 0, TICK_R, [(3, "a", 8, 1)])
+    first = jobs.cogroup_report(stream(spark, left, TICK_L), stream(spark, right, TICK_R), state)
+    assert sorted(r.seq for r in first.collect()) == [1, 2, 3]
+    put(left, 1, TICK_L, [(4, "a", 9), (5, "b", 12)])
+    put(right, 1, TICK_R, [(6, "a", 11, 1), (7, "a", last, 2)])
+    got = jobs.cogroup_report(stream(spark, left, TICK_L), stream(spark, right, TICK_R), state)
+    assert sorted((r.seq, r.line) for r in got.collect()) == [
+        (1, "a1"), (2, "a7"), (3, "a81"), (4, "a9"), (5, "b12"), (6, "a111"), (7, f"a{last}2"),
+    ]
+
+
+def test_topic_words_count_old_records_after_a_resume(spark, scratch):
+    schema = pa.schema([
+        ("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
+        ("timestamp", pa.timestamp("us", tz="UTC")), ("key", pa.binary()), ("value", pa.binary()),
+    ])
+    src, state = f"{scratch}/records", f"{scratch}/state"
+    put(src, 0, schema, [("lines", 0, 0, at(10 * 86400), None, b"x y")])
+    jobs.topic_word_count(stream(spark, src, schema), state)
+    old, again = ("lines", 1, 0, at(0), None, b"x"), ("lines", 0, 0, at(10 * 86400), None, b"x y")
+    put(src, 1, schema, [old, again])
+    got = jobs.topic_word_count(stream(spark, src, schema), state)
+    assert {r.word: r.cnt for r in got.collect()} == {"x": 2, "y": 1}
+
+
+def test_file_version_split_over_two_runs_is_read_whole(spark, scratch):
+    src = f"{scratch}/listing"
+    steps = [
+        [("a", at(50), 1, "x"), ("b", at(5), 1, "z")],
+        [("a", at(50), 1, "x"), ("a", at(50), 2, "y"), ("b", at(1), 1, "old")],  # the rest, and an older time
+    ]
+    for i, rows in enumerate(steps):
+        put(src, i, LISTING, rows)
+        new = jobs.word_count_new_files(stream(spark, src, LISTING), f"{scratch}/new_files")
+        again = jobs.word_count_rescan(stream(spark, src, LISTING), f"{scratch}/rescan")
+    assert {r.word: r.cnt for r in new.collect()} == {"x": 1, "y": 1, "z": 1}
+    assert {r.word: r.cnt for r in again.collect()} == {"x": 1, "y": 1, "z": 1, "old": 1}
+
+
+def test_late_older_profile_does_not_replace_a_newer_one(spark, scratch):
+    a, p, state = f"{scratch}/a", f"{scratch}/p", f"{scratch}/state"
+    put(a, 1, ACTION_SCHEMA, [(75, at(75), "u,e1")])
+    put(p, 1, ACTION_SCHEMA, [(70, at(70), "u,70,new")])
+    jobs.as_of_enrich(stream(spark, a, ACTION_SCHEMA), stream(spark, p, ACTION_SCHEMA), state)
+    put(a, 2, ACTION_SCHEMA, [(80, at(80), "u,e2")])
+    put(p, 2, ACTION_SCHEMA, [(60, at(60), "u,60,old")])
+    got = jobs.as_of_enrich(stream(spark, a, ACTION_SCHEMA), stream(spark, p, ACTION_SCHEMA), state)
+    assert {(r.event_id, r.profile_seq, r.city) for r in got.collect()} == {("e1", 70, "new"), ("e2", 70, "new")}

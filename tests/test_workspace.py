@@ -1,6 +1,5 @@
-"""Where jobs write, and when a small input is spread over the cores."""
+"""Where jobs write, and the command line."""
 
-from rivulet.sources.tables import spread
 from rivulet.workspace import run_folder, shared_root
 
 
@@ -11,14 +10,6 @@ def test_run_folders_live_under_the_shared_checkpoint_folder(spark):
     assert a != b and a.startswith(f"{root}/rivulet/job/")
 
 
-def test_spread_only_touches_inputs_with_few_partitions(spark):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == cores
-    large = spark.range(0, 1000, 1, cores * 2)
-    assert spread(large) is large
-
-
 def test_command_line_runs_a_job(spark, data_dir, scratch, capsys):
     import os
 
