@@ -62,21 +62,24 @@ def fractional_cover(
     """Configurations and how often to use each, so that lengths are covered
     about as often as demanded and never more often, by multiplicative weights.
 
-    A length starts with its own size as weight, which values all full
-    sequences alike; the weight falls with the share already covered.
+    Weights start slightly in favour of long pieces, since short ones fit
+    anywhere, and fall with the share already covered. A length that has reached
+    its share for the round weighs nothing.
     """
     covered, used = np.zeros(len(lengths)), Counter()
     for turn in range(1, rounds + 1):
-        weight = lengths * np.exp(-rate * (covered / demand - turn / rounds))
-        take = best_fills(lengths, weight, capacity)
         goal = demand * turn / rounds
+        lacking = covered < goal * (1 - 1e-9)
+        weight = np.where(lacking, lengths**1.5 * np.exp(-rate * (covered / demand - turn / rounds)), 0)
+        take = best_fills(lengths, weight, capacity)
         for first in np.argsort(-lengths):
-            if covered[first] >= goal[first]:
+            missing = goal[first] - covered[first]
+            if missing <= 1e-9 * goal[first]:
                 continue
             items = _fill(take, lengths, int(first), capacity)
             at, counts = np.asarray(items).T
-            lacking = (goal[first] - covered[first]) / dict(items)[int(first)]
-            if (step := min(lacking, ((demand - covered)[at] / counts).min())) > 0:
+            step = min(missing / dict(items)[int(first)], ((demand - covered)[at] / counts).min())
+            if step > 1e-9:
                 covered[at] += step * counts
                 used[items] += step
     return used
@@ -143,7 +146,7 @@ def token_pieces(
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenIds(definition.value)
+        encoder = TokenIds.shared(definition.value)
         for batch in batches:
             source, rows = [], []
             for first in range(0, len(batch), 500):
@@ -195,7 +198,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("length", "share").orderBy("doc_id", "piece"))
     ranked = (
         shared.withColumn("rank", rank)
-        .join(F.broadcast(offsets), ["length", "share"])  # at most capacity * SHARES rows
+        .join(offsets, ["length", "share"])
         .withColumn("rank", F.col("rank") - 1 + F.col("ranks_before"))
     )
     inside = (F.col("length") == F.col("slot_length")) & F.col("rank").between(F.col("first"), F.col("end") - 1)

@@ -9,13 +9,9 @@ A text with any other white space pattern is encoded whole.
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 
-_IRREGULAR = re.compile(r"\s\s|^\s|\s$")
-
-
 def read_tokenizer(path: str | None = None) -> str:
     """The tokenizer's definition as text, to be sent along with a job.
 
@@ -29,7 +25,20 @@ def read_tokenizer(path: str | None = None) -> str:
 class TokenIds:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes."""
 
-    def __init__(self, definition: str, most_pieces: int = 1_000_000):
+    @classmethod
+    def shared(cls, definition: str) -> TokenIds:
+        """The encoder of this process, with all pieces it knows. It is kept
+        with the installed tokenizer module, as a job's own functions are loaded
+        anew for every task."""
+        import tokenizers
+
+        kept = vars(tokenizers).setdefault("_shared_token_ids", {})
+        if definition not in kept:
+            kept.clear()
+            kept[definition] = cls(definition)
+        return kept[definition]
+
+    def __init__(self, definition: str, most_pieces: int = 1_200_000):
         """``most_pieces`` bounds the cache, which starts anew when full."""
         from tokenizers import Tokenizer
 
@@ -48,13 +57,27 @@ class TokenIds:
         """Ids of every text."""
         if len(self._known) > self._most:
             self._known.clear()
-        cut = [[text] if _IRREGULAR.search(text) else _pieces(text) for text in texts]
-        fresh = list(set().union(*cut).difference(self._known))
+        cut = [_pieces(text) for text in texts]
+        fresh = set().union(*cut).difference(self._known)
+        if blank := {piece for piece in fresh if _has_blank_end(piece)}:
+            cut = [p if blank.isdisjoint(p) else [text] for text, p in zip(texts, cut)]
+            fresh = set().union(*cut).difference(self._known)
+        fresh = list(fresh)
         for start in range(0, len(fresh), 20_000):
             part = fresh[start : start + 20_000]
             self._known.update(zip(part, self._compute(part)))
         find = self._known.__getitem__
-        return [b"".join(map(find, pieces)) for pieces in cut]
+        ids = [b"".join(map(find, pieces)) for pieces in cut]
+        for pieces in cut if blank else ():  # whole texts don't repeat
+            if len(pieces) == 1:
+                self._known.pop(pieces[0], None)
+        return ids
+
+
+def _has_blank_end(piece: str) -> bool:
+    """Whether white space stood next to white space, or at an end of the text."""
+    word = piece.removeprefix(" ")
+    return piece != "\n" and (not word or word[0].isspace() or word[-1].isspace())
 
 
 def _pieces(text: str) -> list[str]:
