@@ -26,7 +26,7 @@ from rivulet.llm.shingle_join import scramble
 from rivulet.sources.tables import read_table
 
 #: Tokens per block, and counts that one group of questions holds on average.
-BLOCK_TOKENS, GROUP_KEYS = 1_500_000, 1_500_000
+BLOCK_TOKENS, GROUP_KEYS = 600_000, 600_000
 #: Bins per unit of the logarithm in which held-out events are summed up.
 BINS = 4
 
