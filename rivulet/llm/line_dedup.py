@@ -32,7 +32,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _half_keys(words: Column) -> Column:
+_HALVES = ["half_1", "half_2", "half_3", "half_4"]
+
+
+def _half_keys(words: Column) -> list[Column]:
     """Hashes of the halves that a line keeps when a word behind or before
     them changes: for partners as long as it or longer, and for shorter ones."""
     size = F.size(words)
@@ -45,7 +48,7 @@ def _half_keys(words: Column) -> Column:
             F.xxhash64(F.lit("second"), shorter, F.slice(words, size - tail + 1, tail)),
         ]
 
-    return F.array(*halves(size), *halves(size - 1))
+    return [*halves(size), *halves(size - 1)]
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def _without(words: Column, place: Column) -> Column:
 def _near(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines with an earlier line within one word: their id and the first
     place of that earlier line."""
-    keys = distinct.select(*_ID, F.explode("halves").alias("half"))
+    keys = distinct.select(*_ID, F.explode(F.array(*_HALVES)).alias("half"))
     shared = keys.groupBy("half").agg(F.min("id_a").alias("low"), F.max("id_a").alias("high")).filter("low < high")
     shared = store(shared.select("half"), "line_dedup/halves")
     ids = keys.join(shared, "half").select(*_ID).distinct()
@@ -129,13 +132,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     places are the same, so each counts as the same line.
     """
     lines = _lines(docs.dropna(subset=["doc_id"]))
-    words = F.split("line", " ")
-    halves = F.when(F.size(words) >= LEAST_WORDS, _half_keys(words))
-    first = lines.withColumn("halves", halves).groupBy(*_ID).agg(
-        F.min("at").alias("first_at"), F.count("*").alias("n"), F.first("halves").alias("halves")
+    halves = [F.when(F.size("words") >= LEAST_WORDS, key) for key in _half_keys(F.col("words"))]
+    cut = lines.withColumn("words", F.split("line", " ")).withColumns(dict(zip(_HALVES, halves)))
+    first = cut.groupBy(*_ID).agg(
+        F.min("at").alias("first_at"), F.count("*").alias("n"), *(F.max(half).alias(half) for half in _HALVES)
     )
     distinct = store(first, "line_dedup/distinct")
-    near = _near(distinct.filter("halves is not null"), lines)
+    near = _near(distinct.filter("half_1 is not null"), lines)
     sources = distinct.join(near, _ID, "left").filter("n > 1 or near_at is not null")
     sources = store(sources.select(*_ID, "first_at", "near_at"), "line_dedup/sources")
     found = lines.select(*_ID, "at").join(sources, _ID).withColumn("kept", F.least("first_at", "near_at"))
