@@ -3,11 +3,11 @@
 Two lines are near when one word is added, missing or replaced, in lines of at
 least :data:`LEAST_WORDS` words; shorter lines must be equal. Lines within that
 bound share a variant with at most one word deleted, so every line emits the
-hashes of its variants and equal hashes are joined. Hashes are sums over words and
-places, so all variants of a line cost as much as reading it twice.
+hashes of its variants and equal hashes are joined.
 
-Only lines that have the first or second half in common with another line emit
-variants: one changed word leaves one half as it was, so no pair is lost.
+Only lines that have their first or last words in common with another line, just
+under half of them, emit variants: one changed word leaves one of these two ends
+as it was, so no pair is lost.
 Everything is built from DataFrame functions.
 """
 
@@ -32,49 +32,45 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-_HALVES = ["half_1", "half_2", "half_3", "half_4"]
+_HALVES = ["first", "last", "first_of_shorter", "last_of_shorter"]
 
 
-def _half_keys(words: Column) -> list[Column]:
-    """Hashes of the halves that a line keeps when a word behind or before
-    them changes: for partners as long as it or longer, and for shorter ones."""
-    size = F.size(words)
+def _half_keys(line: Column) -> dict[str, Column]:
+    """Hashes of a line's first and last words, just under half of it each.
 
-    def halves(shorter: Column) -> list[Column]:
-        half = F.floor(shorter / 2).cast("int")
-        tail = shorter - half
-        return [
-            F.xxhash64(F.lit("first"), shorter, F.slice(words, F.lit(1), half)),
-            F.xxhash64(F.lit("second"), shorter, F.slice(words, size - tail + 1, tail)),
-        ]
+    Their number changes with every fourth word of a line. There, a second pair
+    of hashes has the number that lines with one word less take."""
+    size = F.octet_length("line") - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    half = (F.floor(size / 4) * 2).cast("int")
 
-    return [*halves(size), *halves(size - 1)]
+    def words(count: Column) -> Column:  # from the end if negative
+        return F.xxhash64(F.signum(count), F.call_function("substring_index", line, F.lit(" "), count))
+
+    long, turn = size >= LEAST_WORDS, (size > LEAST_WORDS) & (size % 4 == 0)
+    keys = [F.when(long, words(half)), F.when(long, words(-half)), F.when(turn, words(half - 2)), F.when(turn, words(2 - half))]
+    return dict(zip(_HALVES, keys))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
     """One row per line and deleted word: the hash and number of the words
-    left, and the place of the deleted word; place -1 is the whole line."""
-    word = lines.select(*_ID, "first_at", F.posexplode("words").alias("place", "word"))
+    left, and the place of the deleted word; place -1 is the whole line.
 
-    def part(place: Column) -> Column:  # 40 bits, so that sums over a line stay within a long
-        return F.shiftrightunsigned(F.xxhash64("word", place), 24)
+    A hash combines those of all words with their places, so taking out one word
+    and moving up those behind it needs only a running value over the line."""
 
-    line = Window.partitionBy(*_ID)
-    before = line.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    kept = F.coalesce(F.sum(part(F.col("place"))).over(before), F.lit(0))
-    moved = F.sum(part(F.col("place") - 1)).over(line) - F.sum(part(F.col("place") - 1)).over(
-        line.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    deleted = word.select(
-        *_ID, "first_at", "place", (kept + moved).alias("left"), (F.count("*").over(line) - 1).alias("size")
-    )
-    whole = word.groupBy(*_ID).agg(
-        F.first("first_at").alias("first_at"),
-        F.lit(-1).alias("place"),
-        F.sum(part(F.col("place"))).alias("left"),
-        F.count("*").alias("size"),
-    )
-    return deleted.unionByName(whole)
+    def combined(shift: int) -> Column:
+        hashes = F.transform("words", lambda word, i: F.xxhash64(word, i - shift))
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
+
+    kept = [*_ID, "first_at"]
+    whole = lines.select(*kept, F.lit(-1).alias("place"), combined(0).alias("left"), F.size("words").alias("size"))
+    moved = lines.select(*kept, "words", combined(1).alias("moved"), (F.size("words") - 1).alias("size"))
+    word = moved.select(*kept, "moved", "size", F.posexplode("words").alias("place", "word"))
+    word = word.withColumn("here", F.xxhash64("word", "place"))
+    change = F.bit_xor(F.col("here").bitwiseXOR(F.xxhash64("word", F.col("place") - 1)))
+    so_far = change.over(Window.partitionBy(*_ID).orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
+    left = F.col("moved").bitwiseXOR(so_far).bitwiseXOR(F.col("here"))
+    return word.select(*kept, "place", left.alias("left"), "size").unionByName(whole)
 
 
 def _without(words: Column, place: Column) -> Column:
@@ -87,23 +83,22 @@ def _without(words: Column, place: Column) -> Column:
 def _near(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines with an earlier line within one word: their id and the first
     place of that earlier line."""
-    keys = distinct.select(*_ID, F.explode(F.array(*_HALVES)).alias("half"))
+    keys = distinct.select(*_ID, "first_at", F.explode(F.array(*_HALVES)).alias("half"))
     shared = keys.groupBy("half").agg(F.min("id_a").alias("low"), F.max("id_a").alias("high")).filter("low < high")
     shared = store(shared.select("half"), "line_dedup/halves")
-    ids = keys.join(shared, "half").select(*_ID).distinct()
-    texts = lines.select(*_ID, "line").join(ids, _ID).groupBy(*_ID).agg(F.first("line").alias("line"))
-    candidates = store(
-        texts.join(distinct.select(*_ID, "first_at"), _ID).withColumn("words", F.split("line", " ")).drop("line"),
-        "line_dedup/candidates",
-    )
+    # Stored, so that Spark knows the size before it moves the text of all lines.
+    chosen = store(keys.join(shared, "half").select(*_ID, "first_at").distinct(), "line_dedup/chosen")
+    texts = lines.join(chosen, _ID).filter("at = first_at").groupBy(*_ID, "first_at").agg(F.first("line").alias("line"))
+    candidates = store(texts.withColumn("words", F.split("line", " ")).drop("line"), "line_dedup/candidates")
 
     variants = store(_variants(candidates), "line_dedup/variants")
+    common = variants.groupBy("size", "left").agg(F.min("id_a").alias("low"), F.max("id_a").alias("high"))
+    variants = store(variants.join(common.filter("low < high"), ["size", "left"], "left_semi"), "line_dedup/common")
     # Lines that lost the word at the same place differ in that word alone; a
     # line that lost one is near the line that equals what is left.
-    same_place = variants.filter("place >= 0").groupBy("size", "left", "place")
     whole, cut = variants.filter("place < 0"), variants.filter("place >= 0")
-    earliest = same_place.agg(F.min(F.struct("first_at", *_ID, "place")).alias("near"))
-    replaced = cut.join(store(earliest, "line_dedup/replaced"), ["size", "left", "place"])
+    earliest = cut.groupBy("size", "left", "place").agg(F.min(F.struct("first_at", *_ID, "place")).alias("near"))
+    replaced = cut.join(earliest, ["size", "left", "place"])
     added = cut.join(
         whole.select("size", "left", F.struct("first_at", *_ID, "place").alias("near")), ["size", "left"]
     )
@@ -132,13 +127,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     places are the same, so each counts as the same line.
     """
     lines = _lines(docs.dropna(subset=["doc_id"]))
-    halves = [F.when(F.size("words") >= LEAST_WORDS, key) for key in _half_keys(F.col("words"))]
-    cut = lines.withColumn("words", F.split("line", " ")).withColumns(dict(zip(_HALVES, halves)))
-    first = cut.groupBy(*_ID).agg(
+    first = lines.withColumns(_half_keys(F.col("line"))).groupBy(*_ID).agg(
         F.min("at").alias("first_at"), F.count("*").alias("n"), *(F.max(half).alias(half) for half in _HALVES)
     )
     distinct = store(first, "line_dedup/distinct")
-    near = _near(distinct.filter("half_1 is not null"), lines)
+    near = store(_near(distinct.filter("first is not null"), lines), "line_dedup/near")
     sources = distinct.join(near, _ID, "left").filter("n > 1 or near_at is not null")
     sources = store(sources.select(*_ID, "first_at", "near_at"), "line_dedup/sources")
     found = lines.select(*_ID, "at").join(sources, _ID).withColumn("kept", F.least("first_at", "near_at"))
