@@ -54,6 +54,22 @@ def test_repeated_lines_equal_all_comparisons(spark):
     assert line_dedup.repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_one_word_may_differ_at_any_place_of_a_line(spark):
+    rows, want = [], set()
+    for size in range(line_dedup.LEAST_WORDS, line_dedup.LEAST_WORDS + 6):
+        words = [f"w{size}x{i}" for i in range(size)]
+        lines = [words]
+        for i in range(size + 1):
+            lines.append([*words[:i], "added", *words[i:]])
+            if i < size:
+                lines.append([*words[:i], "replaced", *words[i + 1 :]])
+            if i < size > line_dedup.LEAST_WORDS:
+                lines.append([*words[:i], *words[i + 1 :]])
+        rows.append((size, "\n".join(map(" ".join, lines))))
+        want |= {(size, n, size, 0) for n in range(1, len(lines))}
+    assert {tuple(r) for r in line_dedup.repeated_lines(frame(spark, rows)).collect()} == want
+
+
 def test_similar_documents_equal_all_comparisons(spark):
     rng = random.Random(7)
     rows = [(500, None), (501, ""), (502, "one two"), (503, "One  two"), (504, "one"), (0, "repeated row"), (0, "repeated row")]
