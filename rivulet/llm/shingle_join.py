@@ -176,13 +176,17 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return keys.withColumn("a", lowest).filter("a < b").select("a", "b").distinct()
 
 
-def _verified(members: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a, b`` between ``doc_id`` s of the same ``family`` that join the
-    same documents as all similar pairs do."""
+    same documents as all similar pairs do.
+
+    Texts are joined after the choice of blocks, so that they are distributed by
+    block and a large family spreads over many tasks."""
     sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     blocks = members.join(sizes, "family").withColumn("block", F.pmod(F.hash("doc_id"), F.col("blocks")))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != F.col("block")) | (F.col("blocks") == 1))
-    pairs = blocks.withColumn("other", F.explode(others)).select(
+    texts = blocks.join(docs, "doc_id").dropDuplicates(["doc_id"])
+    pairs = texts.withColumn("other", F.explode(others)).select(
         "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "text"
     )
     id_type = members.schema["doc_id"].dataType.simpleString()
@@ -212,8 +216,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     families = connected_components(_candidates(docs, width, percent))
     members = families.select(F.col("node").alias("set_id"), F.col("component").alias("family")).join(first, "set_id")
-    texts = members.select("doc_id", "family").join(docs, "doc_id").dropDuplicates(["doc_id"])
-    linked = connected_components(_verified(texts, width, percent)).withColumnRenamed("node", "doc_id")
+    verified = _verified(members.select("doc_id", "family"), docs, width, percent)
+    linked = connected_components(verified).withColumnRenamed("node", "doc_id")
 
     components = first.join(linked, "doc_id", "left").select(
         "set_id", F.coalesce("component", "doc_id").alias("component_id")
