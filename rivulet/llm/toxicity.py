@@ -106,7 +106,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 seen[toxic].update(terms(text or ""))
         yield pd.DataFrame(
-            [(t, n, seen[0][t]) for t, n in seen[1].items()], columns=["term", "toxic", "other"]
+            [(t, seen[1][t], seen[0][t]) for t in seen[0].keys() | seen[1].keys()], columns=["term", "toxic", "other"]
         )
 
     size = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
@@ -114,7 +114,6 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
         return {term: 4.0 for term in LEXICON}, -2.0
     odds = F.log((F.col("toxic") + 0.5) / size[1]) - F.log((F.col("other") + 0.5 * size[0] / size[1]) / size[0])
     counts = sample.mapInPandas(count, "term string, toxic long, other long")
-    # Counts of terms that a task saw in no toxic text are missing; they only lower the odds.
     totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     telling = totals.filter((F.col("toxic") >= 3) & (F.col("toxic") * 200 >= size[1]) & (odds > 2.5))
     best = telling.orderBy(F.desc(odds * F.sqrt("toxic")), "term").limit(MOST_TERMS).collect()
