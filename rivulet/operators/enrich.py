@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 from rivulet.operators.prefix import carry_in
 
 
-def lookup(events: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
+def lookup(events: DataFrame, snapshot: DataFrame, key: str, spread: int = 8) -> DataFrame:
     """Left lookup: every event once, with the snapshot's columns (null when
     the key is absent). The snapshot must hold one row per key.
 
-    No broadcast hint is given: AQE broadcasts the snapshot when its measured
-    size is under the broadcast threshold, and otherwise runs a shuffled join
-    whose skewed partitions (a hot key) it splits.
+    The snapshot is repeated ``spread`` times and each event meets one of the
+    copies, so that a hot key's events go to up to ``spread`` tasks where Spark
+    shuffles both sides. That also holds in streams and below a grouping by the
+    key, where Spark doesn't split skewed partitions by itself.
     """
-    return events.join(snapshot, key, "left")
+    copies = snapshot.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    share = F.pmod(F.xxhash64(*events.columns), F.lit(spread)).cast("int")
+    return events.withColumn("_copy", share).join(copies, [key, "_copy"], "left").drop("_copy")
 
 
 def as_of(

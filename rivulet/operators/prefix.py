@@ -11,9 +11,7 @@ bucket, the aggregate of all strictly earlier fine buckets of its key:
 * across mid buckets, a window over one row per ``(keys, mid)``, whose size
   follows the key's time span, not its row count.
 
-With arrival positions that are unique per table, a fine bucket of ``2**20``
-positions holds at most about a million rows per table, however bursty or
-skewed the data.
+Choose fine buckets that hold many rows of a busy key but still fit in one task.
 """
 
 from __future__ import annotations

@@ -19,6 +19,7 @@ from rivulet.functions.text import null_as_text
 from rivulet.operators.enrich import as_of, lookup
 from rivulet.operators.keyed import latest, running_total
 from rivulet.operators.parse import parse_lines, short_lines
+from rivulet.operators.sessions import sessions
 from rivulet.plans.common import arrival_levels, utc_day
 from rivulet.sinks.files import write_lines, write_table
 from rivulet.sources.tables import read_table
@@ -127,10 +128,7 @@ def enrichment_misses_per_user(spark: SparkSession, tables_dir: str) -> DataFram
     """Per user: actions, actions that arrived before any profile, and the
     first profile's seq."""
     first = _profiles(spark, tables_dir).groupBy("user_id").agg(F.min("seq").alias("first_profile_seq"))
-    acts = _actions(spark, tables_dir).select("user_id", "seq")
-    # One row per user on the right; AQE broadcasts it when small, or splits
-    # the hot user's partition in a shuffled join.
-    joined = acts.join(first, "user_id", "left")
+    joined = lookup(_actions(spark, tables_dir).select("user_id", "seq"), first, "user_id")
     missed = F.col("first_profile_seq").isNull() | (F.col("first_profile_seq") > F.col("seq"))
     return joined.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_actions"),
@@ -150,6 +148,69 @@ def dedupe_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _first_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``seq, user_id, received_at`` of every event id's first delivery."""
+    first = F.min(F.struct("seq", "user_id", "received_at")).alias("_first")
+    return _actions(spark, tables_dir).groupBy("event_id").agg(first).select("_first.*")
+
+
+def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's actions as sessions, cut by more than ``gap_minutes`` of
+    silence. Redeliveries don't count."""
+    return sessions(_first_deliveries(spark, tables_dir), "user_id", "received_at", gap_minutes).withColumnRenamed(
+        "n_rows", "n_actions"
+    )
+
+
+def daily_city_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actions and acting users per UTC day and city, the city being that of
+    the user's profile when the action first arrived (null: none yet)."""
+    acts = _first_deliveries(spark, tables_dir).select("seq", "user_id", utc_day(F.col("received_at")).alias("day"))
+    profs = _profiles(spark, tables_dir).select("seq", "user_id", "city")
+    placed = as_of(acts, profs, "user_id", "seq", ["city"], arrival_levels, "profile_seq")
+    return placed.groupBy("day", "city").agg(
+        F.count(F.lit(1)).alias("n_actions"), F.count_distinct("user_id").alias("n_users")
+    )
+
+
+def repair_missed_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actions that arrived before their user's first profile, with that
+    profile, also written as corrected text lines."""
+    first = _profiles(spark, tables_dir).groupBy("user_id").agg(F.min(F.struct("seq", "age", "city")).alias("_p"))
+    first = first.select("user_id", F.col("_p.seq").alias("profile_seq"), "_p.age", "_p.city")
+    found = lookup(_actions(spark, tables_dir).select("seq", "user_id", "event_id"), first, "user_id")
+    out = run_folder(spark, "repair_missed_enrichment")
+    missed = found.where(F.col("profile_seq") > F.col("seq")).select(
+        "seq", "user_id", "event_id", "profile_seq", "age", "city",
+        F.concat_ws(",", "user_id", "event_id", "age", "city").alias("line"),
+    )
+    result = write_table(missed, f"{out}/repaired")
+    write_lines(result, "line", f"{out}/lines")
+    return result
+
+
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a user's age and city stayed the same, from the first
+    line of each (``valid_from``) to that of the next (``valid_to``)."""
+    profs = _profiles(spark, tables_dir).select("seq", "user_id", "age", "city")
+    before = profs.select(  # one position later, so that a line finds the one before it
+        (F.col("seq") + 1).alias("seq"), "user_id", F.col("age").alias("old_age"), F.col("city").alias("old_city")
+    )
+    lines = as_of(profs, before, "user_id", "seq", ["old_age", "old_city"], arrival_levels, "before")
+    same = F.col("age").eqNullSafe(F.col("old_age")) & F.col("city").eqNullSafe(F.col("old_city"))
+    lines = lines.withColumn("changed", F.when(F.col("before").isNotNull() & same, 0).otherwise(1))
+    lines = running_total(lines, ["user_id"], ["seq"], *arrival_levels(F.col("seq")), value=F.col("changed"), out="period")
+    periods = lines.groupBy("user_id", "period").agg(
+        F.min("seq").alias("valid_from"), F.min("age").alias("age"), F.min("city").alias("city"),
+        F.count(F.lit(1)).alias("n_lines"),
+    )
+    periods = write_table(periods, f"{run_folder(spark, 'profile_history')}/periods")
+    following = periods.select("user_id", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
+    return periods.join(following, ["user_id", "period"], "left").select(
+        "user_id", "valid_from", "valid_to", "age", "city", "n_lines"
+    )
+
+
 def profile_snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current profile snapshot as ``user_id,age,city`` lines, also
     written as text files."""
@@ -227,15 +288,19 @@ __all__ = [
     "actions_per_user",
     "approx_distinct_users_per_day",
     "as_of_enrich",
+    "daily_city_activity",
     "dedupe_actions",
     "enrichment_misses_per_user",
     "latest_profile",
     "parse_action_lines",
     "parse_profile_lines",
+    "profile_history",
     "profile_lookup",
     "profile_snapshot_export",
     "profile_snapshot_upsert",
     "profile_versions_per_user",
+    "repair_missed_enrichment",
     "running_actions_per_user",
     "short_line_report",
+    "user_sessions",
 ]

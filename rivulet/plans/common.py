@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 # Arrival positions (`seq`) are microseconds since the epoch times 128 plus a
 # small source number, unique within each table. Running aggregates, as-of
 # lookups and late-row detection cut the arrival order into fine buckets of
-# 2**20 positions (about 8 ms, so at most about a million rows per table
-# whatever the skew or burst) grouped into mid buckets of 2**30 positions
-# (about 8.4 s, at most 1024 fine buckets each).
-ARRIVAL_FINE_BITS = 20
-ARRIVAL_MID_BITS = 30
+# 2**33 positions (about 67 seconds of arrivals) grouped into mid buckets of
+# 2**43 positions (about 19 hours, at most 1024 fine buckets each). Fine buckets
+# are long enough for a busy key's summary to be far smaller than its rows.
+ARRIVAL_FINE_BITS = 33
+ARRIVAL_MID_BITS = 43
 
 # Word occurrences are bucketed by file modification time: a fine bucket is
 # one modification instant (in practice one file version), a mid bucket about

@@ -12,7 +12,7 @@ from rivulet.sinks.files import write_table
 from rivulet.sources.tables import read_table
 from rivulet.sources.topics import read_topic
 from rivulet.streaming import jobs
-from rivulet.streaming.runner import table_stream
+from rivulet.streaming.runner import read_batches, run, table_stream
 from rivulet.workspace import run_folder
 
 
@@ -112,6 +112,22 @@ def stream_window_join(spark: SparkSession, tables_dir: str, state: str | None =
     )
 
 
+def stream_action_enrichment(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Actions with the profile known when they arrive, one text line each."""
+    state = _state(spark, "stream_action_enrichment", state)
+    lines = [table_stream(spark, tables_dir, name) for name in ("action_lines", "profile_lines")]
+    for writer in jobs.action_enrichment(*lines, state):
+        run(writer)
+    return read_batches(spark, f"{state}/rows", "seq long, line string").drop("batch")
+
+
+def stream_join_report(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Pairs of ticks in the same 10-second window, one text line each."""
+    state = _state(spark, "stream_join_report", state)
+    run(jobs.join_report(*[table_stream(spark, tables_dir, name) for name in ("left_ticks", "right_ticks")], state))
+    return read_batches(spark, f"{state}/rows", "left_seq long, right_seq long, line string").drop("batch")
+
+
 def stream_cogroup_report(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Streaming 5-second co-group report, panes emitted as windows close."""
     return jobs.cogroup_report(

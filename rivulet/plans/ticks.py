@@ -210,3 +210,22 @@ def window_join_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = on_time.where(F.col("side") == "left").drop("side", "v")
     right = on_time.where(F.col("side") == "right").drop("side")
     return _pairs(left, right).select("left_seq", "right_seq", "k", "window_start")
+
+
+def device_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device key and UTC day: ticks on each side, and those with at least
+    one partner in their 10-second window. Counts per window are enough to tell,
+    so no pair is formed."""
+    sides = _left(spark, tables_dir).select("k", "t", F.lit(1).alias("l"), F.lit(0).alias("r")).unionByName(
+        _right(spark, tables_dir).select("k", "t", F.lit(0).alias("l"), F.lit(1).alias("r"))
+    )
+    panes = sides.dropna(subset=["k", "t"]).groupBy("k", tumble_start("t", JOIN_WINDOW).alias("start")).agg(
+        F.sum("l").alias("l"), F.sum("r").alias("r")
+    )
+    day = F.date_from_unix_date(F.floor(F.col("start") / 86_400).cast("int"))
+    return panes.groupBy("k", day.alias("day")).agg(
+        F.sum("l").alias("n_left"),
+        F.sum(F.when(F.col("r") > 0, F.col("l")).otherwise(0)).alias("left_matched"),
+        F.sum("r").alias("n_right"),
+        F.sum(F.when(F.col("l") > 0, F.col("r")).otherwise(0)).alias("right_matched"),
+    )

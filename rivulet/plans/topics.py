@@ -7,7 +7,7 @@ and count once. A value produced again at a new offset is a new record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.codec import decode_utf8
@@ -78,6 +78,32 @@ def topic_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_words(topic_lines_words(of_topic(_records(spark, tables_dir), "lines")))
 
 
+def top_words_per_hour(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of topic ``lines`` per UTC hour; ties go
+    to the word that sorts first by code points."""
+    hour_micros = F.lit(3_600_000_000)
+    hour = F.timestamp_micros(F.floor(F.unix_micros("timestamp") / hour_micros) * hour_micros)
+    lines = of_topic(_records(spark, tables_dir), "lines").where(F.col("value").isNotNull())
+    text = strip_one_cr(decode_utf8("value"))
+    counts = lines.select(hour.alias("hour"), F.explode(words(text)).alias("word")).groupBy("hour", "word").agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
+    best = Window.partitionBy("hour").orderBy(F.desc("cnt"), "word")
+    return counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "hour", "rank", "word", "cnt"
+    )
+
+
+def keyed_topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic as a table: the current value of each key, by timestamp,
+    then partition, then offset. A null value deletes its key."""
+    newest = F.max(F.struct("timestamp", "partition", "offset", "value")).alias("_newest")
+    current = _records(spark, tables_dir).where(F.col("key").isNotNull()).groupBy("topic", "key").agg(newest)
+    return current.where(F.col("_newest.value").isNotNull()).select(
+        "topic", "key", "_newest.value", "_newest.partition", "_newest.offset", "_newest.timestamp"
+    )
+
+
 def keyed_numbers(spark: SparkSession, n: int = 100, topic: str = "test1") -> DataFrame:
     """``n`` records whose key and value are the decimal text of 0 to n-1."""
     ids = spark.range(n)

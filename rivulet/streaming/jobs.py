@@ -15,11 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from rivulet.functions.text import strip_one_cr, words
-from rivulet.operators.combine import cogroup_line, labelled, merge
+from rivulet.functions.text import null_as_text, strip_one_cr, words
+from rivulet.operators.combine import cogroup_line, join_line, labelled, merge
+from rivulet.operators.enrich import lookup
 from rivulet.operators.keyed import latest as latest_rows
-from rivulet.operators.parse import parse_lines
+from rivulet.operators.parse import parse_lines, short_lines
 from rivulet.sources.topics import keyed_check
 from rivulet.streaming.runner import append_to, final_state, read_batches, run
 from rivulet.streaming.state import DEFAULT_BUCKETS, as_of_latest, first_versions, new_versions, running_count
@@ -37,6 +39,17 @@ def _writer(df: DataFrame, state: str, name: str, mode: str = "append"):
     )
 
 
+def _line_writer(df: DataFrame, state: str) -> DataStreamWriter:
+    """Appends rows to a table and their ``line`` to a text sink."""
+
+    def both(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{state}/rows/batch={batch_id}")
+        stored = batch.sparkSession.read.parquet(f"{state}/rows/batch={batch_id}")
+        stored.select("line").write.mode("overwrite").text(f"{state}/lines/batch={batch_id}")
+
+    return df.writeStream.foreachBatch(both).option("checkpointLocation", f"{state}/checkpoint/rows")
+
+
 def _actions(lines: DataFrame) -> DataFrame:
     return parse_lines(lines, ["user_id", "event_id"], ["seq"])
 
@@ -111,7 +124,7 @@ def latest_profile(profile_lines: DataFrame, state: str) -> DataFrame:
 def profile_lookup(action_lines: DataFrame, snapshot: DataFrame, state: str) -> DataFrame:
     """Streaming actions enriched from a fixed snapshot (stream-static join)."""
     acts = _actions(action_lines).select("seq", "user_id", "event_id")
-    enriched = acts.join(snapshot.select("user_id", "age", "city"), "user_id", "left").select(
+    enriched = lookup(acts, snapshot.select("user_id", "age", "city"), "user_id").select(
         "seq", "user_id", "event_id", "age", "city"
     )
     run(_writer(enriched, state, "rows"))
@@ -121,11 +134,10 @@ def profile_lookup(action_lines: DataFrame, snapshot: DataFrame, state: str) ->
     ).drop("batch")
 
 
-def as_of_enrich(
-    action_lines: DataFrame, profile_lines: DataFrame, state: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Actions enriched with the latest profile received so far, in arrival
-    order, a profile first on a tie; each action emitted once."""
+_ENRICHED = "seq long, user_id string, event_id string, profile_seq long, age string, city string"
+
+
+def _enriched(action_lines: DataFrame, profile_lines: DataFrame, buckets: int) -> DataFrame:
     acts = _actions(action_lines).select(
         "seq", "user_id", "event_id", F.lit(1).alias("_tag"),
         F.lit(None).cast("string").alias("age"), F.lit(None).cast("string").alias("city"),
@@ -133,13 +145,32 @@ def as_of_enrich(
     profs = _profiles(profile_lines).select(
         "seq", "user_id", F.lit(None).cast("string").alias("event_id"), F.lit(0).alias("_tag"), "age", "city"
     )
-    schema = "seq long, user_id string, event_id string, profile_seq long, age string, city string"
-    enriched = as_of_latest(
-        acts.unionByName(profs), "user_id", ["age", "city"], schema, ["seq", "user_id", "event_id"],
+    return as_of_latest(
+        acts.unionByName(profs), "user_id", ["age", "city"], _ENRICHED, ["seq", "user_id", "event_id"],
         buckets=buckets,
     )
-    run(_writer(enriched, state, "rows"))
-    return read_batches(_spark(action_lines), f"{state}/rows", schema).drop("batch")
+
+
+def as_of_enrich(
+    action_lines: DataFrame, profile_lines: DataFrame, state: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Actions enriched with the latest profile received so far, in arrival
+    order, a profile first on a tie; each action emitted once."""
+    run(_writer(_enriched(action_lines, profile_lines, buckets), state, "rows"))
+    return read_batches(_spark(action_lines), f"{state}/rows", _ENRICHED).drop("batch")
+
+
+def action_enrichment(
+    action_lines: DataFrame, profile_lines: DataFrame, state: str, buckets: int = DEFAULT_BUCKETS
+) -> list[DataStreamWriter]:
+    """Writers of two queries: enriched actions as text lines (``seq, line``
+    below ``rows``, the text below ``lines``), and lines too short to parse
+    (``quarantine``). Start them with a trigger of your choice, to run until
+    stopped, or pass them to :func:`rivulet.streaming.runner.run`."""
+    line = F.concat_ws(",", "user_id", "event_id", null_as_text("age"), null_as_text("city"))
+    rows = _enriched(action_lines, profile_lines, buckets).select("seq", line.alias("line"))
+    short = short_lines(action_lines, 2, "action").unionByName(short_lines(profile_lines, 3, "profile"))
+    return [_line_writer(rows, state), _writer(short, state, "quarantine")]
 
 
 def enrichment_misses(
@@ -187,18 +218,31 @@ def _timed(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def window_join(left: DataFrame, right: DataFrame, state: str, size: int = 10) -> DataFrame:
-    """Stream-stream inner join by key and tumbling window with zero-delay
-    watermarks (the slower input rules); pairs are emitted as soon as both
-    rows are there, late rows are dropped and closed windows leave state."""
+def _window_pairs(left: DataFrame, right: DataFrame, size: int) -> DataFrame:
     span = f"{size} seconds"
     lt = _timed(left.where(F.col("k").isNotNull()), ["seq", "k", "t"]).select(
-        F.col("seq").alias("left_seq"), F.col("k").alias("lk"), F.window("ts", span).alias("lw")
+        F.col("seq").alias("left_seq"), F.col("k").alias("lk"), F.col("t").alias("left_t"), F.window("ts", span).alias("lw")
     )
-    rt = _timed(right.where(F.col("k").isNotNull()), ["seq", "k", "t"]).select(
-        F.col("seq").alias("right_seq"), F.col("k").alias("rk"), F.window("ts", span).alias("rw")
+    rt = _timed(right.where(F.col("k").isNotNull()), ["seq", "k", "t", "v"]).select(
+        F.col("seq").alias("right_seq"), F.col("k").alias("rk"), F.col("t").alias("right_t"), "v",
+        F.window("ts", span).alias("rw"),
     )
-    pairs = lt.join(rt, (F.col("lk") == F.col("rk")) & (F.col("lw") == F.col("rw"))).select(
+    return lt.join(rt, (F.col("lk") == F.col("rk")) & (F.col("lw") == F.col("rw")))
+
+
+def join_report(left: DataFrame, right: DataFrame, state: str, size: int = 10) -> DataStreamWriter:
+    """Writer of a query that joins as :func:`window_join` does and appends one
+    text line per pair (``left_seq, right_seq, line`` below ``rows``, the text
+    below ``lines``). Start it with a trigger to run until stopped."""
+    line = join_line(F.col("lk"), F.col("left_t"), F.col("right_t"), F.col("v"))
+    return _line_writer(_window_pairs(left, right, size).select("left_seq", "right_seq", line.alias("line")), state)
+
+
+def window_join(left: DataFrame, right: DataFrame, state: str, size: int = 10) -> DataFrame:
+    """Stream-stream inner join by key and tumbling window with zero-delay
+    watermarks (the slower input rules); pairs are emitted as soon as both
+    rows are there, late rows are dropped and closed windows leave state."""
+    pairs = _window_pairs(left, right, size).select(
         "left_seq", "right_seq", F.col("lk").alias("k"),
         F.unix_seconds(F.col("lw.start")).alias("window_start"),
     )
@@ -355,14 +399,7 @@ def labelled_merge(int_feed: DataFrame, long_feed: DataFrame, state: str) -> Dat
     """Both feeds as labelled lines, appended per micro-batch to a table and
     a text sink."""
     merged = merge([labelled(int_feed, "stream1"), labelled(long_feed, "stream2")])
-
-    def both(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state}/rows/batch={batch_id}")
-        batch.select("line").write.mode("overwrite").text(f"{state}/lines/batch={batch_id}")
-
-    run(
-        merged.writeStream.foreachBatch(both).option("checkpointLocation", f"{state}/checkpoint/rows")
-    )
+    run(_line_writer(merged, state))
     return read_batches(_spark(int_feed), f"{state}/rows", "source string, seq long, line string").drop("batch")
 
 
