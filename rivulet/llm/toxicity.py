@@ -41,24 +41,27 @@ def terms(text: str) -> set[str]:
     return words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in (4, 5, 6)))
 
 
-def label_model(fired: np.ndarray, labels: np.ndarray, turns: int = 25) -> np.ndarray:
+def label_model(fired: np.ndarray, labels: np.ndarray, share: np.ndarray, turns: int = 25) -> np.ndarray:
     """Posterior probability of the toxic class for every row.
 
     ``fired`` holds 0 or 1 per row and voter; a voter that doesn't fire
-    abstains. The given ``labels`` vote both ways. Expectation-maximisation over
+    abstains. The given ``labels`` vote both ways, and ``share`` says for how
+    many rows each row stands. Expectation-maximisation over
     two classes; a voter's weight is one over its summed positive correlation
     with all voters, itself included, that the classes do not explain.
     """
     belief = 0.05 + 0.9 * labels
     weight = np.ones(fired.shape[1])
     for turn in range(turns):
-        count = np.asarray([(1 - belief).sum(), belief.sum()])
-        other = ((1 - belief) @ fired + 0.1) / (count[0] + 1)
-        toxic = np.maximum((belief @ fired + 0.1) / (count[1] + 1), other)  # no voter speaks for the other class
-        right = np.clip((belief @ labels + 1) / (count[1] + 2), 0.5, 0.98)  # how often the labels find each class
-        clean = np.clip(((1 - belief) @ (1 - labels) + 1) / (count[0] + 2), 0.5, 0.98)
+        of_other, of_toxic = share * (1 - belief), share * belief
+        count = np.asarray([of_other.sum(), of_toxic.sum()])
+        other = (of_other @ fired + 0.1) / (count[0] + 1)
+        toxic = np.maximum((of_toxic @ fired + 0.1) / (count[1] + 1), other)  # no voter speaks for the other class
+        right = np.clip((of_toxic @ labels + 1) / (count[1] + 2), 0.5, 0.98)  # how often the labels find each class
+        clean = np.clip((of_other @ (1 - labels) + 1) / (count[0] + 2), 0.5, 0.98)
         if turn % 8 == 0:
             rest = fired - np.outer(belief, toxic) - np.outer(1 - belief, other)
+            rest *= np.sqrt(share)[:, None]
             spread = np.sqrt((rest**2).sum(axis=0)) + 1e-6
             weight = 1 / np.maximum(1, np.maximum(rest.T @ rest / np.outer(spread, spread), 0).sum(axis=0))
         evidence = fired @ (weight * np.log(toxic / other)) + np.log((count[1] + 1) / (count[0] + 1))
@@ -67,38 +70,43 @@ def label_model(fired: np.ndarray, labels: np.ndarray, turns: int = 25) -> np.nd
     return belief
 
 
-def linear_classifier(fired: np.ndarray, target: np.ndarray, ridge: float = 0.05) -> np.ndarray:
-    """Weights and, last, the bias of a logistic regression on soft labels."""
+def linear_classifier(fired: np.ndarray, target: np.ndarray, share: np.ndarray, ridge: float = 0.05) -> np.ndarray:
+    """Weights and, last, the bias of a logistic regression on soft labels,
+    in which each row counts ``share`` times."""
     rows = np.column_stack([fired, np.ones(len(fired))]).astype(float)
     weights = np.zeros(rows.shape[1])
     penalty = np.full(rows.shape[1], ridge)
     penalty[-1] = 1e-3
     for _ in range(12):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        curvature = (rows * (p * (1 - p) + 1e-6)[:, None]).T @ rows + np.diag(penalty)
-        weights += np.linalg.solve(curvature, rows.T @ (target - p) - penalty * weights)
+        curvature = (rows * (share * (p * (1 - p) + 1e-6))[:, None]).T @ rows + np.diag(penalty)
+        weights += np.linalg.solve(curvature, rows.T @ (share * (target - p)) - penalty * weights)
     return weights
 
 
-def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of a bounded sample of the labelled rows, with their label."""
+def _labelled_texts(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict[int, float]]:
+    """Texts of a bounded sample of the labelled rows, with their label, and
+    for how many labelled rows a sampled one of each class stands."""
     known = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     pick = [
         known.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS)
         for c in (0, 1)
     ]
     sample = F.broadcast(pick[0].unionByName(pick[1]))  # at most 2 * SAMPLE_PER_CLASS ids
-    return store(docs.select("doc_id", "text").join(sample, "doc_id"), "toxicity/sample")
+    stands_for = {r.toxic: max(1.0, r["count"] / SAMPLE_PER_CLASS) for r in known.groupBy("toxic").count().collect()}
+    return store(docs.select("doc_id", "text").join(sample, "doc_id"), "toxicity/sample"), stands_for
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
     """Weights by term, and the bias, learned from labelled rows.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; others are ignored). At
-    most :data:`SAMPLE_PER_CLASS` texts of each class are used. Without any
-    toxic or any other text the lexicon alone decides.
+    most :data:`SAMPLE_PER_CLASS` texts of each class are used, weighted so that
+    the classes keep their shares among all labelled rows and a score means the
+    same whatever the size of the table. Without any toxic or any other text the
+    lexicon alone decides.
     """
-    sample = _labelled_texts(docs, labels)
+    sample, stands_for = _labelled_texts(docs, labels)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = {0: Counter(), 1: Counter()}
@@ -129,8 +137,10 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
     fired = np.zeros((len(rows), len(voters)), "float32")
     for i, row in enumerate(rows):
         fired[i, row.hits] = 1
-    posterior = label_model(fired, np.asarray([r.toxic for r in rows], float))
-    *weights, bias = linear_classifier(fired, posterior)
+    share = np.asarray([stands_for[r.toxic] for r in rows])
+    share /= share.mean()
+    posterior = label_model(fired, np.asarray([r.toxic for r in rows], float), share)
+    *weights, bias = linear_classifier(fired, posterior, share)
     return dict(zip(voters, map(float, weights))), float(bias)
 
 

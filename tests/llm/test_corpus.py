@@ -149,6 +149,29 @@ def test_toxic_texts_are_told_apart_on_held_out_rows(spark, data_dir):
     assert scores == [(1, False), (2, False), (3, True), (3, True)]
 
 
+def test_toxicity_keeps_its_meaning_when_labels_are_sampled(spark, monkeypatch):
+    # Made-up texts: a tenth is toxic, and "loser" alone is a weak hint.
+    rng = random.Random(8)
+    rows = []
+    for doc_id in range(3300):
+        toxic = doc_id % 11 == 0
+        words = rng.choices("abcdefghijklmnop", k=12)
+        words += ["loser"] * (rng.random() < (0.3 if toxic else 0.1)) + ["idiot"] * (toxic and rng.random() < 0.9)
+        rows.append((doc_id, " ".join(words), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    hint = spark.createDataFrame([(0, "a loser"), (1, "an idiot")], "doc_id long, text string")
+
+    def scores():
+        weights, bias = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+        return [r.score for r in toxicity.toxicity(hint, weights, bias).orderBy("doc_id").collect()]
+
+    whole = scores()
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", 250)
+    sampled = scores()
+    assert whole[0] < 0.7 < whole[1] and sampled[0] < 0.7 < sampled[1]
+    assert abs(whole[0] - sampled[0]) < 0.15
+
+
 def test_good_text_is_drawn_and_junk_is_not(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").withColumn("log_weight", F.lit("x"))
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
