@@ -69,22 +69,30 @@ class ItemFinder:
         self._pieces.make_automaton()
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
-        """``(item id, start, end, distance)`` of each item's passages."""
-        found, seen = [], {}
+        """``(item id, start, end, distance)`` of each item's passages, which
+        don't overlap."""
+        starts: dict[int, set[int]] = {}  # of passages, as their pieces imply them, give or take the budget
         for last, (width, places) in self._pieces.iter(text):
             for number, offset in places:
-                item_id, item, budget = self._items[number]
-                start = last - width + 1 - offset  # of the passage, give or take the budget
-                if start <= seen.get(number, -1):
+                starts.setdefault(number, set()).add(last - width + 1 - offset)
+        found = []
+        for number, implied in starts.items():
+            item_id, item, budget = self._items[number]
+            free, ahead = 0, -budget  # the end of the last passage; lower starts are searched or impossible
+            for start in sorted(implied):
+                if start < ahead:
                     continue
-                low = max(0, start - budget)
-                seen[number] = start + budget  # the window holds passages that start up to here
-                window = text[low : start + len(item) + 2 * budget]
-                if match := best_end(item, window, budget):
+                low, high = max(free, start - budget), start + len(item) + 2 * budget
+                ahead = start + budget + 1  # the window holds passages that imply a start below
+                match = best_end(item, text[low:high], budget)
+                if match and match[0]:  # a better passage may reach beyond the window
+                    match = best_end(item, text[low : high + 2 * budget], budget)
+                if match:
                     distance, end = match
-                    back = best_end(item[::-1], window[:end][::-1], budget)
-                    found.append((item_id, low + end - back[1], low + end, distance))
-                    seen[number] = max(seen[number], low + end - 1)
+                    back = best_end(item[::-1], text[low : low + end][::-1], budget)
+                    free = low + end
+                    ahead = free - budget
+                    found.append((item_id, free - back[1], free, distance))
         return found
 
 

@@ -69,6 +69,30 @@ def test_edited_items_are_found_and_other_text_is_not(spark):
     assert decontaminate.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_are_found_at_the_start_of_a_text_and_with_repeated_wording():
+    item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau"
+    finder = decontaminate.ItemFinder([(1, item)], 0.07)
+    assert finder.find(item[1:]) == [(1, 0, len(item) - 1, 1)]
+    assert finder.find(f"{item} {item[2:]}") == [(1, 0, len(item), 0), (1, len(item) + 1, 2 * len(item) - 1, 2)]
+
+    rng = random.Random(6)
+    hits = 0
+    for _ in range(3000):
+        words = ["".join(rng.choices("ab", k=rng.randint(1, 6))) for _ in range(3)]
+        item = " ".join(rng.choices(words, k=12))  # the same few words again and again
+        text = list(item)
+        for at in rng.sample(range(len(text)), min(len(text), rng.randint(0, 5))):
+            text[at] = rng.choice(["", "c", text[at] + "c"])
+        text = " ".join(rng.choices(words, k=rng.randint(0, 9))) + "".join(text) + " ".join(rng.choices(words, k=4))
+        budget = int(0.1 * len(item))
+        found = decontaminate.ItemFinder([(1, item)], 0.1).find(text)
+        assert bool(found) == bool(decontaminate.best_end(item, text, budget))
+        assert all(a[2] <= b[1] for a, b in zip(found, found[1:]))
+        assert all(decontaminate.best_end(item, text[a:b], budget)[0] == d for _, a, b, d in found)
+        hits += bool(found)
+    assert 300 < hits < 3000
+
+
 def test_vector_search_equals_all_products(spark):
     rng = np.random.default_rng(1)
     rows = [(int(i), [float(x) for x in v]) for i, v in enumerate(rng.integers(-3, 4, (700, 6)) / 4)]
