@@ -112,6 +112,20 @@ def test_passages_are_found_at_any_place(spark):
         assert rows[r.doc_id][1].encode()[r.start : r.end].decode() in " é " + passage
 
 
+def test_every_passage_of_fifty_words_is_found(spark):
+    rng = random.Random(12)
+
+    def prose(n):
+        return " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 7))) for _ in range(n))
+
+    rows = []
+    for i in range(600):
+        passage = prose(50)
+        rows += [(i, f"{prose(9)} {passage} {prose(9)}"), (1000 + i, f"{prose(7)} {passage} {prose(12)}")]
+    got = chunk_dedup.repeated_passages(frame(spark, rows)).collect()
+    assert sorted((r.doc_id, r.sources) for r in got) == [(1000 + i, [i]) for i in range(600)]
+
+
 def test_language_model_counts_and_beats_single_words(spark):
     rng = random.Random(3)
     pairs = {w: rng.sample("abcdefghij", 2) for w in "abcdefghij"}
