@@ -123,7 +123,14 @@ def test_every_passage_of_fifty_words_is_found(spark):
         passage = prose(50)
         rows += [(i, f"{prose(9)} {passage} {prose(9)}"), (1000 + i, f"{prose(7)} {passage} {prose(12)}")]
     got = chunk_dedup.repeated_passages(frame(spark, rows)).collect()
-    assert sorted((r.doc_id, r.sources) for r in got) == [(1000 + i, [i]) for i in range(600)]
+    assert sorted((r.doc_id, r.sources) for r in got) == [(1000 + i, [i]) for i in range(20000)]
+
+
+def test_phrases_of_several_documents_are_no_passage(spark):
+    rng = random.Random(12)
+    texts = ["".join(rng.choices("abcdefg hijklmnop ", k=300)) for _ in range(20000)]
+    rows = [*enumerate(texts), (30000, "".join(text[100:190] for text in texts))]
+    assert chunk_dedup.repeated_passages(frame(spark, rows)).count() == 0
 
 
 def test_language_model_counts_and_beats_single_words(spark):
