@@ -12,7 +12,7 @@ from rivulet.sinks.files import write_table
 from rivulet.sources.tables import read_table
 from rivulet.sources.topics import read_topic
 from rivulet.streaming import jobs
-from rivulet.streaming.runner import read_batches, run, table_stream
+from rivulet.streaming.runner import run, stored_rows, table_stream
 from rivulet.workspace import run_folder
 
 
@@ -85,11 +85,13 @@ def stream_profile_lookup(spark: SparkSession, tables_dir: str, state: str | Non
 
 
 def stream_as_of_enrich(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
-    """Streaming actions enriched with the profiles received so far."""
+    """Streaming actions enriched with the profiles received so far. With
+    ``state`` more input may follow; without it the tables are taken as complete."""
     return jobs.as_of_enrich(
         table_stream(spark, tables_dir, "action_lines"),
         table_stream(spark, tables_dir, "profile_lines"),
         _state(spark, "stream_as_of_enrich", state),
+        complete=state is None,
     )
 
 
@@ -100,6 +102,7 @@ def stream_enrichment_misses(spark: SparkSession, tables_dir: str, state: str |
         table_stream(spark, tables_dir, "action_lines"),
         table_stream(spark, tables_dir, "profile_lines"),
         _state(spark, "stream_enrichment_misses", state),
+        complete=state is None,
     )
 
 
@@ -113,19 +116,20 @@ def stream_window_join(spark: SparkSession, tables_dir: str, state: str | None =
 
 
 def stream_action_enrichment(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
-    """Actions with the profile known when they arrive, one text line each."""
-    state = _state(spark, "stream_action_enrichment", state)
+    """Actions with the profile known when they arrive, one text line each. With
+    ``state`` more input may follow; without it the tables are taken as complete."""
+    complete, state = state is None, _state(spark, "stream_action_enrichment", state)
     lines = [table_stream(spark, tables_dir, name) for name in ("action_lines", "profile_lines")]
     for writer in jobs.action_enrichment(*lines, state):
         run(writer)
-    return read_batches(spark, f"{state}/rows", "seq long, line string").drop("batch")
+    return jobs.enriched_lines(spark, state, complete)
 
 
 def stream_join_report(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Pairs of ticks in the same 10-second window, one text line each."""
     state = _state(spark, "stream_join_report", state)
     run(jobs.join_report(*[table_stream(spark, tables_dir, name) for name in ("left_ticks", "right_ticks")], state))
-    return read_batches(spark, f"{state}/rows", "left_seq long, right_seq long, line string").drop("batch")
+    return stored_rows(spark, state, "left_seq long, right_seq long, line string")
 
 
 def stream_cogroup_report(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:

@@ -6,9 +6,9 @@ state folder, so calling a job again with the same folder after new input
 arrived resumes exactly where the previous run stopped: nothing is counted
 twice and nothing is missed.
 
-Sinks are per-micro-batch writes keyed by batch id (replayed batches replace
-their own output), either appended rows or, for update-mode aggregates, a
-change log whose latest row per key is the current result.
+Results are stored tables that change once per micro-batch (see
+:mod:`rivulet.sinks.steps`): a replayed batch changes nothing, and the number of
+files follows the size of the result, however long a query runs.
 """
 
 from __future__ import annotations
@@ -22,32 +22,32 @@ from rivulet.operators.combine import cogroup_line, join_line, labelled, merge
 from rivulet.operators.enrich import lookup
 from rivulet.operators.keyed import latest as latest_rows
 from rivulet.operators.parse import parse_lines, short_lines
+from rivulet.plans.common import arrival_levels, modified_levels
+from rivulet.sinks.steps import Files, StepTables
 from rivulet.sources.topics import keyed_check
-from rivulet.streaming.runner import append_to, final_state, read_batches, run
-from rivulet.streaming.state import DEFAULT_BUCKETS, as_of_latest, first_versions, new_versions, running_count
+from rivulet.streaming.enrichment import ENRICHED, enriched_so_far, enrichment, release
+from rivulet.streaming.runner import appended, folded, run, steps, stored_rows
+from rivulet.streaming.state import DEFAULT_BUCKETS, first_versions, new_versions, running_totals, sums
 
 
 def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
-def _writer(df: DataFrame, state: str, name: str, mode: str = "append"):
-    return (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(append_to(f"{state}/{name}"))
-        .option("checkpointLocation", f"{state}/checkpoint/{name}")
-    )
+def _write_text(tables: StepTables, rows: Files, schema: str, folder: str) -> None:
+    tables.stored(rows, schema).select("line").write.mode("overwrite").text(folder)
 
 
 def _line_writer(df: DataFrame, state: str) -> DataStreamWriter:
     """Appends rows to a table and their ``line`` to a text sink."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
 
-    def both(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state}/rows/batch={batch_id}")
-        stored = batch.sparkSession.read.parquet(f"{state}/rows/batch={batch_id}")
-        stored.select("line").write.mode("overwrite").text(f"{state}/lines/batch={batch_id}")
+    def both(tables: StepTables, batch: DataFrame, batch_id: int) -> None:
+        rows = tables.write(batch)
+        _write_text(tables, rows, schema, f"{state}/lines/batch={batch_id}")
+        tables.publish(batch_id, add={"rows": rows})
 
-    return df.writeStream.foreachBatch(both).option("checkpointLocation", f"{state}/checkpoint/rows")
+    return steps(df, state, "rows", both)
 
 
 def _actions(lines: DataFrame) -> DataFrame:
@@ -59,66 +59,48 @@ def _profiles(lines: DataFrame) -> DataFrame:
 
 
 def actions_per_user(action_lines: DataFrame, state: str) -> DataFrame:
-    """Continuously updated action count per user (update mode)."""
-    counts = _actions(action_lines).groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt"))
-    run(_writer(counts, state, "changes", "update"))
-    changes = read_batches(_spark(action_lines), f"{state}/changes", "user_id string, cnt bigint")
-    return final_state(changes, ["user_id"])
+    """Continuously updated action count per user."""
+    counted = _actions(action_lines).select("user_id", F.lit(1).cast("long").alias("cnt"))
+    run(folded(counted, state, ["user_id"], sums(["user_id"], "cnt")))
+    return stored_rows(_spark(action_lines), state, "user_id string, cnt long")
 
 
-def running_actions(action_lines: DataFrame, state: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def running_actions(action_lines: DataFrame, state: str) -> DataFrame:
     """Per valid action, its user's count so far; emitted once, never revised."""
     acts = _actions(action_lines).select("seq", "user_id", "event_id")
-    ran = running_count(
-        acts, "user_id", ["seq"], ["seq", "user_id", "event_id"],
-        "seq long, user_id string, event_id string, cnt long", buckets=buckets,
-    )
-    run(_writer(ran, state, "rows"))
-    return read_batches(
-        _spark(action_lines), f"{state}/rows", "seq long, user_id string, event_id string, cnt long"
-    ).drop("batch")
+    run(running_totals(acts, state, "user_id", ["seq"], arrival_levels(F.col("seq"))))
+    return stored_rows(_spark(action_lines), state, "seq long, user_id string, event_id string, cnt long")
 
 
-def running_tick_sum(right: DataFrame, state: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def running_tick_sum(right: DataFrame, state: str) -> DataFrame:
     """Per tick, its key's running sum of readings (null keys as one group,
-    null readings adding nothing); emitted once, kept in state."""
-    schema = "seq long, k string, v int, running_v long"
-    ran = running_count(
-        right.select("seq", "k", "v"), "k", ["seq"], ["seq", "k", "v"], schema, out="running_v", value="v",
-        buckets=buckets,
-    )
-    run(_writer(ran, state, "rows"))
-    return read_batches(_spark(right), f"{state}/rows", schema).drop("batch")
+    null readings adding nothing); emitted once."""
+    ticks = right.select("seq", "k", "v")
+    run(running_totals(ticks, state, "k", ["seq"], arrival_levels(F.col("seq")), value="v", out="running_v"))
+    return stored_rows(_spark(right), state, "seq long, k string, v int, running_v long")
 
 
 def tick_totals(right: DataFrame, state: str) -> DataFrame:
     """Rows and summed readings per key (null keys as one group),
     continuously updated."""
-    totals = right.groupBy("k").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("total_v")
-    )
-    run(_writer(totals, state, "changes", "update"))
-    changes = read_batches(_spark(right), f"{state}/changes", "k string, n_rows bigint, total_v bigint")
-    return final_state(changes, ["k"]).select("k", "n_rows", "total_v")
+    ticks = right.select("k", F.lit(1).cast("long").alias("n_rows"), F.coalesce("v", F.lit(0)).cast("long").alias("total_v"))
+    run(folded(ticks, state, ["k"], sums(["k"], "n_rows", "total_v")))
+    return stored_rows(_spark(right), state, "k string, n_rows long, total_v long")
 
 
 def latest_tick(right: DataFrame, state: str) -> DataFrame:
     """The last tick by arrival per non-null key, whole, continuously
     maintained."""
-    newest = latest_rows(right.where(F.col("k").isNotNull()), ["k"], "seq", ["t", "v"])
-    run(_writer(newest, state, "changes", "update"))
-    changes = read_batches(_spark(right), f"{state}/changes", "k string, seq bigint, t int, v int")
-    return final_state(changes, ["k"]).select("k", "seq", "t", "v")
+    ticks = right.where(F.col("k").isNotNull()).select("k", "seq", "t", "v")
+    run(folded(ticks, state, ["k"], lambda rows: latest_rows(rows, ["k"], "seq", ["t", "v"])))
+    return stored_rows(_spark(right), state, "k string, seq long, t int, v int")
 
 
 def latest_profile(profile_lines: DataFrame, state: str) -> DataFrame:
     """Continuously maintained snapshot: the newest valid line per user."""
-    snap = latest_rows(_profiles(profile_lines), ["user_id"], "seq", ["age", "city"])
-    run(_writer(snap, state, "changes", "update"))
-    changes = read_batches(
-        _spark(profile_lines), f"{state}/changes", "user_id string, seq bigint, age string, city string"
-    )
-    return final_state(changes, ["user_id"]).select("user_id", "seq", "age", "city")
+    profs = _profiles(profile_lines).select("user_id", "seq", "age", "city")
+    run(folded(profs, state, ["user_id"], lambda rows: latest_rows(rows, ["user_id"], "seq", ["age", "city"])))
+    return stored_rows(_spark(profile_lines), state, "user_id string, seq long, age string, city string")
 
 
 def profile_lookup(action_lines: DataFrame, snapshot: DataFrame, state: str) -> DataFrame:
@@ -127,87 +109,79 @@ def profile_lookup(action_lines: DataFrame, snapshot: DataFrame, state: str) ->
     enriched = lookup(acts, snapshot.select("user_id", "age", "city"), "user_id").select(
         "seq", "user_id", "event_id", "age", "city"
     )
-    run(_writer(enriched, state, "rows"))
-    return read_batches(
-        _spark(action_lines), f"{state}/rows",
-        "seq long, user_id string, event_id string, age string, city string",
-    ).drop("batch")
+    run(appended(enriched, state))
+    return stored_rows(
+        _spark(action_lines), state, "seq long, user_id string, event_id string, age string, city string"
+    )
 
 
-_ENRICHED = "seq long, user_id string, event_id string, profile_seq long, age string, city string"
+def as_of_enrich(action_lines: DataFrame, profile_lines: DataFrame, state: str, complete: bool = False) -> DataFrame:
+    """Actions with the latest profile up to their ``seq``, a profile first on a
+    tie; each action is written once, when the profiles have passed it.
 
+    Actions that still wait are in the result too, with the profile known by now.
+    ``complete`` says that no more profiles will come, and writes them."""
+    run(enrichment(action_lines, profile_lines, state))
+    tables = StepTables(_spark(action_lines), f"{state}/rows")
+    if complete:
+        release(tables)
+    return enriched_so_far(tables)
 
-def _enriched(action_lines: DataFrame, profile_lines: DataFrame, buckets: int) -> DataFrame:
-    acts = _actions(action_lines).select(
-        "seq", "user_id", "event_id", F.lit(1).alias("_tag"),
-        F.lit(None).cast("string").alias("age"), F.lit(None).cast("string").alias("city"),
-    )
-    profs = _profiles(profile_lines).select(
-        "seq", "user_id", F.lit(None).cast("string").alias("event_id"), F.lit(0).alias("_tag"), "age", "city"
-    )
-    return as_of_latest(
-        acts.unionByName(profs), "user_id", ["age", "city"], _ENRICHED, ["seq", "user_id", "event_id"],
-        buckets=buckets,
-    )
 
+def action_enrichment(
+    action_lines: DataFrame, profile_lines: DataFrame, state: str
+) -> list[DataStreamWriter]:
+    """Writers of two queries: enriched actions, also as text lines below
+    ``lines``, and lines too short to parse (``quarantine``). Start them with a
+    trigger of your choice, to run until stopped, or pass them to
+    :func:`rivulet.streaming.runner.run`. :func:`enriched_lines` reads the
+    result."""
+    short = short_lines(action_lines, 2, "action").unionByName(short_lines(profile_lines, 3, "profile"))
+    return [
+        enrichment(action_lines, profile_lines, state, emit=_enriched_text(state)),
+        appended(short, state, "quarantine"),
+    ]
 
-def as_of_enrich(
-    action_lines: DataFrame, profile_lines: DataFrame, state: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Actions enriched with the latest profile received so far, in arrival
-    order, a profile first on a tie; each action emitted once."""
-    run(_writer(_enriched(action_lines, profile_lines, buckets), state, "rows"))
-    return read_batches(_spark(action_lines), f"{state}/rows", _ENRICHED).drop("batch")
 
+def _enriched_text(state: str, after: str = ""):
+    def emit(tables: StepTables, rows: Files, step: int) -> None:
+        lines = _enriched_line(tables.stored(rows, ENRICHED)).select("line")
+        lines.write.mode("overwrite").text(f"{state}/lines/batch={step}{after}")
 
-def action_enrichment(
-    action_lines: DataFrame, profile_lines: DataFrame, state: str, buckets: int = DEFAULT_BUCKETS
-) -> list[DataStreamWriter]:
-    """Writers of two queries: enriched actions as text lines (``seq, line``
-    below ``rows``, the text below ``lines``), and lines too short to parse
-    (``quarantine``). Start them with a trigger of your choice, to run until
-    stopped, or pass them to :func:`rivulet.streaming.runner.run`."""
+    return emit
+
+
+def _enriched_line(rows: DataFrame) -> DataFrame:
     line = F.concat_ws(",", "user_id", "event_id", null_as_text("age"), null_as_text("city"))
-    rows = _enriched(action_lines, profile_lines, buckets).select("seq", line.alias("line"))
-    short = short_lines(action_lines, 2, "action").unionByName(short_lines(profile_lines, 3, "profile"))
-    return [_line_writer(rows, state), _writer(short, state, "quarantine")]
+    return rows.select("seq", line.alias("line"))
+
+
+def enriched_lines(spark: SparkSession, state: str, complete: bool = False) -> DataFrame:
+    """``seq, line`` of all actions that :func:`action_enrichment` has taken up;
+    see :func:`as_of_enrich` for those that still wait and for ``complete``."""
+    tables = StepTables(spark, f"{state}/rows")
+    if complete:
+        release(tables, _enriched_text(state, "-rest"))
+    return _enriched_line(enriched_so_far(tables))
 
 
 def enrichment_misses(
-    action_lines: DataFrame, profile_lines: DataFrame, state: str, buckets: int = DEFAULT_BUCKETS
+    action_lines: DataFrame, profile_lines: DataFrame, state: str, complete: bool = False
 ) -> DataFrame:
-    """Per user, maintained over both streams: valid actions, actions that
-    arrived before any profile of the user, and the first profile's seq."""
-    acts = _actions(action_lines).select(
-        "seq", "user_id", "event_id", F.lit(1).alias("_tag"),
-        F.lit(None).cast("string").alias("age"), F.lit(None).cast("string").alias("city"),
-    )
-    profs = _profiles(profile_lines).select(
-        "seq", "user_id", F.lit(None).cast("string").alias("event_id"), F.lit(0).alias("_tag"), "age", "city"
-    )
-    schema = "seq long, user_id string, event_id string, profile_seq long, age string, city string"
-    enriched = as_of_latest(
-        acts.unionByName(profs), "user_id", ["age", "city"], schema, ["seq", "user_id", "event_id"],
-        buckets=buckets,
-    )
-    per_action = enriched.select(
-        "user_id", F.lit(1).alias("_a"), F.col("profile_seq").isNull().cast("int").alias("_m"),
-        F.lit(None).cast("long").alias("_p"),
+    """Per user, over both streams: valid actions, actions that arrived before
+    any profile of the user, and the first profile's seq."""
+    actions = as_of_enrich(action_lines, profile_lines, state, complete)
+    counts = actions.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_actions"), F.count_if(F.col("profile_seq").isNull()).alias("n_missed")
     )
-    per_profile = _profiles(profile_lines).select(
-        "user_id", F.lit(0).alias("_a"), F.lit(0).alias("_m"), F.col("seq").alias("_p")
-    )
-    counts = per_action.unionByName(per_profile).groupBy("user_id").agg(
-        F.sum("_a").cast("long").alias("n_actions"),
-        F.sum("_m").cast("long").alias("n_missed"),
-        F.min("_p").alias("first_profile_seq"),
-    )
-    run(_writer(counts, state, "changes", "update"))
-    changes = read_batches(
-        _spark(action_lines), f"{state}/changes",
-        "user_id string, n_actions bigint, n_missed bigint, first_profile_seq bigint",
-    )
-    return final_state(changes, ["user_id"]).where(F.col("n_actions") > 0)
+    firsts = _profiles(profile_lines).select("user_id", F.col("seq").alias("first_profile_seq"))
+
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(F.min("first_profile_seq").alias("first_profile_seq"))
+
+    run(folded(firsts, state, ["user_id"], first, "first_profiles"))
+    stored = stored_rows(_spark(action_lines), state, "user_id string, first_profile_seq long", "first_profiles")
+    return counts.join(stored, "user_id", "left")
 
 
 def _timed(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -246,10 +220,8 @@ def window_join(left: DataFrame, right: DataFrame, state: str, size: int = 10) -
         "left_seq", "right_seq", F.col("lk").alias("k"),
         F.unix_seconds(F.col("lw.start")).alias("window_start"),
     )
-    run(_writer(pairs, state, "rows"))
-    return read_batches(
-        _spark(left), f"{state}/rows", "left_seq long, right_seq long, k string, window_start long"
-    ).drop("batch")
+    run(appended(pairs, state))
+    return stored_rows(_spark(left), state, "left_seq long, right_seq long, k string, window_start long")
 
 
 def _open_windows(spark: SparkSession, state: str, name: str) -> DataFrame | None:
@@ -289,9 +261,9 @@ def cogroup_report(
     # pane is still emitted when its window closes, and late rows are dropped.
     rows = side("left", left).unionByName(side("right", right))
     closed = rows.groupBy("k", F.window("ts", f"{size} seconds").alias("w"), "side", "seq", "t", "v").count()
-    run(_writer(closed.select(*lines("w")), state, "rows"))
+    run(appended(closed.select(*lines("w")), state))
     schema = "side string, seq long, k string, window_start long, line string"
-    emitted = read_batches(spark, f"{state}/rows", schema).drop("batch")
+    emitted = stored_rows(spark, state, schema)
     still_open = _open_windows(spark, state, "rows") if include_open else None
     if still_open is None:
         return emitted
@@ -310,8 +282,8 @@ def tick_window_totals(right: DataFrame, state: str, size: int = 5, include_open
         F.count(F.lit(1)).alias("n_rows"), F.sum(F.coalesce("v", F.lit(0))).alias("total_v")
     )
     out = totals.select("k", F.unix_seconds("w.start").alias("window_start"), "n_rows", "total_v")
-    run(_writer(out, state, "rows"))
-    emitted = read_batches(spark, f"{state}/rows", "k string, window_start long, n_rows long, total_v long").drop("batch")
+    run(appended(out, state))
+    emitted = stored_rows(spark, state, "k string, window_start long, n_rows long, total_v long")
     still_open = _open_windows(spark, state, "rows") if include_open else None
     if still_open is None:
         return emitted
@@ -339,8 +311,7 @@ def word_count_rolling(listing: DataFrame, state: str, buckets: int = DEFAULT_BU
 
     Two chained queries, each with its own checkpoint: the first keeps
     per-path state and appends the first-version lines to a folder; the
-    second streams that folder and keeps per-word counts. (Spark allows one
-    pandas state operator per query.)
+    second streams that folder and keeps per-word counts.
     """
     spark = _spark(listing)
     lines_folder = f"{state}/first_version_lines"
@@ -351,22 +322,19 @@ def word_count_rolling(listing: DataFrame, state: str, buckets: int = DEFAULT_BU
         .option("checkpointLocation", f"{state}/checkpoint/first_version_lines")
     )
     occ = _occurrences(spark.readStream.schema(firsts.schema).parquet(lines_folder))
+    order = ["modified_at", "path", "line_no", "pos"]
+    run(running_totals(occ, state, "word", order, modified_levels(F.col("modified_at"))))
     schema = "path string, line_no int, pos int, word string, cnt long"
-    ran = running_count(
-        occ, "word", ["modified_at", "path", "line_no", "pos"], ["path", "line_no", "pos", "word"], schema,
-        buckets=buckets,
-    )
-    run(_writer(ran, state, "rows"))
-    return read_batches(spark, f"{state}/rows", schema).drop("batch")
+    return stored_rows(spark, state, schema)
 
 
 POLL = "2 seconds"
 
 
-def _totals(lines: DataFrame, state: str, spark: SparkSession, poll: str | None) -> DataFrame:
-    counts = _occurrences(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    run(_writer(counts, state, "changes", "update"), poll)
-    return final_state(read_batches(spark, f"{state}/changes", "word string, cnt bigint"), ["word"])
+def _totals(found: DataFrame, state: str, spark: SparkSession, poll: str | None = None) -> DataFrame:
+    """Total per ``word`` of ``found``, updated with every micro-batch."""
+    run(folded(found.select("word", F.lit(1).cast("long").alias("cnt")), state, ["word"], sums(["word"], "cnt")), poll)
+    return stored_rows(spark, state, "word string, cnt long")
 
 
 def word_count_new_files(
@@ -375,24 +343,20 @@ def word_count_new_files(
     """Word totals over a folder polled every ``poll`` where each new file is
     read once, at its first version; updated totals are emitted per
     micro-batch."""
-    return _totals(first_versions(listing, buckets), state, _spark(listing), poll)
+    return _totals(_occurrences(first_versions(listing, buckets)), state, _spark(listing), poll)
 
 
 def word_count_text_folder(lines: DataFrame, state: str, poll: str | None = POLL) -> DataFrame:
     """Word totals over a stream of text lines (for example
     :func:`rivulet.sources.folder.text_folder_stream`), polled every
     ``poll``; updated totals are emitted per micro-batch."""
-    counts = lines.select(F.explode(words("line")).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    run(_writer(counts, state, "changes", "update"), poll)
-    return final_state(read_batches(_spark(lines), f"{state}/changes", "word string, cnt bigint"), ["word"])
+    return _totals(lines.select(F.explode(words("line")).alias("word")), state, _spark(lines), poll)
 
 
 def word_count_rescan(listing: DataFrame, state: str, poll: str | None = POLL) -> DataFrame:
     """Word totals over a folder polled every ``poll`` where every changed
     file is read again in full; updated totals are emitted per micro-batch."""
-    return _totals(new_versions(listing), state, _spark(listing), poll)
+    return _totals(_occurrences(new_versions(listing)), state, _spark(listing), poll)
 
 
 def labelled_merge(int_feed: DataFrame, long_feed: DataFrame, state: str) -> DataFrame:
@@ -400,7 +364,7 @@ def labelled_merge(int_feed: DataFrame, long_feed: DataFrame, state: str) -> Dat
     a text sink."""
     merged = merge([labelled(int_feed, "stream1"), labelled(long_feed, "stream2")])
     run(_line_writer(merged, state))
-    return read_batches(_spark(int_feed), f"{state}/rows", "source string, seq long, line string").drop("batch")
+    return stored_rows(_spark(int_feed), state, "source string, seq long, line string")
 
 
 def _once(records: DataFrame, topic: str, captured: bool) -> DataFrame:
@@ -415,22 +379,13 @@ def keyed_topic_check(records: DataFrame, state: str, topic: str = "test1", capt
     """Records of the keyed-number topic that break its format, quarantined
     per micro-batch as they arrive: ``partition, offset, reason``. With
     ``captured`` (a capture replayed as a stream) copies of a record count once."""
-    run(_writer(keyed_check(_once(records, topic, captured)), state, "quarantine"))
-    return read_batches(
-        _spark(records), f"{state}/quarantine", "partition int, offset bigint, reason string"
-    ).drop("batch")
+    run(appended(keyed_check(_once(records, topic, captured)), state, "quarantine"))
+    return stored_rows(_spark(records), state, "partition int, offset bigint, reason string", "quarantine")
 
 
 def topic_word_count(records: DataFrame, state: str, topic: str = "lines", captured: bool = True) -> DataFrame:
     """Running word totals over a topic's text values. With ``captured`` (a
     capture replayed as a stream) copies of a record count once."""
     text = strip_one_cr(F.make_valid_utf8(F.col("value").cast("string")))
-    counts = (
-        _once(records, topic, captured)
-        .where(F.col("value").isNotNull())
-        .select(F.explode(words(text)).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    run(_writer(counts, state, "changes", "update"))
-    return final_state(read_batches(_spark(records), f"{state}/changes", "word string, cnt bigint"), ["word"])
+    values = _once(records, topic, captured).where(F.col("value").isNotNull())
+    return _totals(values.select(F.explode(words(text)).alias("word")), state, _spark(records))

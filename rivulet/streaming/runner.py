@@ -1,14 +1,14 @@
-"""Reading tables as streams, running queries to the end of their input,
-and change-log sinks whose final state is a plain table."""
+"""Reading tables as streams, running queries to the end of their input, and
+sinks that keep their rows in stored tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from rivulet.sinks.steps import StepTables
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,30 +55,37 @@ def run(writer, poll: str | None = None) -> StreamingQuery:
     return q
 
 
-def append_to(folder: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer that stores micro-batch ``n`` as
-    ``folder/batch=n``, replacing it when a failed batch is replayed - so
-    each batch lands exactly once."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+def steps(
+    stream: DataFrame, state: str, name: str, step: Callable[[StepTables, DataFrame, int], None]
+) -> DataStreamWriter:
+    """Writer of a query that calls ``step(tables, batch, batch_id)`` for every
+    micro-batch that the tables at ``state/name`` don't hold yet. The step must
+    publish them under ``batch_id``, so each micro-batch lands exactly once."""
+    tables = StepTables(stream.sparkSession, f"{state}/{name}")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > tables.step:
+            step(tables, batch, batch_id)
+
+    return stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{state}/checkpoint/{name}")
+
 
-    return write
+def appended(stream: DataFrame, state: str, name: str = "rows") -> DataStreamWriter:
+    """Writer of a query that appends its rows to a stored table."""
+    return steps(stream, state, name, lambda tables, batch, i: tables.publish(i, add={"rows": tables.write(batch)}))
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All micro-batches written by :func:`append_to` (``batch`` column
-    added), or an empty frame when none was written."""
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        # Nothing written yet (no micro-batch produced rows).
-        return spark.createDataFrame([], f"{schema}, batch int")
+def folded(
+    stream: DataFrame, state: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], name: str = "rows"
+) -> DataStreamWriter:
+    """Writer of a query that merges its rows into a stored table with one row
+    per key (see :meth:`StepTables.fold`)."""
+    return steps(
+        stream, state, name,
+        lambda tables, batch, i: tables.publish(i, replace={"rows": tables.fold("rows", batch, keys, combine)}),
+    )
 
 
-def final_state(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Latest emitted row per key from a change log of update-mode batches."""
-    cols = [c for c in changes.columns if c not in keys and c != "batch"]
-    newest = F.max(F.struct(F.col("batch"), *[F.col(c) for c in cols])).alias("_n")
-    return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_n.{c}").alias(c) for c in cols])
+def stored_rows(spark: SparkSession, state: str, schema: str, name: str = "rows") -> DataFrame:
+    """What :func:`appended` or :func:`folded` have written so far."""
+    return StepTables(spark, f"{state}/{name}").read("rows", schema)

@@ -1,30 +1,27 @@
-"""Per-key state for streams where a row's output depends on all earlier rows
-of its key: running totals, the first or newest version of a file, and as-of
-lookups.
-
-Each operator is a ``groupBy(bucket).applyInPandasWithState`` in append mode,
-where the bucket is a hash of the key: one Python call folds all keys of a
-bucket at once with vectorized pandas, and the bucket's state holds the keys
-and their values as arrays. A row is emitted once and never revised; the state
-lives in the checkpointed state store and survives restarts. Within a
-micro-batch rows are put in order before they are folded; across micro-batches
-arrival order is batch order.
-
-``buckets`` bounds the number of Python calls per micro-batch. Each touched
-bucket rewrites its arrays, so with many keys choose ``buckets`` near the
-number of keys divided by a few thousand.
+"""Operators on streams that remember earlier rows: running totals, and the first
+or every version of a file.
+
+Running totals keep one row per key in a stored table, which each micro-batch joins
+and updates, so a hot key is divided over tasks as in batch jobs. The first version
+of a file is kept in Spark's state store by hash buckets of paths: one pandas call
+handles all new lines of a bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rivulet.operators.keyed import running_total
+from rivulet.sinks.steps import StepTables
+from rivulet.streaming.runner import steps
+
 DEFAULT_BUCKETS = 1024
 
 
@@ -37,60 +34,45 @@ def _batch(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(list(pdfs), ignore_index=True)
 
 
-def running_count(
+def sums(keys: Sequence[str], *columns: str) -> Callable[[DataFrame], DataFrame]:
+    """Adds up ``columns`` of rows with equal ``keys``."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
+
+
+def running_totals(
     stream: DataFrame,
+    state: str,
     key: str,
     order_by: Sequence[str],
-    out_cols: Sequence[str],
-    out_schema: str,
-    out: str = "cnt",
+    levels: tuple[Column, Column],
     value: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Each row with ``out``: per key, the number of rows so far (or, with
-    ``value``, the sum of its non-null values so far), this row included, in
-    ``order_by`` order within a batch and batch order across batches. Null
-    keys form one group. Keys are strings."""
-    order = list(order_by)
-    cols = list(out_cols)
-
-    def fold(b: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _batch(pdfs).sort_values(order, kind="mergesort").reset_index(drop=True)
-        if state.exists:
-            keys, totals, null_total = state.get
-            prior = dict(zip(keys, totals))
-        else:
-            prior, null_total = {}, 0
-        if value is None:
-            steps = np.ones(len(pdf), dtype="int64")
-        else:
-            pdf[value] = pdf[value].astype("Int64")
-            steps = pdf[value].fillna(0).to_numpy(dtype="int64")
-        codes, uniques = pd.factorize(pdf[key], use_na_sentinel=True)
-        # Slot 0 of the base array is the null key, slot c + 1 key code c.
-        base = np.array([null_total] + [prior.get(u, 0) for u in uniques], dtype="int64")
-        running = pd.Series(steps).groupby(codes).cumsum().to_numpy() + base[codes + 1]
-        pdf[out] = running
-        last = pd.Series(np.arange(len(pdf))).groupby(codes).last()
-        for code, row in last.items():
-            if code < 0:
-                null_total = int(running[row])
-            else:
-                prior[uniques[code]] = int(running[row])
-        state.update((list(prior.keys()), list(prior.values()), int(null_total)))
-        yield pdf[cols + [out]]
-
-    return (
-        stream.withColumn("_bucket", key_bucket(F.col(key), buckets))
-        .groupBy("_bucket")
-        .applyInPandasWithState(
-            fold,
-            out_schema,
-            "keys array<string>, totals array<long>, null_total long",
-            "append",
-            GroupStateTimeout.NoTimeout,
+    out: str = "cnt",
+) -> DataStreamWriter:
+    """Writer of a query that appends each row with ``out``: per key, the number
+    of rows so far (or the sum of non-null ``value`` so far), this row included,
+    in ``order_by`` order within a micro-batch and in their order across them.
+    Null keys form one group; keys are strings. ``levels`` are as in
+    :func:`rivulet.operators.keyed.running_total`."""
+    first = F.lit(-(2**62))  # a bucket before all others, for the totals so far
+
+    def step(tables: StepTables, batch: DataFrame, batch_id: int) -> None:
+        amount = F.lit(1) if value is None else F.coalesce(value, F.lit(0))
+        rows = batch.select(
+            "*", F.coalesce(F.concat(F.lit("="), key), F.lit("")).alias("_key"), amount.cast("long").alias("_amount")
         )
-    )
+        totals = tables.fold("totals", rows.select("_key", "_amount"), ["_key"], sums(["_key"], "_amount"))
+        known = [part for part in totals if part in tables.files("totals")]
+        marked = rows.withColumn("_row", F.lit(True))
+        if known:
+            so_far = tables.read("totals", "_key string, _amount long", known)
+            so_far = so_far.join(rows.select("_key").distinct(), "_key", "left_semi")
+            marked = marked.unionByName(so_far, allowMissingColumns=True)
+        fine, mid = (F.coalesce(level, first) for level in levels)
+        ran = running_total(marked, ["_key"], order_by, fine, mid, F.col("_amount"), out)
+        written = tables.write(ran.where("_row").select(*batch.columns, out))
+        tables.publish(batch_id, add={"rows": written}, replace={"totals": totals})
+
+    return steps(stream, state, "rows", step)
 
 
 _LINES = "path string, modified_at timestamp, line_no int, line string"
@@ -139,65 +121,3 @@ def new_versions(listing: DataFrame) -> DataFrame:
     older than those before, is read in full (a changed file is re-read), each
     line of a version once."""
     return listing.dropDuplicates(["path", "modified_at", "line_no"]).select("path", "modified_at", "line_no", "line")
-
-
-def as_of_latest(
-    tagged: DataFrame,
-    key: str,
-    fields: Sequence[str],
-    out_schema: str,
-    event_cols: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """As-of lookup over a tagged stream of updates (``_tag`` 0) and events
-    (``_tag`` 1) ordered by ``seq`` (an update first on a tie). Every event is
-    emitted once with ``profile_seq`` and ``fields`` of the latest update of
-    its key with a ``seq`` up to its own, or nulls; null keys match nothing.
-    State: per key, the update with the largest ``seq``."""
-    fields = list(fields)
-    ev = list(event_cols)
-    state_schema = "keys array<string>, seqs array<long>, " + ", ".join(f"{f} array<string>" for f in fields)
-
-    def fold(b: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf, prior = _batch(pdfs), {}
-        if state.exists:
-            prior = {k: values for k, *values in zip(*state.get)}
-            # Stored updates take their place among the new rows by their seq.
-            known = [k for k in pdf[key].dropna().unique() if k in prior]
-            stored = pd.DataFrame([[k, *prior[k]] for k in known], columns=[key, "seq", *fields]).assign(_tag=0)
-            pdf = pd.concat([stored, pdf], ignore_index=True) if known else pdf
-        pdf = pdf.sort_values(["seq", "_tag"], kind="mergesort").reset_index(drop=True)
-        codes, uniques = pd.factorize(pdf[key], use_na_sentinel=True)
-        n = len(pdf)
-        is_upd = (pdf["_tag"].to_numpy() == 0) & (codes >= 0)
-        # Position of the latest update of the same key at or before each row.
-        last_upd = pd.Series(np.where(is_upd, np.arange(n), -1)).groupby(codes).cummax().to_numpy()
-        is_ev = pdf["_tag"].to_numpy() == 1
-        found = is_ev & (codes >= 0) & (last_upd >= 0)
-        take = np.maximum(last_upd, 0)
-
-        seqs = pdf["seq"].to_numpy(dtype="int64")
-        pseq = pd.array(seqs[take], dtype="Int64")
-        pseq[~found] = pd.NA
-        out = pd.DataFrame({c: pdf[c].to_numpy()[is_ev] for c in ev})
-        out["profile_seq"] = pseq[is_ev]
-        for f in fields:
-            out[f] = np.where(found, pdf[f].to_numpy(dtype=object)[take], None)[is_ev]
-
-        if is_upd.any():
-            upd_rows = pd.Series(np.flatnonzero(is_upd))
-            last_rows = upd_rows.groupby(codes[is_upd]).last()
-            for code, row in last_rows.items():
-                prior[uniques[code]] = (int(seqs[row]), *[pdf[f].iloc[row] for f in fields])
-        keys = list(prior.keys())
-        state.update(
-            (keys, [prior[k][0] for k in keys], *[[prior[k][1 + j] for k in keys] for j in range(len(fields))])
-        )
-        if len(out):
-            yield out[ev + ["profile_seq", *fields]]
-
-    return (
-        tagged.withColumn("_bucket", key_bucket(F.col(key), buckets))
-        .groupBy("_bucket")
-        .applyInPandasWithState(fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-    )

@@ -191,22 +191,47 @@ def test_enrichment_misses_resume(spark, scratch):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_few_state_buckets_give_the_same_rows(spark, scratch):
-    a, p = f"{scratch}/a", f"{scratch}/p"
-    put(a, 1, ACTION_SCHEMA, STEP1_ACTIONS)
-    put(p, 1, ACTION_SCHEMA, STEP1_PROFILES)
-    jobs.as_of_enrich(stream(spark, a, ACTION_SCHEMA), stream(spark, p, ACTION_SCHEMA), f"{scratch}/s1", buckets=3)
-    jobs.running_actions(stream(spark, a, ACTION_SCHEMA), f"{scratch}/s2", buckets=3)
-    put(a, 2, ACTION_SCHEMA, STEP2_ACTIONS)
-    put(p, 2, ACTION_SCHEMA, STEP2_PROFILES)
-    few = jobs.as_of_enrich(stream(spark, a, ACTION_SCHEMA), stream(spark, p, ACTION_SCHEMA), f"{scratch}/s1", buckets=3)
-    want = enrich_as_of(actions(spark.read.parquet(a)), profiles(spark.read.parquet(p)))
-    assert sorted(few.collect()) == sorted(want.collect())
-    ran = jobs.running_actions(stream(spark, a, ACTION_SCHEMA), f"{scratch}/s2", buckets=3)
-    last = {}
-    for r in sorted(ran.collect()):
-        assert r.cnt == last.get(r.user_id, 0) + 1
-        last[r.user_id] = r.cnt
+def test_enrichment_does_not_depend_on_the_cut_into_batches(spark, scratch):
+    # Made-up lines; user u's profiles come before, between and after its actions.
+    acts = [(s, at(s), line) for s, line in [(3, "u,e1"), (10, "u,e2"), (12, "v,e3"), (20, "u,e4"), (21, "x"), (40, "u,e5")]]
+    profs = [(s, at(s), line) for s, line in [(5, "u,1,A"), (12, "v,2,B"), (15, "short"), (20, "u,3,C"), (30, "u,4,D")]]
+    put(f"{scratch}/all_a", 0, ACTION_SCHEMA, acts)
+    put(f"{scratch}/all_p", 0, ACTION_SCHEMA, profs)
+    want = sorted(
+        enrich_as_of(
+            actions(spark.read.parquet(f"{scratch}/all_a")), profiles(spark.read.parquet(f"{scratch}/all_p"))
+        ).collect()
+    )
+    cuts = {
+        "profiles_behind": [(2, 0), (5, 1), (6, 3), (6, 5)],
+        "actions_behind": [(0, 4), (1, 5), (4, 5), (6, 5)],
+        "in_turn": [(1, 1), (3, 2), (6, 5)],
+    }
+    for name, ends in cuts.items():
+        a, p, state = (f"{scratch}/{name}/{x}" for x in ("a", "p", "state"))
+        for step, ((i, j), (to_i, to_j)) in enumerate(zip([(0, 0), *ends], ends)):
+            put(a, step, ACTION_SCHEMA, acts[i:to_i])
+            put(p, step, ACTION_SCHEMA, profs[j:to_j])
+            got = jobs.as_of_enrich(
+                stream(spark, a, ACTION_SCHEMA), stream(spark, p, ACTION_SCHEMA), state, complete=to_i + to_j == 11
+            )
+        assert sorted(got.collect()) == want, name
+
+
+def test_waiting_actions_are_shown_but_written_once(spark, scratch):
+    a, p, state = f"{scratch}/a", f"{scratch}/p", f"{scratch}/state"
+    put(a, 0, ACTION_SCHEMA, [(10, at(10), "u,e1")])
+    put(p, 0, ACTION_SCHEMA, [(2, at(2), "u,1,A")])
+
+    def lines():
+        return [r.value for r in spark.read.text(f"{state}/lines").collect()]
+
+    for complete in (False, True, True):
+        for writer in jobs.action_enrichment(stream(spark, a, ACTION_SCHEMA), stream(spark, p, ACTION_SCHEMA), state):
+            jobs.run(writer)
+        got = jobs.enriched_lines(spark, state, complete).collect()
+        assert [tuple(r) for r in got] == [(10, "u,e1,1,A")]
+        assert lines() == (["u,e1,1,A"] if complete else [])
 
 
 def test_cogroup_report_goes_on_after_a_resume(spark, scratch):
