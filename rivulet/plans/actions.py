@@ -10,8 +10,6 @@ job puts a whole user in one task.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,37 +250,6 @@ def approx_distinct_users_per_day(spark: SparkSession, tables_dir: str) -> DataF
     return acts.groupBy("day").agg(F.approx_count_distinct("user_id", 0.01).alias("users_est"))
 
 
-def upsert_snapshot(stored: DataFrame, day_profiles: DataFrame) -> DataFrame:
-    """Merge one run of valid profile rows into a stored snapshot: a user's
-    row is replaced whole only by a line with a larger seq, so re-running a
-    run changes nothing."""
-    incoming = snapshot(day_profiles).select("user_id", "seq", "age", "city")
-    return latest(stored.unionByName(incoming), ["user_id"], "seq", ["age", "city"])
-
-
-def profile_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Maintain a stored snapshot by upserting each UTC day's profile lines in
-    day order; every run stores a new version of the table.
-
-    A run selects its day with a range on ``received_at``, which reaches the
-    Parquet scan as a pushed filter, so each run reads only its own day.
-    """
-    state = run_folder(spark, "profile_snapshot_upsert")
-    raw = read_table(spark, tables_dir, "profile_lines")
-    # The list of days with data is one short row per day.
-    days = [r[0] for r in raw.select(utc_day(F.col("received_at")).alias("d")).distinct().orderBy("d").collect()]
-    stored = spark.createDataFrame([], "user_id string, seq bigint, age string, city string")
-    for i, d in enumerate(days):
-        start = datetime.datetime(d.year, d.month, d.day, tzinfo=datetime.timezone.utc)
-        day_lines = raw.where(
-            (F.col("received_at") >= F.lit(start))
-            & (F.col("received_at") < F.lit(start + datetime.timedelta(days=1)))
-        )
-        merged = upsert_snapshot(stored, profiles(day_lines))
-        stored = write_table(merged, f"{state}/snapshot/run={i}", replace=True)
-    return stored
-
-
 __all__ = [
     "action_enrichment",
     "actions_per_user",
@@ -297,7 +264,6 @@ __all__ = [
     "profile_history",
     "profile_lookup",
     "profile_snapshot_export",
-    "profile_snapshot_upsert",
     "profile_versions_per_user",
     "repair_missed_enrichment",
     "running_actions_per_user",

@@ -16,10 +16,13 @@ from rivulet.operators.keyed import running_total
 from rivulet.operators.sketches import approx_distinct, frequent_items
 from rivulet.plans.common import modified_levels
 from rivulet.sinks.files import write_lines, write_table
+from rivulet.sinks.steps import StepTables
 from rivulet.sources.folder import (
     all_version_lines,
     VERSION,
     current_lines,
+    files_of,
+    read_changed_files,
     read_text_folder,
     version_ledger,
 )
@@ -124,6 +127,21 @@ def word_count_changed_files(spark: SparkSession, tables_dir: str, state: str |
     return rescan_changed_files(spark, _listing(spark, tables_dir), state, run_id)
 
 
+def recount_text_folder(spark: SparkSession, folder: str, state: str) -> DataFrame:
+    """Word totals over a folder of text files in which changed files are read
+    again in full. Each call adds the files that are new or changed since the
+    last call with the same ``state``, and opens no others."""
+    tables = StepTables(spark, state)
+    lines = read_changed_files(tables, folder)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("word").agg(F.sum("cnt").alias("cnt"))
+
+    totals = tables.fold("totals", count_words(tokens(lines)), ["word"], add_up)
+    tables.publish(tables.step + 1, add={"ledger": tables.write(files_of(lines))}, replace={"totals": totals})
+    return tables.read("totals", "word string, cnt long")
+
+
 def text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current lines as text files partitioned by their folder's
     date, then read them back as lines."""

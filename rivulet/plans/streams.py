@@ -125,6 +125,13 @@ def stream_action_enrichment(spark: SparkSession, tables_dir: str, state: str |
     return jobs.enriched_lines(spark, state, complete)
 
 
+def stream_action_archive(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Actions archived by UTC day as they arrive, each event once."""
+    state = _state(spark, "stream_action_archive", state)
+    run(jobs.action_archive(table_stream(spark, tables_dir, "action_lines"), state))
+    return stored_rows(spark, state, jobs.ARCHIVED)
+
+
 def stream_join_report(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Pairs of ticks in the same 10-second window, one text line each."""
     state = _state(spark, "stream_join_report", state)

@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import strip_one_cr
+from rivulet.sinks.steps import StepTables
 
 VERSION = ["path", "modified_at"]
 LINE_KEY = ["path", "modified_at", "line_no"]
 COLUMNS = [*LINE_KEY, "line"]
+LEDGER = "path string, modified_at timestamp"
 
 
 def _once(lines: DataFrame) -> DataFrame:
@@ -102,6 +104,52 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, modified_at`` of every file below ``folder`` and the ``location`` to
+    read it from, by the file system's listing alone; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("path").alias("location"),
+    )
+
+
+def read_changed_files(tables: StepTables, folder: str) -> DataFrame:
+    """Lines of the text files below ``folder`` that are new, or have changed
+    since the last call with these tables, as ``path, modified_at, line_no, line``.
+
+    A changed file is read again in full; no other file is opened. Whoever has used
+    the lines adds their files to table ``ledger``, in the step that publishes the
+    result (:func:`files_of`); a job that fails before gets the same files again."""
+    spark = tables.spark
+    known = tables.read("ledger", LEDGER)
+    fresh = list_files(spark, folder).join(known, VERSION, "left_anti")
+    paths = [row.location for row in fresh.select("location").collect()]  # as a scan holds its list of files, too
+    if not paths:
+        return spark.createDataFrame([], f"{LEDGER}, line_no int, line string")
+    # A large file is read by several tasks, each a block of it, so lines are
+    # numbered within their block and moved by the lines of the blocks before.
+    read = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"),
+    )
+    lines = tables.stored(tables.write(read), f"{LEDGER}, block long, id long, line string")
+    blocks = lines.groupBy(*VERSION, "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy(*VERSION).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    line_no = (F.col("id") - F.col("first") + F.col("before") + 1).cast("int")
+    return lines.join(blocks, [*VERSION, "block"]).select(*VERSION, line_no.alias("line_no"), "line")
+
+
+def files_of(lines: DataFrame) -> DataFrame:
+    """The file versions that ``lines`` come from, as ledger entries."""
+    return lines.select(*VERSION).distinct()
+
+
 def text_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the text files of ``folder`` as lines, each new file read once
     when it first appears (a file changed after it was read is not read

@@ -70,9 +70,11 @@ def release(tables: StepTables, emit: Callable[[StepTables, Files, int], None] |
 def enriched_so_far(tables: StepTables) -> DataFrame:
     """All actions with their profile; those that still wait, with the profile
     known by now."""
-    waiting = tables.read("waiting", _ACTION).where(F.col("seq") > tables.notes.get("profiles", -1))
-    rows = tables.read("rows", ENRICHED)
-    return rows.unionByName(enrich_as_of(waiting, tables.read("profiles", _PROFILE))) if tables.files("waiting") else rows
+    rows, passed = tables.read("rows", ENRICHED), tables.notes.get("profiles", -1)
+    if tables.notes.get("actions", -1) <= passed:
+        return rows
+    waiting = tables.read("waiting", _ACTION).where(F.col("seq") > passed)
+    return rows.unionByName(enrich_as_of(waiting, tables.read("profiles", _PROFILE)))
 
 
 def _advance(tables: StepTables, step: int, actions: DataFrame, profiles: DataFrame, passed: dict[str, int], emit) -> None:

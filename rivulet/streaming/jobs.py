@@ -22,7 +22,7 @@ from rivulet.operators.combine import cogroup_line, join_line, labelled, merge
 from rivulet.operators.enrich import lookup
 from rivulet.operators.keyed import latest as latest_rows
 from rivulet.operators.parse import parse_lines, short_lines
-from rivulet.plans.common import arrival_levels, modified_levels
+from rivulet.plans.common import arrival_levels, modified_levels, utc_day
 from rivulet.sinks.steps import Files, StepTables
 from rivulet.sources.topics import keyed_check
 from rivulet.streaming.enrichment import ENRICHED, enriched_so_far, enrichment, release
@@ -184,6 +184,27 @@ def enrichment_misses(
     return counts.join(stored, "user_id", "left")
 
 
+ARCHIVED = "event_id string, day date, seq long, received_at timestamp, user_id string"
+
+
+def action_archive(action_lines: DataFrame, state: str) -> DataStreamWriter:
+    """Writer of a query that archives every event once, by its first valid line,
+    in a table cut by UTC day. Redeliveries add nothing, however late they come:
+    each micro-batch is compared with the event ids of the archive. Lines must
+    arrive in ``seq`` order."""
+
+    def step(tables: StepTables, batch: DataFrame, batch_id: int) -> None:
+        valid = parse_lines(batch, ["user_id", "event_id"], ["seq", "received_at"])
+        first = F.min(F.struct("seq", "received_at", "user_id")).alias("_first")
+        events = valid.groupBy("event_id").agg(first).select(
+            "event_id", utc_day(F.col("_first.received_at")).alias("day"), "_first.*"
+        )
+        fresh = events.join(tables.read("rows", ARCHIVED).select("event_id"), "event_id", "left_anti")
+        tables.publish(batch_id, add={"rows": tables.write(fresh.withColumn("_day", F.col("day")), by="_day")})
+
+    return steps(action_lines, state, "rows", step)
+
+
 def _timed(df: DataFrame, cols: list[str]) -> DataFrame:
     return (
         df.where(F.col("t").isNotNull())

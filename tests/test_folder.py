@@ -1,6 +1,7 @@
 """Watched-folder jobs: incremental re-reading and the text round trip."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -55,3 +56,41 @@ def test_rerunning_a_run_is_idempotent(spark, scratch):
     first = {r.word: r.cnt for r in rescan_changed_files(spark, listing, state, 1).collect()}
     again = {r.word: r.cnt for r in rescan_changed_files(spark, listing, state, 1).collect()}
     assert first == again == {"x": 1, "y": 2}
+
+
+def test_only_changed_files_are_read_again(spark, scratch):
+    from rivulet.plans.folder import recount_text_folder
+    from rivulet.sinks.steps import StepTables
+    from rivulet.sources.folder import read_changed_files
+
+    folder, state = f"{scratch}/in box", f"{scratch}/state"
+    os.makedirs(f"{folder}/below")
+
+    def put(name, text, time):
+        with open(f"{folder}/{name}", "w", newline="") as file:
+            file.write(text)
+        os.utime(f"{folder}/{name}", (time, time))
+
+    def read():
+        lines = read_changed_files(StepTables(spark, state), folder).collect()
+        return sorted((os.path.basename(r.path), r.line_no, r.line) for r in lines)
+
+    big = [f"line {i} " + "x" * (i % 90) for i in range(3000)]
+    put("a.txt", "x y\r\n\nx", 1000)
+    put("below/big.txt", "\n".join(big), 1000)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")  # the large file in several blocks
+    try:
+        assert read() == sorted([("a.txt", 1, "x y\r"), ("a.txt", 2, ""), ("a.txt", 3, "x")] + [
+            ("big.txt", i + 1, line) for i, line in enumerate(big)
+        ])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+    def count():
+        return {r.word: r.cnt for r in recount_text_folder(spark, folder, state).collect() if r.word in ("x", "y", "line")}
+
+    assert count() == {"x": 2 + 3000 // 90 + 1, "y": 1, "line": 3000} and read() == []
+    put("a.txt", "x y\r\n\nx\ny", 2000)  # grows, and is counted again in full
+    assert {name for name, *_ in read()} == {"a.txt"}
+    assert count() == {"x": 4 + 3000 // 90 + 1, "y": 3, "line": 3000} == count()

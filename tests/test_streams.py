@@ -286,3 +286,19 @@ def test_late_older_profile_does_not_replace_a_newer_one(spark, scratch):
     put(p, 2, ACTION_SCHEMA, [(60, at(60), "u,60,old")])
     got = jobs.as_of_enrich(stream(spark, a, ACTION_SCHEMA), stream(spark, p, ACTION_SCHEMA), state)
     assert {(r.event_id, r.profile_seq, r.city) for r in got.collect()} == {("e1", 70, "new"), ("e2", 70, "new")}
+
+
+def test_archive_holds_each_event_once_in_few_files(spark, scratch):
+    src, state = f"{scratch}/actions", f"{scratch}/state"
+    want = {}
+    for step in range(12):  # made-up lines; event e0 comes again every time, over two days
+        rows = [(step * 10 + i, at(step * 9000 + i), f"u{step},e{i * step}") for i in range(3)] + [(step * 10 + 5, at(0), "x")]
+        for seq, time, line in rows[:3]:
+            want.setdefault(line.split(",")[1], (seq, time.date(), line.split(",")[0]))
+        put(src, step, ACTION_SCHEMA, rows)
+        jobs.run(jobs.action_archive(stream(spark, src, ACTION_SCHEMA), state))
+        if step in (0, 8, 9, 11):
+            got = jobs.stored_rows(spark, state, jobs.ARCHIVED).collect()
+            assert sorted((r.event_id, r.seq, r.day, r.user_id) for r in got) == sorted((e, *v) for e, v in want.items())
+    files = jobs.StepTables(spark, f"{state}/rows").files("rows")
+    assert sorted(files) == ["2026-03-02", "2026-03-03"] and max(map(len, files.values())) <= 9
