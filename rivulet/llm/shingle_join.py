@@ -1,14 +1,12 @@
 """Group documents whose sets of word n-grams are similar, by vertical partitioning.
 
-N-grams are ordered by their hash and that order is cut into fragments, which cut
-every document's set in the same places.
-
-* Candidates: two sets with a Jaccard similarity at or over the threshold differ
-  in a bounded number of n-grams. With more fragments than that, at least one is
-  the same in both, so documents are matched on hashes of whole fragments. A
-  passage that many documents share never fills a fragment alone.
-* Verification: candidates that hang together are compared in blocks. The overlap
-  of every pair is counted fragment by fragment and summed.
+* Candidates: n-grams have one global order, in which every set is cut. Two sets
+  with a Jaccard similarity at or over the threshold share a known number of n-grams
+  before their cuts. Of those that several sets have, each set keeps its rarest
+  ones, as many as it takes for similar sets to have one left in common.
+* Verification: candidates that hang together are compared in blocks. The order is
+  cut into fragments; the overlap of every pair is counted fragment by fragment and
+  summed.
 
 Documents with equal sets count as one until the end.
 """
@@ -64,48 +62,17 @@ def shingles(text: str, width: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(scramble(mixed))
 
 
-def size_levels(percent: int, largest: int) -> np.ndarray:
-    """Bounds of size levels such that similar sets lie in the same or in
-    neighbouring levels."""
-    bounds = [1]
-    while bounds[-1] <= largest:
-        bounds.append(100 * bounds[-1] // percent + 1)
-    return np.asarray([*bounds, 100 * bounds[-1] // percent + 1])
+def shared_at_least(size: int, percent: int) -> int:
+    """N-grams that a set of ``size`` and any similar one have in common among
+    the :func:`first_grams` of both."""
+    return max(1, -(-size * percent // 100) // 5)
 
 
-def fragment_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the set and hash for every fragment of every set, such that
-    any two similar but unequal sets have a hash in common."""
-    sizes = np.asarray([len(s) for s in sets])
-    bounds = size_levels(percent, int(sizes.max(initial=1)))
-    level = np.searchsorted(bounds, sizes, side="right") - 1
-    owner, grams = np.repeat(np.arange(len(sets)), sizes), np.concatenate([*sets, np.empty(0, "uint64")])
-    out_owner, out_key = [], []
-    exposed = np.zeros(len(sets), bool)
-    for role in (level, level - 1):  # as the smaller and as the larger of two sets
-        differ = (100 - percent) * (bounds[role + 1] - 1) // percent  # n-grams that two similar sets differ in, at most
-        spare = 3 + differ // 20
-        fragments = differ + 1 + spare
-        used = ((differ > 0) & (role >= 0))[owner]
-        own, gram = owner[used], grams[used]
-        if not len(own):
-            continue
-        fragment = ((gram >> np.uint64(32)) * fragments[own].astype("uint64")) >> np.uint64(32)
-        new = np.flatnonzero(np.r_[True, (own[1:] != own[:-1]) | (fragment[1:] != fragment[:-1])])
-        place = scramble(fragment[new] + (role[own[new]].astype("uint64") << np.uint64(32)))
-        out_owner.append(own[new])
-        out_key.append(np.add.reduceat(scramble(gram), new) ^ place)
-        # Empty fragments match anything. A pair could have only those in common
-        # if both sets have more of them than there are spare fragments.
-        filled = np.bincount(own[new], minlength=len(sets))
-        exposed |= (differ > 0) & (role >= 0) & (fragments - filled > spare)
-    for i in np.flatnonzero(exposed):  # similar sets share one of their first n-grams
-        first = sets[i][: len(sets[i]) * (100 - percent) // 100 + 1]
-        out_owner.append(np.full(len(first), i))
-        out_key.append(first)
-    if not out_owner:
-        return np.empty(0, int), np.empty(0, "int64")
-    return np.concatenate(out_owner), np.concatenate(out_key).view("int64")
+def first_grams(grams: np.ndarray, percent: int) -> np.ndarray:
+    """The first of a set's sorted n-grams. A similar set lacks at most ``100 -
+    percent`` percent of them, so a fifth of the set more holds that many common ones."""
+    lacking = len(grams) - -(-len(grams) * percent // 100)
+    return grams[: lacking + max(1, len(grams) // 5)]
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -152,28 +119,39 @@ def _set_table(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of set ids that tie all sets with a common fragment."""
+    """Pairs ``a, b`` of set ids that tie all similar sets together."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
         for batch in batches:
             for first in range(0, len(batch), 500):
-                sets, ids = [], []
+                ids, least, grams = [], [], []
                 for text in batch.column(0).slice(first, 500).to_pylist():
                     found = shingles(text or "", width, hashes)
                     set_id = int(scramble(found).sum(dtype="uint64"))
                     if len(found) and set_id not in seen:  # copies within a task count once
                         seen.add(set_id)
-                        sets.append(found)
                         ids.append(set_id)
-                if sets:
-                    owner, keys = fragment_keys(sets, percent)
-                    ids = np.asarray(ids, "uint64").view("int64")
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids[owner])], ["key", "b"])
-
-    keys = docs.select("text").mapInArrow(emit, "key long, b long")
-    lowest = F.min("b").over(Window.partitionBy("key"))
-    return keys.withColumn("a", lowest).filter("a < b").select("a", "b").distinct()
+                        least.append(shared_at_least(len(found), percent))
+                        grams.append(first_grams(found, percent))
+                if grams:
+                    times = [len(x) for x in grams]
+                    ids = np.repeat(np.asarray(ids, "uint64").view("int64"), times)
+                    columns = [np.concatenate(grams).view("int64"), ids, np.repeat(np.asarray(least, "int32"), times)]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["gram", "b", "least"])
+
+    # An n-gram of one set alone ties nothing. Of the others, similar sets have `least`
+    # in common, so the most frequent ones are not needed: common phrases tie nothing.
+    grams = docs.select("text").mapInArrow(emit, "gram long, b long, least int")
+    sets = Window.partitionBy("gram")
+    shared = grams.select(
+        "*", F.count("*").over(sets).alias("n"), F.min("b").over(sets).alias("low"), F.max("b").over(sets).alias("high")
+    ).filter("low < high")
+    from_end = F.dense_rank().over(Window.partitionBy("b").orderBy(F.desc("n"), F.desc("gram")))
+    keys = shared.select("gram", "b", (from_end >= F.col("least")).alias("rare")).filter("rare").select("gram", "b")
+    keys = store(keys.distinct(), "shingle_join/keys")  # so that the join can split frequent ones
+    lowest = keys.groupBy("gram").agg(F.min("b").alias("a"))
+    return keys.join(lowest, "gram").filter("a < b").select("a", "b").distinct()
 
 
 def _verified(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:

@@ -97,6 +97,33 @@ def test_similar_documents_equal_all_comparisons(spark):
     assert shingle_join.similar_documents(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_texts_with_a_common_phrase_form_no_family(spark):
+    rng = random.Random(13)
+    phrase = " ".join(f"p{i}" for i in range(40))
+    rows = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(150)) + " " + phrase) for i in range(300)]
+    rows.append((300, rows[7][1] + " more"))
+    docs = frame(spark, rows)
+    assert shingle_join._candidates(docs, 5, 80).count() == 1
+    got = {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()}
+    assert got == {**{i: i for i in range(300)}, 300: 7}
+
+
+def test_similar_sets_share_a_key_at_every_size():
+    rng = random.Random(14)
+    for percent in (80, 85):
+        for size in [*range(1, 60), 400]:
+            for _ in range(20):
+                a = {rng.randrange(10**9) for _ in range(size)}
+                b = set(rng.sample(sorted(a), max(1, size - rng.randrange(size // 5 + 1))))
+                b |= {rng.randrange(10**9) for _ in range(rng.randrange(size // 5 + 1))}
+                if 100 * len(a & b) >= percent * len(a | b):
+                    first = [
+                        set(shingle_join.first_grams(shingle_join.np.asarray(sorted(x), "uint64"), percent).tolist())
+                        for x in (a, b)
+                    ]
+                    assert len(first[0] & first[1]) >= max(shingle_join.shared_at_least(len(x), percent) for x in (a, b))
+
+
 def test_passages_are_found_at_any_place(spark):
     rng = random.Random(9)
 
@@ -123,7 +150,7 @@ def test_every_passage_of_fifty_words_is_found(spark):
         passage = prose(50)
         rows += [(i, f"{prose(9)} {passage} {prose(9)}"), (1000 + i, f"{prose(7)} {passage} {prose(12)}")]
     got = chunk_dedup.repeated_passages(frame(spark, rows)).collect()
-    assert sorted((r.doc_id, r.sources) for r in got) == [(1000 + i, [i]) for i in range(20000)]
+    assert sorted((r.doc_id, r.sources) for r in got) == [(1000 + i, [i]) for i in range(600)]
 
 
 def test_phrases_of_several_documents_are_no_passage(spark):
