@@ -135,14 +135,14 @@ def audit(rows: DataFrame, fanout: int = 2, height: int = 10) -> DataFrame:
         segments = store(_segments(nodes, fanout, height), "merkle/segments")
         layers.append((nodes, segments))
         below = [F.col("tree").alias("below_tree"), F.col("segment").alias("below_segment"), F.col("top").alias("digest")]
-        if segments.filter("segments > 1").head(1):
+        if segments.filter("segments > 1").select("segments").head(1):
             nodes = segments.select("tree", F.col("segment").alias("rank"), F.col("segments").alias("size"), *below)
         elif subroots is None:
             subroots = segments.select("tree", F.col("top").alias("subroot"))
             nodes = store(ranked(segments.select(F.lit("").alias("tree"), *below), "tree", ["below_tree"]), "merkle/subroots")
         else:
             break
-    root = segments.first()["top"]
+    root = segments.select("top").first()["top"]
 
     # Down: the way from a segment's top to the root is followed once for all nodes below.
     way = "digits array<int>, others array<array<string>>"

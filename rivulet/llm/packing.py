@@ -113,18 +113,17 @@ def configurations(histogram: dict[int, int], capacity: int) -> list[tuple[dict[
         present = np.flatnonzero(left)
         used = fractional_cover(lengths[present], left[present], capacity)
         free = {items: capacity - sum(int(lengths[present[i]]) * n for i, n in items) for items in used}
-        usual = int(sum(free[items] * times for items, times in used.items()) / sum(used.values()))
-        placed = 0
+        waste = sum(free[items] * times for items, times in used.items()) / sum(used.values())
+        before = left.sum()
         for items, times in sorted(used.items(), key=lambda x: (free[x[0]], -x[1], x[0])):
-            if free[items] > usual:  # the pieces of a poorly filled sequence are solved again
+            if free[items] > waste and left.sum() < before / 2:  # poorly filled ones are solved again
                 break
             at, counts = np.asarray(items).T
             copies = int(min(np.ceil(times), (left[present[at]] // counts).min()))
             if copies:
                 whole[tuple((int(present[i]), n) for i, n in items)] += copies
                 left[present[at]] -= copies * counts
-                placed += copies * int(counts.sum())
-        if placed < 0.1 * (left.sum() + placed):
+        if left.sum() == before:
             break
     whole += best_fit(lengths, left, capacity)
     return [({int(lengths[i]): n for i, n in items}, copies) for items, copies in sorted(whole.items())]
@@ -146,13 +145,13 @@ def token_pieces(
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenIds.shared(definition.value)
+        encoder = TokenIds(definition.value)
         for batch in batches:
             source, rows = [], []
             for first in range(0, len(batch), 500):
                 texts = batch.column(1).slice(first, 500).to_pylist()
-                for i, ids in enumerate(encoder.encode(texts), first):
-                    ids += end
+                for i, text in enumerate(texts, first):
+                    ids = encoder.encode(text) + end
                     total, start = len(ids) // 4, 0
                     length = total % capacity or capacity
                     piece = 0

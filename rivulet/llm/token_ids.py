@@ -1,92 +1,105 @@
-"""Token ids of texts from a public tokenizer file, with a cache of pieces.
+"""Token ids of texts from a public tokenizer file.
 
-A byte-level BPE never joins characters across a single space or newline that
-stands between two non-blank characters. Cutting a text there gives short pieces
-that repeat all the time, so their ids are looked up instead of computed again.
-A text with any other white space pattern is encoded whole.
+Most files describe a byte-level BPE. :mod:`tiktoken` encodes by the rank of joined
+tokens, twice as fast as :mod:`tokenizers` by its list of merges. Both give the same
+ids if every token, encoded with the tokens ranked before it, ends in the two parts
+that the file merges; that is checked once per file. Other files, and texts that spell
+out an added token, are left to :mod:`tokenizers`.
 """
 
 from __future__ import annotations
 
+import json
 import os
+from typing import NamedTuple
 
 import numpy as np
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The tokenizer's definition as text, to be sent along with a job.
+#: How a byte-level BPE cuts texts before it merges.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+class Tokenizer(NamedTuple):
+    """A tokenizer file: its text, its added tokens, and the rank of every token,
+    which is its id, or nothing if ranks don't decide."""
+
+    definition: str
+    added: list[str]
+    ranks: dict[bytes, int] | None
+
+
+def read_tokenizer(path: str | None = None) -> Tokenizer:
+    """The tokenizer of a file, to be sent along with a job.
 
     ``path`` defaults to ``byte_bpe_50k.json`` in the folder that the
     environment variable ``TOKENIZER_DIR`` names.
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return file.read()
+        definition = file.read()
+    parsed = json.loads(definition)
+    return Tokenizer(definition, [t["content"] for t in parsed.get("added_tokens") or []], _ranks(parsed))
+
+
+def _byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: visible
+    Latin-1 characters for themselves, those from 256 on for the rest in turn."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+
+
+def _ranks(parsed: dict) -> dict[bytes, int] | None:
+    model, cut = parsed["model"], parsed.get("pre_tokenizer") or {}
+    plain = model.get("type") == "BPE" and not any(
+        model.get(x) for x in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")
+    )
+    by_words = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
+    if not plain or not by_words or parsed.get("normalizer"):
+        return None
+    letters = _byte_letters()
+    if not all(letters.keys() >= {*token} for token in model["vocab"]):
+        return None
+    ranks = {bytes(map(letters.__getitem__, token)): i for token, i in model["vocab"].items()}
+    last = -1
+    for merge in model["merges"]:
+        pair = [bytes(map(letters.__getitem__, part)) for part in (merge.split(" ") if isinstance(merge, str) else merge)]
+        rank = ranks.get(b"".join(pair), -1)
+        if rank <= last or _parts(b"".join(pair), rank, ranks) != pair:
+            return None
+        last = rank
+    return ranks
+
+
+def _parts(token: bytes, below: int, ranks: dict[bytes, int]) -> list[bytes]:
+    """``token`` encoded with the tokens ranked ``below`` a limit."""
+    parts = [token[i : i + 1] for i in range(len(token))]
+    while True:
+        joined = [(ranks.get(a + b, below), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
+        rank, i = min(joined, default=(below, 0))
+        if rank >= below:
+            return parts
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
 
 class TokenIds:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes."""
 
-    @classmethod
-    def shared(cls, definition: str) -> TokenIds:
-        """The encoder of this process, with all pieces it knows. It is kept
-        with the installed tokenizer module, as a job's own functions are loaded
-        anew for every task."""
-        import tokenizers
-
-        kept = vars(tokenizers).setdefault("_shared_token_ids", {})
-        if definition not in kept:
-            kept.clear()
-            kept[definition] = cls(definition)
-        return kept[definition]
-
-    def __init__(self, definition: str, most_pieces: int = 1_200_000):
-        """``most_pieces`` bounds the cache, which starts anew when full."""
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._most = most_pieces
-        self._known: dict[str, bytes] = {}
-
-    def _compute(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(e.ids, "<u4").tobytes() for e in encoded]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of every text."""
-        if len(self._known) > self._most:
-            self._known.clear()
-        cut = [_pieces(text) for text in texts]
-        fresh = set().union(*cut).difference(self._known)
-        if blank := {piece for piece in fresh if _has_blank_end(piece)}:
-            cut = [p if blank.isdisjoint(p) else [text] for text, p in zip(texts, cut)]
-            fresh = set().union(*cut).difference(self._known)
-        fresh = list(fresh)
-        for start in range(0, len(fresh), 20_000):
-            part = fresh[start : start + 20_000]
-            self._known.update(zip(part, self._compute(part)))
-        find = self._known.__getitem__
-        ids = [b"".join(map(find, pieces)) for pieces in cut]
-        for pieces in cut if blank else ():  # whole texts don't repeat
-            if len(pieces) == 1:
-                self._known.pop(pieces[0], None)
-        return ids
-
-
-def _has_blank_end(piece: str) -> bool:
-    """Whether white space stood next to white space, or at an end of the text."""
-    word = piece.removeprefix(" ")
-    return piece != "\n" and (not word or word[0].isspace() or word[-1].isspace())
-
-
-def _pieces(text: str) -> list[str]:
-    """The text cut before every space and around every newline."""
-    out: list[str] = []
-    for line in text.split("\n"):
-        first, *rest = line.split(" ")
-        out.append(first)
-        out += [" " + word for word in rest]
-        out.append("\n")
-    out.pop()
-    return out
+    def __init__(self, tokenizer: Tokenizer):
+        self._added, self._by_rank, self._definition, self._exact = tokenizer.added, None, tokenizer.definition, None
+        if tokenizer.ranks:
+            import tiktoken
+
+            self._by_rank = tiktoken.Encoding(
+                "by_rank", pat_str=WORDS, mergeable_ranks=tokenizer.ranks, special_tokens={}
+            )
+
+    def encode(self, text: str) -> bytes:
+        if self._by_rank and not any(token in text for token in self._added):
+            return self._by_rank.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
+        if self._exact is None:
+            import tokenizers
+
+            self._exact = tokenizers.Tokenizer.from_str(self._definition)
+            self._exact.no_truncation()
+            self._exact.no_padding()
+        return np.asarray(self._exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rivulet.llm import decontaminate, packing, personal_data, token_ids, vector_search
 
@@ -111,12 +112,11 @@ def test_vector_search_equals_all_products(spark):
 
 
 def test_pieces_are_exact_and_sequences_gapless(spark):
-    from tokenizers import Tokenizer
 
     texts = ["", None, "a  b\n\nc", " x\t", "one two\nthree it's", "word " * 700, "word " * 700, "<|endoftext|> a b"]
     docs = spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(texts)], DOCS)
     got = packing.pack_documents(docs, capacity=256).orderBy("sequence_id", "offset").collect()
-    tokenizer = Tokenizer.from_str(token_ids.read_tokenizer())
+    tokenizer = Tokenizer.from_str(token_ids.read_tokenizer().definition)
     ids = [np.asarray([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for t in texts]
     end = {}
     for r in got:
@@ -137,3 +137,32 @@ def test_configurations_hold_every_piece_once():
     assert all(sum(length * n for length, n in items.items()) <= 300 for items, _ in whole)
     least = -(-sum(length * n for length, n in histogram.items()) // 300)
     assert sum(copies for _, copies in whole) <= 1.01 * least
+
+
+def test_uneven_lengths_leave_few_pieces_for_best_fit(monkeypatch):
+    left, best_fit = [], packing.best_fit
+
+    def counted(lengths, pieces, capacity):
+        left.append(pieces.sum())
+        return best_fit(lengths, pieces, capacity)
+
+    monkeypatch.setattr(packing, "best_fit", counted)
+    histogram = {1100: 950_000, 2000: 50_000}
+    whole = packing.configurations(histogram, 2048)
+    assert left[0] <= 4 * 2048
+    assert sum(copies for _, copies in whole) == 1_000_000  # no two of them fit together
+    assert {n: sum(items.get(n, 0) * copies for items, copies in whole) for n in histogram} == histogram
+
+
+def test_ids_equal_the_tokenizer_on_odd_white_space_and_words():
+    tokenizer = token_ids.read_tokenizer()
+    assert tokenizer.ranks
+    exact, encoder = Tokenizer.from_str(tokenizer.definition), token_ids.TokenIds(tokenizer)
+    unranked = token_ids.TokenIds(tokenizer._replace(ranks=None))
+    rng = random.Random(21)
+    parts = ["a", "Bc", " ", "  ", "\n\n", "\t", "\r\n", "'s", "é", "12", "!", "\u3000", "\x1c", "\x85", "中", "don't", "<|endoftext|>"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(9))) + "".join(rng.choices("etaoinshrdlu", k=rng.randrange(12)))
+        want = exact.encode(text, add_special_tokens=False).ids
+        assert list(memoryview(encoder.encode(text)).cast("I")) == want
+        assert encoder.encode(text) == unranked.encode(text)
