@@ -2,16 +2,25 @@
 
 ``STAGES`` lists the steps in order. Each takes the session, the documents that
 the step before it kept, and the folder with the other tables. Every result is
-stored as Parquet and read again, so a failed run loses one step at most.
+stored and read again; a run that failed goes on after its last stored step when it
+is given the same folder.
+
+Null texts count as empty. Of documents that are alike the one with the smallest id
+stays; rows without an id are compared with none and stay. An empty table gives no
+sequences.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rivulet.llm import decontaminate, importance_sampling, line_dedup, packing, shingle_join
-from rivulet.llm.common import store
+from rivulet.sinks.steps import StepTables
 from rivulet.sources.tables import read_table
+from rivulet.workspace import run_folder
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,9 +58,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``tables_dir``."""
-    docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, tables_dir), "corpus_pipeline/" + name.replace(" ", "_"))
-    return docs
+def run(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``tables_dir``. Stages that are already
+    stored in ``folder`` are not repeated."""
+    tables = StepTables(spark, folder or run_folder(spark, "corpus_pipeline"))
+    for number, (_, stage) in enumerate(STAGES):
+        if number > tables.step:
+            docs = _kept(tables) if number else read_table(spark, tables_dir, "documents")
+            kept = stage(spark, docs, tables_dir)
+            tables.publish(number, replace={"documents": tables.write(kept)}, notes={"schema": kept.schema.json()})
+    return _kept(tables)
+
+
+def _kept(tables: StepTables) -> DataFrame:
+    return tables.read("documents", StructType.fromJson(json.loads(tables.notes["schema"])))
