@@ -16,9 +16,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.plans import actions, documents, feeds, folder, streams, ticks, topics, users
+from rivulet.plans import actions, daily, documents, feeds, folder, streams, ticks, topics, users
 
-MODULES = (folder, documents, actions, ticks, topics, feeds, users, streams)
+MODULES = (folder, documents, actions, daily, ticks, topics, feeds, users, streams)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

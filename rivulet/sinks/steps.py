@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterable, Sequence
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Part of a table that isn't cut.
 WHOLE = ""
@@ -78,12 +79,12 @@ class StepTables:
         """Folders that hold each part of ``table``."""
         return {part: [folder for folder, _ in files] for part, files in self._tables.get(table, {}).items()}
 
-    def read(self, table: str, schema: str, parts: Iterable[str] | None = None) -> DataFrame:
+    def read(self, table: str, schema: str | StructType, parts: Iterable[str] | None = None) -> DataFrame:
         """``table``, or some of its parts, in the version last published."""
         files = self.files(table)
         return self._scan([f for part in (files if parts is None else parts) for f in files.get(part, [])], schema)
 
-    def _scan(self, folders: list[str], schema: str) -> DataFrame:
+    def _scan(self, folders: list[str], schema: str | StructType) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{folder}" for folder in folders))

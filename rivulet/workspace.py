@@ -35,10 +35,8 @@ def shared_root(spark: SparkSession) -> str:
             f"{_CONF_KEY} is not set; jobs need a folder shared by all executors "
             "(for example an object-store or HDFS path)"
         )
-    root = tempfile.mkdtemp(prefix="rivulet-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(_CONF_KEY, root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

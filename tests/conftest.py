@@ -13,7 +13,6 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="rivulet-test-")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("rivulet-tests")
@@ -24,9 +23,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield session
     session.stop()
 

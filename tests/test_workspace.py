@@ -5,7 +5,8 @@ from rivulet.workspace import run_folder, shared_root
 
 def test_run_folders_live_under_the_shared_checkpoint_folder(spark):
     root = shared_root(spark)
-    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert root == named.rstrip("/") == shared_root(spark)
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and a.startswith(f"{root}/rivulet/job/")
 
