@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 ARRIVAL_FINE_BITS = 33
 ARRIVAL_MID_BITS = 43
 
-# Word occurrences are bucketed by file modification time: a fine bucket is
-# one modification instant (in practice one file version), a mid bucket about
-# 67 seconds of modification times.
-MODIFIED_MID_BITS = 26
+# Word occurrences are bucketed by the position of their line among all lines of
+# a folder: a fine bucket is 65,536 lines, of one file or of many, and a mid
+# bucket 1024 fine ones.
+LINE_FINE_BITS = 16
+LINE_MID_BITS = 26
 
 
 def arrival_levels(seq: Column) -> tuple[Column, Column]:
@@ -27,10 +28,9 @@ def arrival_levels(seq: Column) -> tuple[Column, Column]:
     return F.shiftright(seq, ARRIVAL_FINE_BITS), F.shiftright(seq, ARRIVAL_MID_BITS)
 
 
-def modified_levels(ts: Column) -> tuple[Column, Column]:
-    """Fine and mid bucket numbers of a modification time."""
-    micros = F.unix_micros(ts)
-    return micros, F.shiftright(micros, MODIFIED_MID_BITS)
+def line_levels(position: Column) -> tuple[Column, Column]:
+    """Fine and mid bucket numbers of a line's position in a folder."""
+    return F.shiftright(position, LINE_FINE_BITS), F.shiftright(position, LINE_MID_BITS)
 
 
 def utc_day(ts: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import strip_one_cr, words
 from rivulet.operators.keyed import running_total
 from rivulet.operators.sketches import approx_distinct, frequent_items
-from rivulet.plans.common import modified_levels
+from rivulet.plans.common import line_levels
 from rivulet.sinks.files import write_lines, write_table
 from rivulet.sinks.steps import StepTables
 from rivulet.sources.folder import (
@@ -22,6 +22,7 @@ from rivulet.sources.folder import (
     VERSION,
     current_lines,
     files_of,
+    line_positions,
     read_changed_files,
     read_text_folder,
     version_ledger,
@@ -69,13 +70,17 @@ def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After every word occurrence (ordered by modification time, path, line
     and position), that word's running total so far."""
-    occ = tokens(current_lines(_listing(spark, tables_dir)), ("path", "modified_at", "line_no"))
-    ran = running_total(
-        occ,
-        ["word"],
-        ["modified_at", "path", "line_no", "pos"],
-        *modified_levels(F.col("modified_at")),
-    )
+    listing = _listing(spark, tables_dir)
+    return rolling_counts(current_lines(listing), listing, run_folder(spark, "word_count_rolling"))
+
+
+def rolling_counts(lines: DataFrame, listing: DataFrame, folder: str) -> DataFrame:
+    """``path, line_no, pos, word, cnt`` per word of ``lines``, which come from
+    versions in ``listing``. A very large file, or many files of one
+    modification time, are counted by several tasks. ``folder`` is new and
+    takes the order of the files."""
+    occ = tokens(line_positions(lines, listing, folder), ("path", "line_no", "position"))
+    ran = running_total(occ, ["word"], ["position", "line_no", "pos"], *line_levels(F.col("position")))
     return ran.select("path", "line_no", F.col("pos").cast("int").alias("pos"), "word", "cnt")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import strip_one_cr
+from rivulet.sinks.files import write_table
 from rivulet.sinks.steps import StepTables
 
 VERSION = ["path", "modified_at"]
@@ -38,10 +39,10 @@ def _once(lines: DataFrame) -> DataFrame:
 def _pick_version(lines: DataFrame, pick: Column) -> DataFrame:
     # One small aggregate per path, then a semi join: AQE broadcasts it when
     # its measured size allows, and otherwise both sides shuffle on the
-    # version key, which the de-duplication below reuses without a new
-    # exchange.
+    # version key. The copies are then removed by line, not by version, so that
+    # the lines of a very large file spread over many tasks.
     chosen = lines.groupBy("path").agg(pick.alias("modified_at"))
-    return _once(lines.join(chosen, VERSION, "left_semi"))
+    return _once(lines.join(chosen, VERSION, "left_semi").repartition(*LINE_KEY))
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
@@ -59,6 +60,30 @@ def all_version_lines(lines: DataFrame) -> DataFrame:
     return _once(lines)
 
 
+def line_positions(lines: DataFrame, listing: DataFrame, folder: str) -> DataFrame:
+    """``lines`` with ``position``, a number that rises with ``modified_at``, then
+    ``path``, then ``line_no`` over all versions of ``listing``.
+
+    Versions are cut into ranges of that order, which are stored in ``folder``. The
+    line numbers are added up within each range and, with one row per range,
+    across them, so no task sees more than a range of versions. Positions are not
+    gapless. Lines whose version is not in ``listing``, or has a null, are left out.
+    """
+    sizes = listing.groupBy(*VERSION).agg((F.coalesce(F.max("line_no"), F.lit(0)) + 1).cast("long").alias("size"))
+    ranges = sizes.repartitionByRange("modified_at", "path").withColumn("range", F.spark_partition_id())
+    ranges = write_table(ranges, folder)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy("range").agg(F.sum("size").alias("size"))
+    before = before.select("range", F.sum("size").over(earlier.orderBy("range")).alias("before"))
+    within = F.sum("size").over(earlier.partitionBy("range").orderBy("modified_at", "path"))
+    starts = ranges.withColumn("within", within).join(before, "range")
+    start = F.coalesce("before", F.lit(0)) + F.coalesce("within", F.lit(0))
+    starts = starts.select(*VERSION, start.alias("position"))
+    return lines.join(starts, VERSION).select(
+        *lines.columns, (F.col("position") + F.greatest("line_no", F.lit(0))).alias("position")
+    )
+
+
 def version_ledger(lines: DataFrame) -> DataFrame:
     """One row per distinct file version.
 

@@ -22,12 +22,14 @@ from rivulet.operators.combine import cogroup_line, join_line, labelled, merge
 from rivulet.operators.enrich import lookup
 from rivulet.operators.keyed import latest as latest_rows
 from rivulet.operators.parse import parse_lines, short_lines
-from rivulet.plans.common import arrival_levels, modified_levels, utc_day
+from rivulet.plans.common import arrival_levels, line_levels, utc_day
 from rivulet.sinks.steps import Files, StepTables
+from rivulet.sources.folder import line_positions
 from rivulet.sources.topics import keyed_check
 from rivulet.streaming.enrichment import ENRICHED, enriched_so_far, enrichment, release
 from rivulet.streaming.runner import appended, folded, run, steps, stored_rows
 from rivulet.streaming.state import DEFAULT_BUCKETS, first_versions, new_versions, running_totals, sums
+from rivulet.workspace import run_folder
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -343,8 +345,12 @@ def word_count_rolling(listing: DataFrame, state: str, buckets: int = DEFAULT_BU
         .option("checkpointLocation", f"{state}/checkpoint/first_version_lines")
     )
     occ = _occurrences(spark.readStream.schema(firsts.schema).parquet(lines_folder))
-    order = ["modified_at", "path", "line_no", "pos"]
-    run(running_totals(occ, state, "word", order, modified_levels(F.col("modified_at"))))
+    order = ["position", "line_no", "pos"]
+
+    def place(batch: DataFrame) -> DataFrame:
+        return line_positions(batch, batch, run_folder(spark, "word_count_rolling"))
+
+    run(running_totals(occ, state, "word", order, line_levels(F.col("position")), prepare=place))
     schema = "path string, line_no int, pos int, word string, cnt long"
     return stored_rows(spark, state, schema)
 

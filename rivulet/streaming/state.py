@@ -47,17 +47,19 @@ def running_totals(
     levels: tuple[Column, Column],
     value: str | None = None,
     out: str = "cnt",
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataStreamWriter:
     """Writer of a query that appends each row with ``out``: per key, the number
     of rows so far (or the sum of non-null ``value`` so far), this row included,
     in ``order_by`` order within a micro-batch and in their order across them.
     Null keys form one group; keys are strings. ``levels`` are as in
-    :func:`rivulet.operators.keyed.running_total`."""
+    :func:`rivulet.operators.keyed.running_total`. ``prepare`` adds columns to each
+    micro-batch for ``order_by`` and ``levels``, which are not written."""
     first = F.lit(-(2**62))  # a bucket before all others, for the totals so far
 
     def step(tables: StepTables, batch: DataFrame, batch_id: int) -> None:
         amount = F.lit(1) if value is None else F.coalesce(value, F.lit(0))
-        rows = batch.select(
+        rows = (prepare(batch) if prepare else batch).select(
             "*", F.coalesce(F.concat(F.lit("="), key), F.lit("")).alias("_key"), amount.cast("long").alias("_amount")
         )
         totals = tables.fold("totals", rows.select("_key", "_amount"), ["_key"], sums(["_key"], "_amount"))

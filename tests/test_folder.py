@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
-from rivulet.plans.folder import rescan_changed_files
+from rivulet.plans.common import line_levels
+from rivulet.plans.folder import rescan_changed_files, rolling_counts, tokens
 from rivulet.sinks.files import read_lines, write_lines
 from rivulet.functions.text import strip_one_cr
+from rivulet.sources.folder import current_lines, line_positions
 
 SCHEMA = "path string, modified_at timestamp, line_no int, line string"
 
@@ -94,3 +96,32 @@ def test_only_changed_files_are_read_again(spark, scratch):
     put("a.txt", "x y\r\n\nx\ny", 2000)  # grows, and is counted again in full
     assert {name for name, *_ in read()} == {"a.txt"}
     assert count() == {"x": 4 + 3000 // 90 + 1, "y": 3, "line": 3000} == count()
+
+
+def test_positions_follow_time_path_and_line(spark, scratch):
+    rows = [(f"f{i * 7 % 50:02}", at(i % 3), n, "x") for i in range(50) for n in range(1, 2 + i % 4)]
+    rows += [("f00", at(1), 1, "newer"), ("none", None, 1, "x"), ("f01", at(9), None, "no number")]
+    listing = spark.createDataFrame(rows, SCHEMA)
+    got = line_positions(listing, listing, f"{scratch}/order").orderBy("position").collect()
+    assert len({r.position for r in got}) == len(got) == sum(r[1] is not None for r in rows)
+    keys = [(r.modified_at, r.path, r.line_no or 0) for r in got]
+    assert keys == sorted(keys)
+
+
+def test_rolling_counts_spread_large_files_and_equal_times(spark, scratch):
+    n = F.col("id")
+    large = spark.range(150_000).select(F.lit("large").alias("path"), (n + 1).alias("line_no"))
+    small = spark.range(90_000).select(F.format_string("s%05d", n % 30_000).alias("path"), F.expr("id div 30000"))
+    listing = large.union(small).select(
+        "path",
+        F.lit(at(0)).alias("modified_at"),
+        F.col("line_no").cast("int").alias("line_no"),
+        F.concat(F.lit("the "), F.col("line_no") % 5).alias("line"),
+    )
+    lines = current_lines(listing)
+    got = rolling_counts(lines, listing, f"{scratch}/order")
+    order = Window.partitionBy("word").orderBy("path", "line_no", "pos")
+    want = tokens(lines).withColumn("cnt", F.row_number().over(order).cast("long")).select(*got.columns)
+    assert got.count() == 480_000 and got.exceptAll(want).isEmpty()
+    buckets = line_positions(lines, listing, f"{scratch}/again").groupBy(line_levels(F.col("position"))[0]).count()
+    assert buckets.count() == 4 and buckets.agg(F.max("count")).first()[0] <= 2**16
