@@ -4,7 +4,8 @@
   with a Jaccard similarity at or over the threshold share a known number of n-grams
   before their cuts. Of those that several sets have, each set keeps its rarest
   ones, as many as it takes for similar sets to have one left in common.
-* Verification: candidates that hang together are compared in blocks. The order is
+* Families: candidates that hang together. Large ones are divided by a closer search.
+* Verification: the members of a family are compared in blocks. The order is
   cut into fragments; the overlap of every pair is counted fragment by fragment and
   summed.
 
@@ -13,11 +14,12 @@ Documents with equal sets count as one until the end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from rivulet.llm.common import store
@@ -27,6 +29,12 @@ from rivulet.sources.tables import read_table
 #: Documents of a family that are compared in one block, and n-grams per fragment then.
 BLOCK, COLUMNS = 512, 4096
 
+#: Bytes of text that are hashed together, and the length from which a word is hashed by itself.
+HASHED_BYTES, LONG_WORD = 500_000, 64
+
+SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+FIRST_BYTES = np.asarray([(1 << 8 * n) - 1 for n in range(9)], "uint64")
+
 
 def scramble(x: np.ndarray) -> np.ndarray:
     """A well-mixed 64-bit hash of 64-bit numbers."""
@@ -35,31 +43,62 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class WordHashes(dict):
-    """Hash of a word, computed once; starts anew when it has grown large."""
-
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
-
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingles(text: str, width: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of a text's ``width``-word n-grams. Letters A-Z
-    count as lower case and ASCII white space separates words. A text with
-    fewer words has them all as its only n-gram; without words it has none."""
-    words = text.encode().lower().split()
-    if not words:
-        return np.empty(0, "uint64")
-    found = np.fromiter(map(hashes.__getitem__, words), "uint64", len(words))
-    width = min(width, len(words))
-    mixed = np.full(len(words) - width + 1, width, "uint64")
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a text, and where it starts. All words are hashed
+    together, 8 bytes of each at a time; the few long ones one by one."""
+    letters = np.frombuffer(b" " + text + bytes(8), "uint8")
+    space = SPACE[letters[: len(text) + 2]]
+    space[-1] = True
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    found = scramble(sizes.astype("uint64"))
+    eights = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))
+    for done in range(0, min(LONG_WORD, int(sizes.max(initial=0))), 8):
+        rest = np.flatnonzero(sizes > done)
+        found[rest] = scramble(found[rest] ^ eights[starts[rest] + done] & FIRST_BYTES[np.minimum(sizes[rest] - done, 8)])
+    for i in np.flatnonzero(sizes > LONG_WORD):
+        found[i] = xxhash.xxh3_64_intdigest(letters[starts[i] : starts[i] + sizes[i]])
+    return found, starts - 1
+
+
+def mixed_words(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every ``width`` successive words."""
+    mixed = np.full(max(0, len(words) - width + 1), width, "uint64")
     for i in range(width):
-        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + found[i : len(words) - width + 1 + i]
-    return np.unique(scramble(mixed))
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + words[i : len(mixed) + i]
+    return scramble(mixed)
+
+
+def shingles(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray]:
+    """For each text, the sorted distinct hashes of its ``width``-word n-grams.
+    Letters A-Z count as lower case and ASCII white space separates words. A text
+    with fewer words has them all as its only n-gram; without words it has none."""
+
+    def hashed(raw: list[bytes]) -> Iterator[np.ndarray]:
+        words, starts = word_hashes(b" ".join(raw))
+        ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in raw])).tolist()
+        grams = mixed_words(words, width)
+        for start, end in zip([0, *ends], ends):
+            if 0 < end - start < width:
+                yield mixed_words(words[start:end], end - start)
+            else:
+                own = np.sort(grams[start : max(start, end - width + 1)])
+                yield own[np.append(True, own[1:] != own[:-1])] if len(own) else own
+
+    raw, size = [], 0
+    for text in texts:
+        raw.append((text or "").encode().lower())
+        size += len(raw[-1])
+        if size > HASHED_BYTES:
+            yield from hashed(raw)
+            raw, size = [], 0
+    if raw:
+        yield from hashed(raw)
+
+
+def set_id(grams: np.ndarray) -> int:
+    """A number that equal sets of n-grams have in common, as a signed 64-bit one."""
+    return int(grams.sum(dtype="uint64").view("int64"))
 
 
 def shared_at_least(size: int, percent: int) -> int:
@@ -108,41 +147,49 @@ def _set_table(docs: DataFrame, width: int) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = [shingles(text or "", width, hashes) for text in batch.column(1).to_pylist()]
-            ids = np.asarray([scramble(s).sum(dtype="uint64") for s in sets], "uint64").view("int64")
-            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids)]
+            sets = [(len(grams), set_id(grams)) for grams in shingles(batch.column(1).to_pylist(), width)]
+            sizes, ids = np.asarray(sets, "int64").reshape(-1, 2).T
+            columns = [batch.column(0), pa.array(sizes), pa.array(ids)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
 
     return docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {id_type}, n_shingles long, set_id long")
 
 
 def _candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of set ids that tie all similar sets together."""
+    """Pairs ``a, b`` of set ids that tie all similar sets together.
+
+    If ``docs`` have a ``family``, only sets of the same one are tied, and all of
+    their n-grams are looked at, not just the first: fewer unlike sets are tied then."""
+    within = "family" in docs.columns
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = WordHashes(), set()
+        seen = set()
         for batch in batches:
             for first in range(0, len(batch), 500):
                 ids, least, grams = [], [], []
-                for text in batch.column(0).slice(first, 500).to_pylist():
-                    found = shingles(text or "", width, hashes)
-                    set_id = int(scramble(found).sum(dtype="uint64"))
-                    if len(found) and set_id not in seen:  # copies within a task count once
-                        seen.add(set_id)
-                        ids.append(set_id)
-                        least.append(shared_at_least(len(found), percent))
-                        grams.append(first_grams(found, percent))
+                part = batch.slice(first, 500)
+                families = np.asarray(part.column(1) if within else np.zeros(len(part), "int64")).view("uint64")
+                for found, family in zip(shingles(part.column(0).to_pylist(), width), families):
+                    own = set_id(found)
+                    if len(found) and own not in seen:  # copies within a task count once
+                        seen.add(own)
+                        ids.append(own)
+                        if within:
+                            least.append(-(-len(found) * percent // 100))
+                            grams.append(scramble(found ^ family))
+                        else:
+                            least.append(shared_at_least(len(found), percent))
+                            grams.append(first_grams(found, percent))
                 if grams:
                     times = [len(x) for x in grams]
-                    ids = np.repeat(np.asarray(ids, "uint64").view("int64"), times)
+                    ids = np.repeat(np.asarray(ids, "int64"), times)
                     columns = [np.concatenate(grams).view("int64"), ids, np.repeat(np.asarray(least, "int32"), times)]
                     yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["gram", "b", "least"])
 
     # An n-gram of one set alone ties nothing. Of the others, similar sets have `least`
     # in common, so the most frequent ones are not needed: common phrases tie nothing.
-    grams = docs.select("text").mapInArrow(emit, "gram long, b long, least int")
+    grams = docs.select("text", *["family"] * within).mapInArrow(emit, "gram long, b long, least int")
     sets = Window.partitionBy("gram")
     shared = grams.select(
         "*", F.count("*").over(sets).alias("n"), F.min("b").over(sets).alias("low"), F.max("b").over(sets).alias("high")
@@ -154,6 +201,30 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return keys.join(lowest, "gram").filter("a < b").select("a", "b").distinct()
 
 
+def _families(docs: DataFrame, first: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``family, doc_id`` of the documents in ``first`` that may have similar ones,
+    which are always of the same family, and ``doc_id, text`` of these documents.
+
+    In a large corpus many unlike texts share some phrases and so hang together.
+    Families of many blocks, for which comparing all members costs more than a
+    search, are therefore searched again by themselves, as long as that leaves at
+    most half of their members."""
+    small, texts, searched, before = None, None, docs, float("inf")
+    while True:
+        tied = connected_components(_candidates(searched, width, percent))
+        found = tied.select(F.col("node").alias("set_id"), F.col("component").alias("family")).join(first, "set_id")
+        found = store(found.select("family", "doc_id").distinct(), "shingle_join/families")
+        if texts is None:
+            texts = store(docs.join(found.select("doc_id"), "doc_id").dropDuplicates(["doc_id"]), "shingle_join/texts")
+        large = found.groupBy("family").agg(F.count("*").alias("members")).filter(F.col("members") > 8 * BLOCK)
+        left = large.agg(F.sum("members")).first()[0] or 0
+        if not left or 2 * left > before:
+            return (small.unionByName(found) if small else found), texts
+        rest = found.join(large, "family", "left_anti")
+        small, before = small.unionByName(rest) if small else rest, left
+        searched = found.join(large, "family", "left_semi").join(texts, "doc_id")
+
+
 def _verified(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a, b`` between ``doc_id`` s of the same ``family`` that join the
     same documents as all similar pairs do.
@@ -163,15 +234,14 @@ def _verified(members: DataFrame, docs: DataFrame, width: int, percent: int) ->
     sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     blocks = members.join(sizes, "family").withColumn("block", F.pmod(F.hash("doc_id"), F.col("blocks")))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != F.col("block")) | (F.col("blocks") == 1))
-    texts = blocks.join(docs, "doc_id").dropDuplicates(["doc_id"])
+    texts = blocks.join(docs, "doc_id")
     pairs = texts.withColumn("other", F.explode(others)).select(
         "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "text"
     )
     id_type = members.schema["doc_id"].dataType.simpleString()
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        hashes = WordHashes()
-        root = similar_sets([shingles(text, width, hashes) for text in group["text"]], percent)
+        root = similar_sets([*shingles(group["text"], width)], percent)
         ids = group["doc_id"].to_numpy()
         tied = root != np.arange(len(ids))
         return pd.DataFrame({"a": ids[root[tied]], "b": ids[tied]})
@@ -192,9 +262,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     first = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     first = store(first, "shingle_join/first")
 
-    families = connected_components(_candidates(docs, width, percent))
-    members = families.select(F.col("node").alias("set_id"), F.col("component").alias("family")).join(first, "set_id")
-    verified = _verified(members.select("doc_id", "family"), docs, width, percent)
+    members, texts = _families(docs, first, width, percent)
+    verified = _verified(members, texts, width, percent)
     linked = connected_components(verified).withColumnRenamed("node", "doc_id")
 
     components = first.join(linked, "doc_id", "left").select(

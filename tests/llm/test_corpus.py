@@ -108,6 +108,33 @@ def test_texts_with_a_common_phrase_form_no_family(spark):
     assert got == {**{i: i for i in range(300)}, 300: 7}
 
 
+def test_unlike_texts_that_hang_together_are_not_compared(spark, monkeypatch):
+    passages = [" ".join(f"p{i}x{j}" for j in range(40)) for i in range(22)]
+    own = [" ".join(f"own{i}x{j}" for j in range(40)) for i in range(121)]
+    rows = [(i, f"{passages[i % 11]} {passages[11 + i // 11]} {own[i]}") for i in range(121)]
+    rows.append((121, rows[7][1] + " more"))
+    compared, verified = [], shingle_join._verified
+
+    def counted(members, *rest):
+        compared.append(members.count())
+        return verified(members, *rest)
+
+    monkeypatch.setattr(shingle_join, "BLOCK", 6)
+    monkeypatch.setattr(shingle_join, "_verified", counted)
+    got = {r.doc_id: r.component_id for r in shingle_join.similar_documents(frame(spark, rows)).collect()}
+    assert got == {**{i: i for i in range(121)}, 121: 7}
+    assert compared == [2]
+
+
+def test_words_of_any_length_and_bytes_give_n_grams():
+    texts = [None, " ", "a", "A", "a\0", "b\x0bC  d\te", "B c\x1fd e", "é É", "z" * 200, "z" * 201, "q " * 9, "Q q q q", "abcdefgh i j k"]
+    words = [(text or "").encode().lower().split() for text in texts]
+    want = [{tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set() for w in words]
+    got = [frozenset(grams.tolist()) for grams in shingle_join.shingles(texts, 4)]
+    assert [*map(len, got)] == [*map(len, want)]
+    assert all((a == b) == (c == d) for a, c in zip(got, want) for b, d in zip(got, want))
+
+
 def test_similar_sets_share_a_key_at_every_size():
     rng = random.Random(14)
     for percent in (80, 85):
