@@ -43,6 +43,12 @@ def snapshot(valid_profiles: DataFrame) -> DataFrame:
     return latest(valid_profiles, ["user_id"], "seq", ["age", "city"])
 
 
+def upsert_snapshot(stored: DataFrame, day_profiles: DataFrame) -> DataFrame:
+    """Merge valid profile rows into a snapshot: a user's row is replaced whole
+    only by a line with a larger seq, so merging them again changes nothing."""
+    return latest(stored.unionByName(snapshot(day_profiles)), ["user_id"], "seq", ["age", "city"])
+
+
 def _actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return actions(read_table(spark, tables_dir, "action_lines"))
 
