@@ -29,6 +29,9 @@ LINE_KEY = ["path", "modified_at", "line_no"]
 COLUMNS = [*LINE_KEY, "line"]
 LEDGER = "path string, modified_at timestamp"
 
+#: Positions of one range of file versions: 2**44 lines, which leaves room for 2**19 ranges.
+RANGE_BITS = 44
+
 
 def _once(lines: DataFrame) -> DataFrame:
     # Rows equal in (path, modified_at, line_no) are whole-row copies, so a
@@ -65,20 +68,16 @@ def line_positions(lines: DataFrame, listing: DataFrame, folder: str) -> DataFra
     ``path``, then ``line_no`` over all versions of ``listing``.
 
     Versions are cut into ranges of that order, which are stored in ``folder``. The
-    line numbers are added up within each range and, with one row per range,
-    across them, so no task sees more than a range of versions. Positions are not
+    line numbers are added up within each range, and each range has positions of
+    its own, so no task sees more than a range of versions. Positions are not
     gapless. Lines whose version is not in ``listing``, or has a null, are left out.
     """
     sizes = listing.groupBy(*VERSION).agg((F.coalesce(F.max("line_no"), F.lit(0)) + 1).cast("long").alias("size"))
     ranges = sizes.repartitionByRange("modified_at", "path").withColumn("range", F.spark_partition_id())
     ranges = write_table(ranges, folder)
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    before = ranges.groupBy("range").agg(F.sum("size").alias("size"))
-    before = before.select("range", F.sum("size").over(earlier.orderBy("range")).alias("before"))
-    within = F.sum("size").over(earlier.partitionBy("range").orderBy("modified_at", "path"))
-    starts = ranges.withColumn("within", within).join(before, "range")
-    start = F.coalesce("before", F.lit(0)) + F.coalesce("within", F.lit(0))
-    starts = starts.select(*VERSION, start.alias("position"))
+    earlier = Window.partitionBy("range").orderBy("modified_at", "path").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.shiftleft(F.col("range").cast("long"), RANGE_BITS) + F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    starts = ranges.select(*VERSION, start.alias("position"))
     return lines.join(starts, VERSION).select(
         *lines.columns, (F.col("position") + F.greatest("line_no", F.lit(0))).alias("position")
     )

@@ -125,3 +125,21 @@ def test_rolling_counts_spread_large_files_and_equal_times(spark, scratch):
     assert got.count() == 480_000 and got.exceptAll(want).isEmpty()
     buckets = line_positions(lines, listing, f"{scratch}/again").groupBy(line_levels(F.col("position"))[0]).count()
     assert buckets.count() == 4 and buckets.agg(F.max("count")).first()[0] <= 2**16
+
+
+def test_line_positions_follow_time_and_path_over_several_ranges(spark, scratch):
+    """Every file version gets later positions than those before it, whichever range holds it."""
+    # File names and times made up for the test.
+    versions = [(f"f{i * 7 % 40:02}", i // 3) for i in range(40)]
+    lines = [(path, at, n, "a b") for path, at in versions for n in (1, 2, 5)]
+    listing = spark.createDataFrame(lines, "path string, at long, line_no int, line string")
+    listing = listing.select("path", F.timestamp_seconds("at").alias("modified_at"), "line_no", "line")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", False)  # which would bring so few rows into one range
+        placed = line_positions(listing, listing, f"{scratch}/ranges").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert spark.read.parquet(f"{scratch}/ranges").select("range").distinct().count() > 1
+    by_position = [(r.modified_at, r.path, r.line_no) for r in sorted(placed, key=lambda r: r.position)]
+    assert len({r.position for r in placed}) == len(lines) and by_position == sorted(by_position)
