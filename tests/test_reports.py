@@ -9,7 +9,7 @@ from rivulet.operators.sessions import sessions
 from rivulet.plans import actions, topics
 from rivulet.sinks.files import read_lines
 from rivulet.streaming import jobs
-from rivulet.streaming.runner import run
+from rivulet.streaming.runner import run, stored_rows
 
 
 def save(df, folder, name):
@@ -96,7 +96,7 @@ def test_streamed_line_reports_go_on_after_a_stop(spark, scratch):
         left = add("left", step, tick)
         right = add("right", [(s + 100, k, t, None) for s, k, t in step], tick + ", v int")
         run(jobs.join_report(left, right, f"{scratch}/join"))
-    pairs = spark.read.parquet(f"{scratch}/join/rows")
+    pairs = stored_rows(spark, f"{scratch}/join", "left_seq long, right_seq long, line string")
     got = sorted((r.left_seq, r.right_seq) for r in pairs.collect())
     assert got == [(1, 101), (1, 105), (2, 102), (5, 101), (5, 105), (6, 106)]
     texts = [r.value for r in read_lines(spark, f"{scratch}/join/lines").collect()]
@@ -105,8 +105,11 @@ def test_streamed_line_reports_go_on_after_a_stop(spark, scratch):
     raw = "seq long, received_at timestamp, line string"
     now = dt.datetime(2026, 1, 1)
     for acts, profs in (([(1, now, "u,e1"), (3, now, "u,e2"), (4, now, "u")], [(2, now, "u,7,Rom")]), ([(6, now, "u,e3")], [(5, now, "u,8,")])):
-        for writer in jobs.action_enrichment(add("acts", acts, raw), add("profs", profs, raw), f"{scratch}/enriched", 4):
+        for writer in jobs.action_enrichment(add("acts", acts, raw), add("profs", profs, raw), f"{scratch}/enriched"):
             run(writer)
-    rows = spark.read.parquet(f"{scratch}/enriched/rows").select("seq", "line")
+    rows = jobs.enriched_lines(spark, f"{scratch}/enriched", complete=True)
     assert sorted(map(tuple, rows.collect())) == [(1, "u,e1,null,null"), (3, "u,e2,7,Rom"), (6, "u,e3,7,Rom")]
-    assert {r.seq for r in spark.read.parquet(f"{scratch}/enriched/quarantine").collect()} == {4, 5}
+    texts = [r.value for r in read_lines(spark, f"{scratch}/enriched/lines").collect()]
+    assert sorted(texts) == sorted(r.line for r in rows.collect())
+    short = stored_rows(spark, f"{scratch}/enriched", "seq long", "quarantine")
+    assert sorted(r.seq for r in short.collect()) == [4, 5]
