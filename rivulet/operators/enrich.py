daily_city_activity: cut only busy users in the as-of lookup (206 to 82 MB shuffled)

Symptom: The daily city report wrote 206 MB and read 322 MB of shuffle data for 0.03 GB of input, and took 1383 CPU seconds a GB.
Evidence: The as-of lookup cuts every user into buckets of about a minute. Most users have one action in a bucket, so the 1.6 million rows gave 1.4 million bucket summaries, which were computed twice and went through four more shuffles.
Fix: Only users with more than 4096 rows are cut, at most the 10,000 busiest ones; all others are looked up after one shuffle by user. The summary is computed once, and actions without a user no longer need a pass of their own.
Effect: at 1 GB of input CPU 788 -> 530 s, shuffle 2.38 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.33 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 403 -> 219 MB; at 6 GB of input CPU 2808 -> 1722 s, shuffle 14.85 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.99 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 470 -> 575 MB; with hot keys, at 1 GB of input CPU 730 -> 429 s, shuffle 2.38 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.33 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 219 MB.

@@ -3,11 +3,12 @@ as-of lookup where the dimension changes over time.
 
 The as-of lookup gives every event the latest update of its key that arrived
 at or before it (an update wins a tie), or nulls, and never revises a row.
-A hot key may hold a third of all events, so the order within a key is cut
+Events and updates are distributed by key once, and a window finds the latest update.
+A hot key may hold a third of all events, so the order within a busy key is cut
 into fine buckets: each bucket's latest update comes from a grouped
 aggregate, the update carried into a bucket from the two-level prefix of
-:mod:`rivulet.operators.prefix`, and the updates inside a bucket from a window
-partitioned by key and fine bucket. No task ever holds a whole key.
+:mod:`rivulet.operators.prefix`, and the updates inside a bucket from the window,
+which is partitioned by key and fine bucket. No task ever holds a whole busy key.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.prefix import carry_in
+from rivulet.operators.prefix import WHOLE_ROWS, carry_in, cut_busy_keys
 
 
 def lookup(events: DataFrame, snapshot: DataFrame, key: str, spread: int = 8) -> DataFrame:
@@ -42,59 +43,33 @@ def as_of(
     fields: Sequence[str],
     levels: Callable[[Column], tuple[Column, Column]],
     matched_order: str,
+    whole_rows: int = WHOLE_ROWS,
 ) -> DataFrame:
     """Every event once, with ``matched_order`` (the ``order`` value of the
     matched update) and ``fields`` from the latest update of the same key with
     ``order`` at most the event's. ``levels`` maps the ``order`` column to its
-    fine and mid bucket numbers (see :mod:`rivulet.operators.prefix`). Null
-    keys match nothing.
+    fine and mid bucket numbers (see :mod:`rivulet.operators.prefix`), by which keys
+    with more than ``whole_rows`` events and updates are cut. Null keys match nothing,
+    and events with a key but no ``order`` are left out.
     """
-    ev_cols = list(events.columns)
     upd = F.struct(F.col(order).alias("o"), *[F.col(f).alias(f) for f in fields])
-    upd_type = updates.select(upd.alias("u")).schema["u"].dataType
-    null_upd = F.lit(None).cast(upd_type)
-    null_ev = F.lit(None).cast(events.select(F.struct(*ev_cols).alias("e")).schema["e"].dataType)
 
-    # Events with a null key match nothing and skip the lookup entirely, so
-    # the lookup joins on plain, non-null keys.
-    keyed = events.where(F.col(key).isNotNull())
-    unkeyed = events.where(F.col(key).isNull()).select(
-        *ev_cols,
-        F.lit(None).cast(events.schema[order].dataType).alias(matched_order),
-        *[F.lit(None).cast(updates.schema[f].dataType).alias(f) for f in fields],
-    )
-
-    tagged = keyed.select(
-        F.col(key).alias("_k"), F.col(order).alias("_o"), F.lit(1).alias("_tag"),
-        null_upd.alias("_u"), F.struct(*ev_cols).alias("_e"),
-    ).unionByName(
-        updates.where(F.col(key).isNotNull()).select(
-            F.col(key).alias("_k"), F.col(order).alias("_o"), F.lit(0).alias("_tag"),
-            upd.alias("_u"), null_ev.alias("_e"),
-        )
-    )
-    fine, mid = levels(F.col("_o"))
-    tagged = tagged.withColumn("_fine", fine).withColumn("_mid", mid)
+    # Events have no `_update`; updates have only that beside key and order.
+    changes = updates.where(F.col(key).isNotNull()).select(key, order, upd.alias("_update"))
+    both = events.unionByName(changes, allowMissingColumns=True)
+    both = cut_busy_keys(both, [key], *levels(F.col(order)), whole_rows)
 
-    # One summary row per (key, fine bucket) holding events or updates: the
-    # newest update in the bucket (a struct max over updates only) or null.
-    upd_buckets = tagged.where(F.col("_tag") == 0).groupBy("_k", "_fine", "_mid").agg(F.max("_u").alias("last"))
-    ev_buckets = tagged.where(F.col("_tag") == 1).select("_k", "_fine", "_mid").distinct()
-    summary = (
-        upd_buckets.unionByName(ev_buckets.withColumn("last", F.lit(None).cast(upd_type)))
-        .groupBy("_k", "_fine", "_mid")
-        .agg(F.max("last").alias("last"))
-    )
-    carried = carry_in(summary, ["_k"], ["last"], "max")
+    # One summary row per busy key and fine bucket: the newest update in it, or null.
+    summary = both.where("_busy").groupBy(key, "_fine", "_mid").agg(F.max("_update").alias("last"))
+    carried = carry_in(summary, [key], ["last"], "max")
 
-    so_far = Window.partitionBy("_k", "_fine").orderBy("_o", "_tag").rowsBetween(
+    is_event = F.col("_update").isNull()
+    so_far = Window.partitionBy(key, "_fine").orderBy(order, is_event).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    seen = tagged.withColumn("_cur", F.max("_u").over(so_far)).where(F.col("_tag") == 1)
-    match = F.coalesce(F.col("_cur"), F.col("carry_last"))
-    found = seen.join(carried, ["_k", "_fine"], "inner").select(
-        *[F.col("_e")[c].alias(c) for c in ev_cols],
-        match["o"].alias(matched_order),
-        *[match[f].alias(f) for f in fields],
+    seen = both.withColumn("_latest", F.max("_update").over(so_far))
+    seen = seen.where(is_event & (F.col(key).isNull() | F.col(order).isNotNull()))
+    match = F.coalesce(F.col("_latest"), F.col("carry_last"))
+    return seen.join(carried, [key, "_fine"], "left").select(
+        *events.columns, match["o"].alias(matched_order), *[match[f].alias(f) for f in fields]
     )
-    return found.unionByName(unkeyed)

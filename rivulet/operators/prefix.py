@@ -12,6 +12,9 @@ bucket, the aggregate of all strictly earlier fine buckets of its key:
   follows the key's time span, not its row count.
 
 Choose fine buckets that hold many rows of a busy key but still fit in one task.
+
+Most keys have few rows, which would lie in nearly as many buckets. Only busy keys
+are therefore cut (:func:`cut_busy_keys`); the others need no summary.
 """
 
 from __future__ import annotations
@@ -22,6 +25,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: A key with more rows than this is busy; so many rows are what a window holds in
+#: memory by default. At most MOST_CUT keys are cut, the busiest ones, so that their
+#: list stays small however large the input is; any other key has less than one in
+#: MOST_CUT rows.
+WHOLE_ROWS, MOST_CUT = 1 << 12, 10_000
+
+
 def _agg(how: str, c: Column) -> Column:
     return F.sum(c) if how == "sum" else F.max(c)
 
@@ -48,6 +58,22 @@ def with_key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, lis
     return df, cols
 
 
+def cut_busy_keys(
+    rows: DataFrame, keys: Sequence[str], fine: Column, mid: Column, whole_rows: int = WHOLE_ROWS
+) -> DataFrame:
+    """Add ``_busy``, whether the row's key has more than ``whole_rows`` rows (true or
+    null), and the bucket numbers ``_fine`` and ``_mid``. These are null if the key
+    stays in one piece. Rows with a null key are always cut."""
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > whole_rows)
+    # Sorted by key, too, so that every evaluation chooses the same ones.
+    busy = sizes.orderBy(F.desc("_rows"), *keys).limit(MOST_CUT).select(*keys, F.lit(True).alias("_busy"))
+    cut = F.col("_busy")
+    for key in keys:
+        cut = cut | F.col(key).isNull()
+    marked = rows.join(F.broadcast(busy), list(keys), "left")
+    return marked.withColumn("_fine", F.when(cut, fine)).withColumn("_mid", F.when(cut, mid))
+
+
 def carry_in(summary: DataFrame, keys: Sequence[str], values: Sequence[str], how: str) -> DataFrame:
     """``keys, _fine, carry_<value>...``: for each fine bucket of ``summary``
     (columns ``keys, _fine, _mid`` and ``values``, one row per
@@ -67,7 +93,9 @@ def carry_in(summary: DataFrame, keys: Sequence[str], values: Sequence[str], how
         *keys, "_mid", *[_agg(how, F.col(f"_m_{v}")).over(before_mid).alias(f"_b_{v}") for v in values]
     )
 
-    joined = within.join(mids, [*keys, "_mid"], "inner")
+    # Every row has a partner. An inner join would filter only one of its sides further
+    # down, and Spark would compute the summary twice.
+    joined = within.join(mids, [*keys, "_mid"], "left")
     return joined.select(
         *keys,
         "_fine",

@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.enrich import as_of, lookup
+from rivulet.operators.prefix import WHOLE_ROWS, cut_busy_keys
 from rivulet.plans.actions import actions, enrich_as_of, profiles, snapshot, upsert_snapshot
 
 
@@ -52,7 +54,12 @@ def test_upsert_is_idempotent_and_ordered(spark):
     assert sorted(older.collect()) == sorted(once.collect())
 
 
-def test_as_of_with_hot_key_matches_brute_force(spark):
+def levels(order):
+    return F.shiftright(order, 4), F.shiftright(order, 8)
+
+
+@pytest.mark.parametrize("whole_rows", [0, 300, WHOLE_ROWS])
+def test_as_of_with_hot_key_matches_brute_force(spark, whole_rows):
     rnd = random.Random(5)
     events, updates = [], []
     for seq in range(1, 2500):
@@ -65,7 +72,7 @@ def test_as_of_with_hot_key_matches_brute_force(spark):
             events.append((seq, user, f"ev{seq}"))
     ev = spark.createDataFrame(events, "seq long, user_id string, event_id string")
     up = spark.createDataFrame(updates, "seq long, user_id string, age string, city string")
-    got = as_of(ev, up, "user_id", "seq", ["age", "city"], lambda c: (F.shiftright(c, 4), F.shiftright(c, 8)), "profile_seq")
+    got = as_of(ev, up, "user_id", "seq", ["age", "city"], levels, "profile_seq", whole_rows)
     want = []
     for seq, user, eid in events:
         cand = [u for u in updates if u[1] == user and u[0] <= seq]
@@ -74,6 +81,32 @@ def test_as_of_with_hot_key_matches_brute_force(spark):
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
 
 
+@pytest.mark.parametrize("whole_rows", [0, WHOLE_ROWS])
+def test_as_of_with_missing_keys_fields_and_positions(spark, whole_rows):
+    # Rows made up for the test.
+    ev = spark.createDataFrame(
+        [(5, None, "a"), (None, None, "b"), (None, "u", "c"), (600, "u", None), (601, "v", "d"), (601, "v", "d"), (2, "", "e")],
+        "seq long, user_id string, event_id string",
+    )
+    up = spark.createDataFrame([(1, None, "1"), (3, "u", "2"), (599, "u", None), (601, "v", "3")], "seq long, user_id string, age string")
+    got = as_of(ev, up, "user_id", "seq", ["age"], levels, "profile_seq", whole_rows)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(
+        [
+            (5, None, "a", None, None), (None, None, "b", None, None), (600, "u", None, 599, None),
+            (601, "v", "d", 601, "3"), (601, "v", "d", 601, "3"), (2, "", "e", None, None),
+        ],
+        key=repr,
+    )
+
+
+def test_only_busy_keys_are_cut(spark):
+    rows = spark.range(40).select("id", F.when(F.col("id") < 30, "busy").when(F.col("id") < 39, "calm").alias("k"))
+    cut = cut_busy_keys(rows, ["k"], *levels(F.col("id")), whole_rows=9)
+    assert {tuple(r) for r in cut.select("k", "_fine", "_mid").collect()} == {
+        ("busy", 0, 0), ("busy", 1, 0), ("calm", None, None), (None, 2, 0)
+    }
+
+
 def test_short_lines_are_quarantined_with_their_field_counts(spark):
     from rivulet.operators.parse import short_lines
 
