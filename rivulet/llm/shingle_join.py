@@ -201,41 +201,43 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return keys.join(lowest, "gram").filter("a < b").select("a", "b").distinct()
 
 
-def _families(docs: DataFrame, first: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """``family, doc_id`` of the documents in ``first`` that may have similar ones,
-    which are always of the same family, and ``doc_id, text`` of these documents.
+def _families(docs: DataFrame, first: DataFrame, width: int, percent: int) -> DataFrame:
+    """``family, members, doc_id, text`` of the documents in ``first`` that may have
+    similar ones, which are always of the same family; ``members`` is its size.
 
     In a large corpus many unlike texts share some phrases and so hang together.
     Families of many blocks, for which comparing all members costs more than a
     search, are therefore searched again by themselves, as long as that leaves at
-    most half of their members."""
-    small, texts, searched, before = None, None, docs, float("inf")
+    most half of their members.
+
+    Texts are stored with their family and its size, so that choosing the large
+    families, and the blocks to compare, takes no further join of texts."""
+    small, searched, before = None, docs, float("inf")
     while True:
         tied = connected_components(_candidates(searched, width, percent))
         found = tied.select(F.col("node").alias("set_id"), F.col("component").alias("family")).join(first, "set_id")
         found = store(found.select("family", "doc_id").distinct(), "shingle_join/families")
-        if texts is None:
-            texts = store(docs.join(found.select("doc_id"), "doc_id").dropDuplicates(["doc_id"]), "shingle_join/texts")
-        large = found.groupBy("family").agg(F.count("*").alias("members")).filter(F.col("members") > 8 * BLOCK)
-        left = large.agg(F.sum("members")).first()[0] or 0
+        sized = found.join(found.groupBy("family").agg(F.count("*").alias("members")), "family")
+        texts = searched.select("doc_id", "text").join(found, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        texts = store(texts.join(sized, "doc_id"), "shingle_join/texts")
+        large = F.col("members") > 8 * BLOCK
+        left = texts.filter(large).count()
         if not left or 2 * left > before:
-            return (small.unionByName(found) if small else found), texts
-        rest = found.join(large, "family", "left_anti")
+            return small.unionByName(texts) if small else texts
+        rest = texts.filter(~large)
         small, before = small.unionByName(rest) if small else rest, left
-        searched = found.join(large, "family", "left_semi").join(texts, "doc_id")
+        searched = texts.filter(large)
 
 
-def _verified(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a, b`` between ``doc_id`` s of the same ``family`` that join the
     same documents as all similar pairs do.
 
-    Texts are joined after the choice of blocks, so that they are distributed by
-    block and a large family spreads over many tasks."""
-    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    blocks = members.join(sizes, "family").withColumn("block", F.pmod(F.hash("doc_id"), F.col("blocks")))
+    Texts are distributed by block, so that a large family spreads over many tasks."""
+    blocks = members.withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
+    blocks = blocks.withColumn("block", F.pmod(F.hash("doc_id"), F.col("blocks")))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != F.col("block")) | (F.col("blocks") == 1))
-    texts = blocks.join(docs, "doc_id")
-    pairs = texts.withColumn("other", F.explode(others)).select(
+    pairs = blocks.withColumn("other", F.explode(others)).select(
         "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "text"
     )
     id_type = members.schema["doc_id"].dataType.simpleString()
@@ -262,8 +264,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     first = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     first = store(first, "shingle_join/first")
 
-    members, texts = _families(docs, first, width, percent)
-    verified = _verified(members, texts, width, percent)
+    verified = _verified(_families(docs, first, width, percent), width, percent)
     linked = connected_components(verified).withColumnRenamed("node", "doc_id")
 
     components = first.join(linked, "doc_id", "left").select(

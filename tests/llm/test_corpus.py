@@ -126,6 +126,20 @@ def test_unlike_texts_that_hang_together_are_not_compared(spark, monkeypatch):
     assert compared == [2]
 
 
+def test_texts_are_moved_once_to_be_compared(spark):
+    # Texts made up for the test, one row repeated.
+    base = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(3)]
+    rows = [(0, base[0]), (0, base[0]), (1, base[0] + " more"), (2, base[1]), (3, base[1] + " more"), (4, base[1] + " end"), (5, base[2]), (6, None)]
+    docs = frame(spark, rows)
+    first = shingle_join._set_table(docs, 4).filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    members = shingle_join._families(docs, first, 4, 80)
+    assert sorted(map(tuple, members.select("doc_id", "members", "text").collect())) == [
+        (i, 2 if i < 2 else 3, text) for i, text in rows[1:6]
+    ]
+    plan = shingle_join._verified(members, 4, 80)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_words_of_any_length_and_bytes_give_n_grams():
     texts = [None, " ", "a", "A", "a\0", "b\x0bC  d\te", "B c\x1fd e", "é É", "z" * 200, "z" * 201, "q " * 9, "Q q q q", "abcdefgh i j k"]
     words = [(text or "").encode().lower().split() for text in texts]
