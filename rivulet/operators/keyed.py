@@ -6,7 +6,7 @@ map-side before the shuffle and a hot key costs one partial row per task.
 Running aggregates (a value emitted after every row) need an order inside a
 key. A single window partitioned by key would put a hot key - one that may
 hold a third of all rows - in one task. :func:`running_total` instead splits
-every key into ordered fine buckets, sums each bucket, carries the sums of
+every busy key into ordered fine buckets, sums each bucket, carries the sums of
 earlier buckets forward in two levels (:mod:`rivulet.operators.prefix`), and
 adds each bucket's carry to a window partitioned by key and fine bucket.
 """
@@ -17,8 +17,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from rivulet.operators.prefix import carry_in, with_key_columns
+from rivulet.operators.prefix import WHOLE_ROWS, carry_in, cut_busy_keys, with_key_columns
 
 
 def totals(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
@@ -44,23 +45,30 @@ def running_total(
     mid: Column,
     value: Column | None = None,
     out: str = "cnt",
+    whole_rows: int = WHOLE_ROWS,
 ) -> DataFrame:
     """Add ``out``: per key, the sum of ``value`` (row count when None) over
     rows at or before this one in ``order_by`` order.
 
     ``fine`` and ``mid`` are bucket numbers that never decrease along
     ``order_by``, ``mid`` being constant across each fine bucket (see
-    :mod:`rivulet.operators.prefix`). Null keys form one group; null values
-    add nothing. The result has every input row once.
+    :mod:`rivulet.operators.prefix`). Keys with more than ``whole_rows`` rows are cut
+    by them. Null keys form one group; null values add nothing. The result has every
+    input row once, except rows without a ``fine`` number.
     """
-    v = F.lit(1).cast("long") if value is None else F.coalesce(value.cast("long"), F.lit(0))
-    rows, kcols = with_key_columns(df.withColumn("_fine", fine).withColumn("_mid", mid).withColumn("_v", v), keys)
-    summary = rows.groupBy(*kcols, "_fine", "_mid").agg(F.sum("_v").alias("s"))
+    amount = F.lit(1).cast("long") if value is None else F.coalesce(value.cast("long"), F.lit(0))
+    rows, kcols = with_key_columns(df, keys)
+    rows = cut_busy_keys(rows, kcols, fine, mid, whole_rows)
+    summary = rows.where("_busy").groupBy(*kcols, "_fine", "_mid").agg(F.sum(amount).alias("s"))
     carry = carry_in(summary, kcols, ["s"], "sum")
 
     within = Window.partitionBy(*kcols, "_fine").orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ran = rows.withColumn("_in_bucket", F.sum("_v").over(within))
-    joined = ran.join(carry, [*kcols, "_fine"], "inner")
-    return joined.select(*df.columns, (F.col("_in_bucket") + F.col("carry_s")).alias(out))
+    ran = rows.withColumn("_so_far", F.sum(amount).over(within)).where(fine.isNotNull())
+    total = F.col("_so_far") + F.coalesce("carry_s", F.lit(0))
+    # Text keys are read back from their stand-ins, so that they aren't shuffled twice.
+    flags, texts = kcols[::2], kcols[1::2]
+    same = {k: F.when(~F.col(z), F.col(s)) for k, z, s in zip(keys, flags, texts) if df.schema[k].dataType == StringType()}
+    columns = [same.get(c, F.col(c)).alias(c) for c in df.columns]
+    return ran.join(carry, [*kcols, "_fine"], "left").select(*columns, total.alias(out))

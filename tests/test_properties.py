@@ -52,8 +52,8 @@ def test_partitioning_changes_nothing(spark, rows, parts):
     data = [(i * 3, k, t, v) for i, (k, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "seq long, k string, t int, v int")
     fine, mid = F.shiftright("seq", 2), F.shiftright("seq", 5)
-    one = running_total(df.coalesce(1), ["k"], ["seq"], fine, mid, F.col("v"), "run")
-    many = running_total(df.repartition(parts), ["k"], ["seq"], fine, mid, F.col("v"), "run")
+    one = running_total(df.coalesce(1), ["k"], ["seq"], fine, mid, F.col("v"), "run", 0)
+    many = running_total(df.repartition(parts), ["k"], ["seq"], fine, mid, F.col("v"), "run", 0)
     assert sorted(one.collect(), key=repr) == sorted(many.collect(), key=repr)
     panes_one = window_cogroup(tagged_panes(df.coalesce(1), df.coalesce(1), 5))
     panes_many = window_cogroup(tagged_panes(df.repartition(parts), df.repartition(parts), 5))
